@@ -85,7 +85,7 @@ timed_snap AS (
   SELECT *, {_time('now')} AS flight_time FROM snap
 ),
 aircraft AS (
-  SELECT s.line_no, s.receiver, s.now AS flight_time_raw, s.flight_time, u.i AS ac_index, u.e AS el
+  SELECT s.line_no, s.receiver, s.received_at, s.now AS flight_time_raw, s.flight_time, u.i AS ac_index, u.e AS el
   FROM timed_snap s, unnest(json_extract(s.ac, '$[*]')) WITH ORDINALITY AS u(e, i)
   WHERE s.ac IS NOT NULL
 ),
@@ -94,7 +94,7 @@ positions AS (
     json_extract_string(el, '$.flight') AS flight,
     {_num('el', 'lat')} AS lat, {_num('el', 'lon')} AS lon, {_num('el', 'alt_baro')} AS alt_baro,
     json_extract_string(el, '$.category') AS category,
-    flight_time_raw, flight_time
+    flight_time_raw, flight_time, received_at
   FROM aircraft
 ),
 sites AS (
@@ -364,3 +364,71 @@ f AS (
 SELECT feed, make_timestamp((epoch_us(arrival) // 3600000000) * 3600000000) AS hour, count(*) AS rows,
   count(*) FILTER (WHERE delay_s > lim) AS late, count(*) FILTER (WHERE delay_s IS NULL) AS no_time
 FROM f GROUP BY ALL"""
+
+# --- streaming jobs: the final result they must reach ------------------------------
+
+TOPIC_SCAN_SQL = 'SELECT topic, partition, "offset", "timestamp", value FROM weather_messages'
+
+LINE_STREAM_SCAN_SQL = "SELECT line_no, receiver, received_at, value FROM snapshot_lines"
+
+STREAM_BAND_JOIN_SQL = TIME_BAND_JOIN_SQL
+
+_DELAY_LIMITED = f"""WITH {READINGS_CTE},{POSITIONS_CTE},
+pairs AS (
+  SELECT r.city, r.weather_time_raw, r.temperature, r.wind_speed, r.weather_time,
+    l.flight, l.lat, l.lon, l.alt_baro, l.category, l.flight_time_raw, l.station_id, l.distance_km, l.flight_time,
+    CAST(epoch_us(l.flight_time) // 1000000 - epoch_us(r.weather_time) // 1000000 AS DOUBLE) AS delta_t
+  FROM delayed_readings r
+  JOIN labelled l ON r.city = l.city
+  WHERE r.delay_s IS NOT NULL AND r.delay_s <= 1800 AND l.flight_time IS NOT NULL
+    AND epoch_us(l.received_at) // 1000000 - epoch_us(l.flight_time) // 1000000 <= 60
+    AND epoch_us(l.flight_time) // 1000000 - epoch_us(r.weather_time) // 1000000 BETWEEN -1800 AND 60
+)"""
+
+ENRICH_FLIGHTS_STREAM_SQL = f"{_DELAY_LIMITED} {_ENRICHED_SELECT}"
+
+ENRICHED_CITY_WINDOWS_SQL = f"""{_DELAY_LIMITED}
+SELECT city, time_bucket(INTERVAL 10 MINUTE, flight_time) AS window_start, count(*) AS pairs,
+  count(DISTINCT nullif(regexp_replace(flight, '^\\s+|\\s+$', '', 'g'), '')) AS flights,
+  avg(wind_speed) AS avg_wind_speed, max(wind_speed) AS max_wind_speed
+FROM pairs GROUP BY ALL"""
+
+CITY_TRAFFIC_WINDOWS_SQL = f"""WITH {POSITIONS_CTE}
+SELECT city, time_bucket(INTERVAL 10 MINUTE, flight_time) AS window_start, count(*) AS positions,
+  count(DISTINCT nullif(regexp_replace(flight, '^\\s+|\\s+$', '', 'g'), '')) AS flights
+FROM labelled WHERE city IS NOT NULL AND flight_time IS NOT NULL GROUP BY ALL"""
+
+DEDUPE_READINGS_STREAM_SQL = f"""WITH {READINGS_CTE}
+SELECT DISTINCT city, weather_time, temperature, wind_speed FROM timed_readings
+WHERE city IS NOT NULL AND weather_time IS NOT NULL"""
+
+LATEST_READING_PER_CITY_SQL = f"""WITH {READINGS_CTE},
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY city ORDER BY weather_time DESC, "timestamp" DESC, partition DESC, "offset" DESC) AS rn
+  FROM timed_readings WHERE city IS NOT NULL AND weather_time IS NOT NULL
+)
+SELECT city, weather_time, temperature, wind_speed, partition, "offset" FROM ranked WHERE rn = 1"""
+
+LATEST_POSITION_PER_FLIGHT_SQL = f"""WITH {POSITIONS_CTE},
+named AS (
+  SELECT *, nullif(regexp_replace(flight, '^\\s+|\\s+$', '', 'g'), '') AS callsign FROM labelled
+  WHERE {_valid('lat', 'lon')} AND flight_time IS NOT NULL
+),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY callsign ORDER BY flight_time DESC, line_no DESC, ac_index) AS rn
+  FROM named WHERE callsign IS NOT NULL
+)
+SELECT callsign AS flight, flight_time, lat, lon, alt_baro, station_id, city FROM ranked WHERE rn = 1"""
+
+POSITIONS_INGEST_SQL = f"""WITH {POSITIONS_CTE}
+SELECT line_no, ac_index, receiver, flight, lat, lon, alt_baro, category, flight_time_raw, flight_time,
+  station_id, city, distance_km FROM labelled"""
+
+DUAL_FEED_INGEST_SQL = f"""WITH {READINGS_CTE},{POSITIONS_CTE}
+SELECT 'weather' AS feed, partition, "offset", city, weather_time_raw, temperature, wind_speed,
+  NULL::BIGINT AS line_no, NULL::INTEGER AS ac_index, NULL::VARCHAR AS receiver, NULL::VARCHAR AS flight,
+  NULL::DOUBLE AS lat, NULL::DOUBLE AS lon, NULL::DOUBLE AS alt_baro, NULL::VARCHAR AS category, NULL::VARCHAR AS flight_time_raw
+FROM readings
+UNION ALL
+SELECT 'flight', NULL, NULL, NULL, NULL, NULL, NULL, line_no, ac_index, receiver, flight, lat, lon, alt_baro, category, flight_time_raw
+FROM positions"""
