@@ -432,3 +432,58 @@ FROM readings
 UNION ALL
 SELECT 'flight', NULL, NULL, NULL, NULL, NULL, NULL, line_no, ac_index, receiver, flight, lat, lon, alt_baro, category, flight_time_raw
 FROM positions"""
+
+# --- remaining batch jobs ------------------------------------------------------------
+
+_LEADING = """leading_sites AS (
+  SELECT *, row_number() OVER (ORDER BY priority, station_id) AS site_rank FROM sites
+  QUALIFY site_rank <= 3
+)"""
+
+SITE_DISTANCES_SQL = f"""WITH {POSITIONS_CTE}, {_LEADING}
+SELECT p.line_no, p.ac_index, s.station_id,
+  CASE WHEN {_valid('p.lat', 'p.lon')} THEN {_hav('p.lat', 'p.lon', 's.lat', 's.lon')} END AS distance_km
+FROM positions p CROSS JOIN leading_sites s"""
+
+PAIRWISE_SITE_LABEL_SQL = f"""WITH {POSITIONS_CTE}, {_LEADING},
+d AS (
+  SELECT p.rid, p.line_no, p.ac_index, {_valid('p.lat', 'p.lon')} AS ok,
+    max(CASE WHEN s.site_rank = 3 THEN {_hav('p.lat', 'p.lon', 's.lat', 's.lon')} END) AS d1,
+    max(CASE WHEN s.site_rank = 2 THEN {_hav('p.lat', 'p.lon', 's.lat', 's.lon')} END) AS d2,
+    max(CASE WHEN s.site_rank = 1 THEN {_hav('p.lat', 'p.lon', 's.lat', 's.lon')} END) AS d3
+  FROM positions p CROSS JOIN leading_sites s GROUP BY p.rid, p.line_no, p.ac_index, p.lat, p.lon
+  HAVING count(*) = 3
+),
+pick AS (
+  SELECT *, CASE WHEN d1 < d2 OR d1 < d3 THEN 3 WHEN d2 < d3 THEN 2 ELSE 1 END AS site_rank FROM d
+)
+SELECT pick.line_no, pick.ac_index, CASE WHEN ok THEN l.station_id END AS station_id, CASE WHEN ok THEN l.city END AS city
+FROM pick JOIN leading_sites l USING (site_rank)"""
+
+ENRICH_FLIGHTS_DEDUP_SQL = f"""WITH {READINGS_CTE},{POSITIONS_CTE},
+kept_readings AS (
+  SELECT * FROM timed_readings WHERE city IS NOT NULL AND weather_time IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY city, weather_time, temperature, wind_speed ORDER BY partition, "offset") = 1
+),
+kept_positions AS (
+  SELECT * FROM labelled QUALIFY row_number() OVER (PARTITION BY line_no, ac_index ORDER BY rid) = 1
+),
+pairs AS (
+  SELECT r.city, r.weather_time_raw, r.temperature, r.wind_speed, r.weather_time,
+    l.flight, l.lat, l.lon, l.alt_baro, l.category, l.flight_time_raw, l.station_id, l.distance_km, l.flight_time,
+    CAST(epoch_us(l.flight_time) // 1000000 - epoch_us(r.weather_time) // 1000000 AS DOUBLE) AS delta_t
+  FROM kept_readings r JOIN kept_positions l ON r.city = l.city
+  WHERE l.flight_time IS NOT NULL
+    AND epoch_us(l.flight_time) // 1000000 - epoch_us(r.weather_time) // 1000000 BETWEEN -1800 AND 60
+)
+{_ENRICHED_SELECT}"""
+
+ENRICH_FLIGHTS_FROM_RESPONSES_SQL = f"""WITH {POSITIONS_CTE},
+n AS ({NORMALIZE_RESPONSES_SQL}),
+r AS (SELECT *, {_time('weather_time_raw')} AS weather_time FROM n)
+SELECT r.request_id, r.city, r.weather_time, r.temperature, r.wind_speed, l.line_no, l.ac_index, l.flight,
+  l.station_id, l.flight_time,
+  CAST(epoch_us(l.flight_time) // 1000000 - epoch_us(r.weather_time) // 1000000 AS DOUBLE) AS delta_t
+FROM r JOIN labelled l ON r.city = l.city
+WHERE r.weather_time IS NOT NULL AND l.flight_time IS NOT NULL
+  AND epoch_us(l.flight_time) // 1000000 - epoch_us(r.weather_time) // 1000000 BETWEEN -1800 AND 60"""
