@@ -270,13 +270,14 @@ p AS (
   SELECT nullif(regexp_replace(flight, '^\\s+|\\s+$', '', 'g'), '') AS callsign, flight_time
   FROM positions WHERE flight_time IS NOT NULL
 ),
+t AS (SELECT callsign, flight_time, count(*) AS k FROM p WHERE callsign IS NOT NULL GROUP BY ALL),
 s AS (
-  SELECT callsign, flight_time,
+  SELECT callsign, flight_time, k,
     CASE WHEN epoch(flight_time) - epoch(lag(flight_time) OVER w) <= 1800 THEN 0 ELSE 1 END AS starts
-  FROM p WHERE callsign IS NOT NULL WINDOW w AS (PARTITION BY callsign ORDER BY flight_time)
+  FROM t WINDOW w AS (PARTITION BY callsign ORDER BY flight_time)
 ),
 n AS (SELECT *, sum(starts) OVER (PARTITION BY callsign ORDER BY flight_time ROWS UNBOUNDED PRECEDING) AS session FROM s)
-SELECT callsign AS flight, min(flight_time) AS session_start, max(flight_time) AS session_end, count(*) AS positions
+SELECT callsign AS flight, min(flight_time) AS session_start, max(flight_time) AS session_end, sum(k) AS positions
 FROM n GROUP BY callsign, session"""
 
 SHARED_CITY_STATIONS_SQL = """SELECT city, count(*) AS stations, list_sort(list(station_id)) AS station_ids
