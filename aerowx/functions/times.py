@@ -7,37 +7,27 @@ from pyspark.sql import functions as F
 
 # The accepted clock texts, all read as UTC:
 #   yyyy-MM-dd HH:mm:ss, yyyy-MM-ddTHH:mm, yyyy-MM-ddTHH:mm:ss, and 13-digit epoch milliseconds.
-CLOCK_PATTERN = r"^(\d{4})-(\d{2})-(\d{2})(?: (\d{2}):(\d{2}):(\d{2})|T(\d{2}):(\d{2})(?::(\d{2}))?)$"
+CLOCK_PATTERN = r"^\d{4}-\d{2}-\d{2}( \d{2}:\d{2}:\d{2}|T\d{2}:\d{2}(:\d{2})?)$"
 EPOCH_MILLIS_PATTERN = r"^\d{13}$"
 
 
-def _group(text: Column, idx: int) -> Column:
-    return F.regexp_extract(text, CLOCK_PATTERN, idx)
-
-
 def parse_event_time(text: Column) -> Column:
     """Timestamp of a feed clock text, or NULL when the text has none of the known forms.
 
     Fractions of a second, 10-digit epoch seconds, bare dates, surrounding spaces and
     impossible dates all give NULL. Epoch milliseconds are cut down to the whole second,
-    so every accepted form yields whole seconds.
+    so every accepted form yields whole seconds. One pattern check selects the form;
+    the fields then sit at fixed positions, so no further pattern matching is needed.
     """
-    is_clock = text.rlike(CLOCK_PATTERN)
-    hour = F.when(_group(text, 4) != "", _group(text, 4)).otherwise(_group(text, 7))
-    minute = F.when(_group(text, 5) != "", _group(text, 5)).otherwise(_group(text, 8))
-    second_text = F.when(_group(text, 6) != "", _group(text, 6)).otherwise(_group(text, 9))
-    second = F.when(second_text == "", F.lit("0")).otherwise(second_text)
+    def part(pos: int, length: int) -> Column:
+        return F.substring(text, pos, length).cast("int")
+
+    second = F.when(F.length(text) == 19, part(18, 2)).otherwise(F.lit(0))
     # make_timestamp rolls second 60 over to the next minute; the clock forms do not allow it.
     clock = F.when(
-        is_clock & (second.cast("int") < 60),
+        text.rlike(CLOCK_PATTERN) & (second < 60),
         F.try_make_timestamp(
-            _group(text, 1).cast("int"),
-            _group(text, 2).cast("int"),
-            _group(text, 3).cast("int"),
-            hour.cast("int"),
-            minute.cast("int"),
-            second.cast("decimal(8,6)"),
-            F.lit("UTC"),
+            part(1, 4), part(6, 2), part(9, 2), part(12, 2), part(15, 2), second.cast("decimal(8,6)"), F.lit("UTC")
         ),
     )
     millis = F.when(

@@ -91,11 +91,13 @@ def explode_aircraft(snapshots: DataFrame, keep=("line_no", "receiver")) -> Data
 
     ``flight_time_raw`` carries the snapshot clock text. Empty and NULL lists give no rows.
     """
+    # The outer form plus a filter on the generated index avoids the filter Spark would
+    # otherwise infer on the array, which repeats the whole JSON parse below the generator.
     exploded = snapshots.select(
         *_carry(snapshots, keep),
         F.col("now").alias("flight_time_raw"),
-        F.posexplode("ac").alias("pos", "aircraft"),
-    )
+        F.posexplode_outer("ac").alias("pos", "aircraft"),
+    ).filter(F.col("pos").isNotNull())
     kept = _carry(snapshots, keep)
     lead = [c for c in kept if c == "line_no"]
     return exploded.select(
@@ -107,9 +109,17 @@ def explode_aircraft(snapshots: DataFrame, keep=("line_no", "receiver")) -> Data
     )
 
 
-def positions_from_lines(lines: DataFrame, keep=("line_no", "receiver")) -> DataFrame:
-    """Feed lines straight to position rows: parse_snapshot followed by explode_aircraft."""
-    return explode_aircraft(parse_snapshot(lines, keep=keep), keep=keep)
+def positions_from_lines(lines: DataFrame, keep=("line_no", "receiver"), clock=None) -> DataFrame:
+    """Feed lines straight to position rows: parse_snapshot followed by explode_aircraft.
+
+    ``clock`` optionally maps the snapshot clock text to a column computed once per line
+    (before the aircraft are exploded) and carried as ``flight_time``.
+    """
+    snaps = parse_snapshot(lines, keep=keep)
+    if clock is None:
+        return explode_aircraft(snaps, keep=keep)
+    snaps = snaps.withColumn("flight_time", clock(F.col("now")))
+    return explode_aircraft(snaps, keep=(*keep, "flight_time"))
 
 
 def normalize_responses(responses: DataFrame, keep=("request_id", "city", "requested_at")) -> DataFrame:

@@ -20,8 +20,8 @@ from aerowx.operators.sizing import DEFAULT_BROADCAST_ROWS, row_count_at_most
 
 SITE_COLUMNS = ["station_id", "city", "lat", "lon", "priority"]
 
-# Site lists up to this size are inlined as a constant array.
-MAX_INLINE_SITES = 64
+# Site lists up to this size are compared one by one inside generated code.
+MAX_INLINE_SITES = 48
 # Cell sizes, in degrees, of the grid index levels, finest first. Each divides 360, and the
 # coarsest level's 3x3 block covers the globe, so every position resolves at some level.
 GRID_LEVELS_DEG = (0.5, 2.0, 8.0, 30.0, 120.0)
@@ -50,16 +50,42 @@ def _site_struct(row) -> Column:
     )
 
 
+def _site_rows(sites: DataFrame, max_sites: int):
+    """The sites as driver-side rows when there are at most ``max_sites`` of them, else None."""
+    rows = sites.select("station_id", "priority", "lat", "lon", "city").limit(max_sites + 1).collect()
+    return rows if len(rows) <= max_sites else None
+
+
 def inline_sites(sites: DataFrame, max_sites: int) -> Column | None:
     """The sites as a constant array column, or None when there are more than ``max_sites``."""
-    rows = sites.select("station_id", "priority", "lat", "lon", "city").limit(max_sites + 1).collect()
-    if len(rows) > max_sites:
+    rows = _site_rows(sites, max_sites)
+    if rows is None:
         return None
     if not rows:
-        return F.array().cast(f"array<struct<station_id:bigint,priority:int,lat:double,lon:double,city:string>>")
+        return F.array().cast("array<struct<station_id:bigint,priority:int,lat:double,lon:double,city:string>>")
     return F.array(*[_site_struct(r) for r in rows])
 
 
+def _nearest_unrolled(rows, lat: Column, lon: Column) -> Column:
+    """Nearest of a short constant site list as one ``least`` over per-site structs.
+
+    Unlike a lambda over an array this stays inside generated code, and each site's
+    trigonometry on its own constant coordinates folds away at planning time.
+    """
+    if not rows:
+        return F.lit(None).cast("struct<distance_km:double,priority:int,station_id:bigint,city:string>")
+    cands = [
+        F.struct(
+            haversine_km(lat, lon, F.lit(float(r["lat"])), F.lit(float(r["lon"]))).alias("distance_km"),
+            F.lit(r["priority"]).cast("int").alias("priority"),
+            F.lit(r["station_id"]).cast("bigint").alias("station_id"),
+            F.lit(r["city"]).cast("string").alias("city"),
+        )
+        for r in rows
+    ]
+    return cands[0] if len(cands) == 1 else F.least(*cands)
+
+
 def _nearest_of(candidates: Column, lat: Column, lon: Column) -> Column:
     """Smallest (distance, priority, station_id) among candidate sites, as a struct."""
     ranked = F.transform(
@@ -181,9 +207,9 @@ def nearest_site(
     NaN coordinate gives NULLs. ``sites`` must hold station_id, city, lat, lon, priority
     with valid coordinates (see ``station_sites``).
     """
-    inline = inline_sites(sites, max_inline_sites) if max_inline_sites > 0 else None
-    if inline is not None:
-        return _finish(positions, _nearest_of(inline, F.col(lat), F.col(lon)), lat, lon)
+    rows = _site_rows(sites, max_inline_sites) if max_inline_sites > 0 else None
+    if rows is not None:
+        return _finish(positions, _nearest_unrolled(rows, F.col(lat), F.col(lon)), lat, lon)
 
     index = grid_index(sites, levels)
     small = all(row_count_at_most(idx, max_broadcast_rows) for _, idx in index)

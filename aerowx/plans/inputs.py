@@ -9,7 +9,8 @@ from aerowx.operators.eventtime import with_flight_time, with_weather_time
 from aerowx.operators.messages import normalize_responses, parse_snapshot, parse_weather, positions_from_lines
 from aerowx.operators.sites import nearest_site, station_sites
 from aerowx.sources.lines import read_snapshot_lines
-from aerowx.sources.tables import read_table
+from aerowx.functions import parse_event_time
+from aerowx.sources.tables import read_table, spread
 from aerowx.sources.topic import topic_scan
 
 WEATHER = "weather_messages"
@@ -20,7 +21,7 @@ RESPONSES = "api_responses"
 
 def messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Weather topic records as stored."""
-    return topic_scan(spark, tables_dir, WEATHER)
+    return spread(topic_scan(spark, tables_dir, WEATHER))
 
 
 def readings(spark: SparkSession, tables_dir: str, keep=("partition", "offset", "timestamp")) -> DataFrame:
@@ -29,7 +30,8 @@ def readings(spark: SparkSession, tables_dir: str, keep=("partition", "offset",
 
 
 def lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_snapshot_lines(spark, tables_dir, LINES)
+    """Stored feed lines, spread over every core when the files arrive in too few splits."""
+    return spread(read_snapshot_lines(spark, tables_dir, LINES))
 
 
 def snapshots(spark: SparkSession, tables_dir: str, keep=("line_no", "receiver", "received_at")) -> DataFrame:
@@ -43,7 +45,7 @@ def sites(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def raw_positions(spark: SparkSession, tables_dir: str, keep=("line_no", "receiver")) -> DataFrame:
     """One row per aircraft of each line, with ``flight_time``; not yet labelled."""
-    return with_flight_time(positions_from_lines(lines(spark, tables_dir), keep=keep))
+    return positions_from_lines(lines(spark, tables_dir), keep=keep, clock=parse_event_time)
 
 
 def positions(spark: SparkSession, tables_dir: str, keep=("line_no", "receiver")) -> DataFrame:

@@ -48,3 +48,16 @@ def stream_table(
 def inline_table(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
     """A small literal table, such as a hand-made site list or test rows."""
     return spark.createDataFrame(list(rows), schema)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """``df`` spread round-robin over all cores when its scan yields fewer splits than cores.
+
+    Parsing JSON text is CPU-bound; a large file stored as one row group would otherwise
+    be parsed by a single task. A table already split at least that finely (the normal
+    case for large inputs) is returned unchanged, so no shuffle is added at scale.
+    """
+    if df.isStreaming:
+        return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
