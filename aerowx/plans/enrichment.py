@@ -165,3 +165,19 @@ def approx_delta_t_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pairs.groupBy("city").agg(F.count(F.lit(1)).alias("n"), q.alias("q")).select(
         "city", "n", F.col("q")[0].cast("double").alias("p50"), F.col("q")[1].cast("double").alias("p90")
     )
+
+
+def station_weather_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per station, how far in time the weather attached to its traffic lies from the positions.
+
+    Over the in-band pairs labelled with the station: pairs, approximate median and
+    95th percentile of delta_t, and the share of pairs whose reading is newer than the
+    position (negative delta_t). A station whose city is polled late shows large gaps.
+    """
+    pairs = enriched_pairs(spark, tables_dir)
+    q = F.percentile_approx("delta_t", [0.5, 0.95], 10000)
+    return pairs.groupBy("station_id").agg(
+        F.count(F.lit(1)).alias("pairs"),
+        q.alias("q"),
+        F.avg((F.col("delta_t") < 0).cast("double")).alias("newer_share"),
+    ).select("station_id", "pairs", F.col("q")[0].alias("p50_delta_t"), F.col("q")[1].alias("p95_delta_t"), "newer_share")
