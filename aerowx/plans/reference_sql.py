@@ -488,3 +488,15 @@ SELECT r.request_id, r.city, r.weather_time, r.temperature, r.wind_speed, l.line
 FROM r JOIN labelled l ON r.city = l.city
 WHERE r.weather_time IS NOT NULL AND l.flight_time IS NOT NULL
   AND epoch_us(l.flight_time) // 1000000 - epoch_us(r.weather_time) // 1000000 BETWEEN -1800 AND 60"""
+
+PARSE_SNAPSHOT_SQL = f"""WITH {POSITIONS_CTE}
+SELECT line_no,
+  CASE WHEN ac IS NOT NULL THEN list_transform(json_extract(ac, '$[*]'), lambda e: {{
+    'flight': json_extract_string(e, '$.flight'), 'lat': {_num('e', 'lat')}, 'lon': {_num('e', 'lon')},
+    'alt_baro': {_num('e', 'alt_baro')}, 'category': json_extract_string(e, '$.category')}}) END AS ac,
+  CASE WHEN ok THEN json_extract_string(value, '$.ctime') END AS ctime,
+  CASE WHEN ok THEN json_extract_string(value, '$.msg') END AS msg,
+  now,
+  CASE WHEN ok THEN {_num('value', 'ptime')} END AS ptime,
+  total
+FROM snap"""
