@@ -111,3 +111,32 @@ def time_band_join(
     pairs = r_side.join(p, cond, "inner")
     delta = (epoch_seconds(p["flight_time"]) - epoch_seconds(r_side["weather_time"])).cast("double")
     return pairs.withColumn("delta_t", delta).drop("_band_bucket", "_p_bucket", "_p_city")
+
+
+def flag_band_matches(
+    readings: DataFrame,
+    positions: DataFrame,
+    lower: int = BAND_LOWER_S,
+    upper: int = BAND_UPPER_S,
+    readings_bound: DataFrame | None = None,
+    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+) -> DataFrame:
+    """Positions with a city and a time, each flagged ``has_match`` if some reading lies in its band.
+
+    Readings are first grouped per (city, bucket) into the list of their epoch seconds,
+    so every position meets at most one group and keeps exactly one output row; the
+    band test is then a lookup in that short list. A group holds the polls of one city
+    within about one band width, so its size does not grow with the feed's length.
+    """
+    r = band_readings(readings, lower, upper).groupBy("city", "_band_bucket").agg(
+        F.collect_list(epoch_seconds(F.col("weather_time"))).alias("_band_times")
+    )
+    p = band_positions(positions, lower, upper)
+    r_side = broadcast_if_small(r, max_broadcast_rows, probe=readings_bound)
+    fs = epoch_seconds(F.col("flight_time"))
+    hit = F.exists("_band_times", lambda w: (fs - w >= lower) & (fs - w <= upper))
+    return (
+        p.join(r_side, ["city", "_band_bucket"], "left")
+        .withColumn("has_match", F.coalesce(hit, F.lit(False)))
+        .drop("_band_times", "_band_bucket")
+    )

@@ -30,6 +30,17 @@ def _carry(df: DataFrame, cols) -> list[str]:
     return [c for c in cols if c in df.columns]
 
 
+def _parsed_once(df: DataFrame, keep, fields: dict) -> DataFrame:
+    """Projects ``keep`` plus ``fields`` computed from one JSON parse per row.
+
+    The fields pass through a one-row generator. Without it the optimizer narrows the
+    parse to each accessed field separately and pushes filters on parsed fields below
+    the projection, so a single message would be parsed once per field and filter.
+    """
+    one = F.array(F.struct(*[expr.alias(name) for name, expr in fields.items()]))
+    return df.select(*_carry(df, keep), F.inline(one))
+
+
 def decode_value(df: DataFrame, keep=("partition", "offset")) -> DataFrame:
     """Payload bytes as UTF-8 text in ``value``; invalid UTF-8 gives NULL. Other source columns drop."""
     return df.select(*_carry(df, keep), utf8_text(F.col("value")).alias("value"))
@@ -67,12 +78,15 @@ def parse_weather(df: DataFrame, keep=("partition", "offset")) -> DataFrame:
     """
     text = utf8_text(F.col("value"))
     parsed = F.when(is_json_object(text), F.from_json(text, WEATHER_SCHEMA))
-    return df.select(
-        *_carry(df, keep),
-        parsed["ciudad"].alias("city"),
-        parsed["timestamp"].alias("weather_time_raw"),
-        parsed["temperatura"].alias("temperature"),
-        parsed["velocidad_viento"].alias("wind_speed"),
+    return _parsed_once(
+        df,
+        keep,
+        {
+            "city": parsed["ciudad"],
+            "weather_time_raw": parsed["timestamp"],
+            "temperature": parsed["temperatura"],
+            "wind_speed": parsed["velocidad_viento"],
+        },
     )
 
 
@@ -83,7 +97,7 @@ def parse_snapshot(lines: DataFrame, keep=("line_no",)) -> DataFrame:
     in a numeric aircraft field (``"ground"``) nulls that field alone.
     """
     parsed = F.when(is_json_object(F.col("value")), F.from_json(F.col("value"), SNAPSHOT_SCHEMA))
-    return lines.select(*_carry(lines, keep), *[parsed[f].alias(f) for f in ("ac", "ctime", "msg", "now", "ptime", "total")])
+    return _parsed_once(lines, keep, {f: parsed[f] for f in ("ac", "ctime", "msg", "now", "ptime", "total")})
 
 
 def explode_aircraft(snapshots: DataFrame, keep=("line_no", "receiver")) -> DataFrame:

@@ -101,15 +101,16 @@ def _nearest_of(candidates: Column, lat: Column, lon: Column) -> Column:
 
 
 def _finish(df: DataFrame, best: Column, lat: str, lon: str) -> DataFrame:
+    # The label passes through a one-row generator so that filters on station or city
+    # are not pushed below it, which would repeat the distance computation.
     ok = valid_point(F.col(lat), F.col(lon))
-    out = df.withColumn("_best", F.when(ok, best))
-    return out.withColumns(
-        {
-            "station_id": F.col("_best.station_id"),
-            "city": F.col("_best.city"),
-            "distance_km": F.col("_best.distance_km"),
-        }
-    ).drop("_best")
+    cols = df.columns
+    staged = df.withColumn("_best", F.when(ok, best))
+    label = F.col("_best")
+    one = F.array(F.struct(
+        label["station_id"].alias("station_id"), label["city"].alias("city"), label["distance_km"].alias("distance_km")
+    ))
+    return staged.select(*cols, F.inline(one))
 
 
 def _grid_dims(size: float) -> tuple[int, int]:

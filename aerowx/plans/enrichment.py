@@ -11,7 +11,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerowx.functions import callsign
-from aerowx.operators.bandjoin import BAND_LOWER_S, BAND_UPPER_S, join_on_city as city_join, time_band_join as band_join
+from aerowx.operators.bandjoin import (
+    BAND_LOWER_S,
+    BAND_UPPER_S,
+    flag_band_matches,
+    join_on_city as city_join,
+    time_band_join as band_join,
+)
+from aerowx.operators.sizing import broadcast_if_small
 from aerowx.plans import inputs
 
 ENRICHED_COLUMNS = [
@@ -82,8 +89,6 @@ def join_on_city(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every (reading, position) pair of the same city, with no time condition."""
     readings = inputs.readings(spark, tables_dir).select("partition", "offset", "city")
     positions = inputs.positions(spark, tables_dir).select("line_no", "ac_index", "city")
-    from aerowx.operators.sizing import broadcast_if_small
-
     pairs = city_join(broadcast_if_small(readings, probe=inputs.read_table(spark, tables_dir, inputs.WEATHER)), positions)
     return pairs.select("partition", "offset", "line_no", "ac_index", "city")
 
@@ -111,10 +116,9 @@ def closest_reading_per_position(spark: SparkSession, tables_dir: str) -> DataFr
 
 def unmatched_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Positions with a city and a time but no in-band reading of that city."""
-    readings = inputs.readings(spark, tables_dir)
-    positions = inputs.positions(spark, tables_dir)
-    missed = band_join(readings, positions, how="left_anti", readings_bound=inputs.topic_bound(spark, tables_dir))
-    return missed.select("line_no", "ac_index", "flight", "city", "flight_time")
+    flagged = flag_band_matches(inputs.readings(spark, tables_dir), inputs.positions(spark, tables_dir),
+                                readings_bound=inputs.topic_bound(spark, tables_dir))
+    return flagged.filter(~F.col("has_match")).select("line_no", "ac_index", "flight", "city", "flight_time")
 
 
 def unused_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -125,18 +129,18 @@ def unused_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def station_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per station, timed positions nearest to it and how many of them found in-band weather."""
-    from aerowx.operators.bandjoin import band_condition, band_positions, band_readings, position_side
-    from aerowx.operators.sizing import broadcast_if_small
-
-    readings = band_readings(inputs.readings(spark, tables_dir), BAND_LOWER_S, BAND_UPPER_S)
-    positions = position_side(band_positions(inputs.positions(spark, tables_dir), BAND_LOWER_S, BAND_UPPER_S))
-    r = broadcast_if_small(readings, probe=inputs.topic_bound(spark, tables_dir))
-    flagged = positions.join(r, band_condition(r, positions, BAND_LOWER_S, BAND_UPPER_S), "left_semi")
-    matched = flagged.groupBy("station_id").agg(F.count(F.lit(1)).alias("matched"))
-    timed = positions.groupBy("station_id").agg(F.count(F.lit(1)).alias("positions"))
+    """Per station, timed positions nearest to it and how many of them found in-band weather.
+
+    One pass over the positions: each is flagged by a lookup in the readings of its city
+    and time bucket, then counted per station.
+    """
+    flagged = flag_band_matches(inputs.readings(spark, tables_dir), inputs.positions(spark, tables_dir),
+                                readings_bound=inputs.topic_bound(spark, tables_dir))
+    counts = flagged.groupBy("station_id").agg(
+        F.count(F.lit(1)).alias("positions"), F.sum(F.col("has_match").cast("bigint")).alias("matched")
+    )
     stations = inputs.read_table(spark, tables_dir, inputs.STATIONS).select("station_id", "city")
-    out = stations.join(timed, "station_id", "left").join(matched, "station_id", "left")
+    out = stations.join(counts, "station_id", "left")
     pos = F.coalesce("positions", F.lit(0)).cast("bigint")
     hit = F.coalesce("matched", F.lit(0)).cast("bigint")
     return out.select(
