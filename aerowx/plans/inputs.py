@@ -31,7 +31,7 @@ def readings(spark: SparkSession, tables_dir: str, keep=("partition", "offset",
 
 def lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored feed lines, spread over every core when the files arrive in too few splits."""
-    return spread(read_snapshot_lines(spark, tables_dir, LINES))
+    return spread(read_snapshot_lines(spark, tables_dir, LINES), keys=("line_no",))
 
 
 def snapshots(spark: SparkSession, tables_dir: str, keep=("line_no", "receiver", "received_at")) -> DataFrame:

@@ -19,7 +19,7 @@ from aerowx.plans.reports import dedupe_readings
 from aerowx.session import new_run_dir
 from aerowx.sources import lines as line_sources
 from aerowx.sources.sinks import write_topic_folder
-from aerowx.sources.tables import stream_table
+from aerowx.sources.tables import spread, stream_table
 from aerowx.streaming import jobs
 from aerowx.streaming.feeds import position_stream, reading_stream
 from aerowx.streaming.runner import drain, run_to_table
@@ -33,7 +33,9 @@ def _weather_stream(spark, tables_dir):
 
 
 def _line_stream(spark, tables_dir):
-    return line_sources.line_stream_scan(spark, tables_dir)
+    # Each micro-batch of lines is hashed over all cores before the JSON is parsed.
+    lines = line_sources.line_stream_scan(spark, tables_dir)
+    return spread(lines, keys=("line_no",), partitions=spark.sparkContext.defaultParallelism)
 
 
 def weather_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:

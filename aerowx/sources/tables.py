@@ -50,14 +50,20 @@ def inline_table(spark: SparkSession, rows: Sequence[tuple], schema: str) -> Dat
     return spark.createDataFrame(list(rows), schema)
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """``df`` spread round-robin over all cores when its scan yields fewer splits than cores.
+def spread(df: DataFrame, keys=(), partitions: int | None = None) -> DataFrame:
+    """``df`` spread over all cores when its scan yields fewer splits than cores.
 
     Parsing JSON text is CPU-bound; a large file stored as one row group would otherwise
-    be parsed by a single task. A table already split at least that finely (the normal
-    case for large inputs) is returned unchanged, so no shuffle is added at scale.
+    be parsed by a single task. Rows are hashed on ``keys`` (round-robin without keys).
+    A batch table already split at least that finely (the normal case for large inputs)
+    is returned unchanged, so no shuffle is added at scale. A stream's splits are not
+    known in advance, so it is spread only when ``partitions`` is given.
     """
     if df.isStreaming:
+        if not partitions:
+            return df
+        return df.repartition(partitions, *keys) if keys else df.repartition(partitions)
+    cores = partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
         return df
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+    return df.repartition(cores, *keys) if keys else df.repartition(cores)
