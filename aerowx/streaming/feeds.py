@@ -56,3 +56,18 @@ def position_stream(
 
 
 DEFAULT_DELAYS = {"weather": WEATHER_MAX_DELAY_S, "flight": FLIGHT_MAX_DELAY_S}
+
+
+def watermark_feeds(
+    readings: DataFrame,
+    positions: DataFrame,
+    weather_delay: str = WEATHER_WATERMARK,
+    flight_delay: str = FLIGHT_WATERMARK,
+) -> tuple[DataFrame, DataFrame]:
+    """Watermarks on both feeds' event times, so a join between them can discard old state.
+
+    A watermark bounds state, it does not enforce a delay limit: Spark keeps one watermark
+    per query (the minimum over its inputs), so a row later than its own feed's delay
+    can still join. Use ``drop_delayed`` for a strict per-feed limit.
+    """
+    return readings.withWatermark("weather_time", weather_delay), positions.withWatermark("flight_time", flight_delay)

@@ -17,7 +17,7 @@ SCALES = ["sf0.001", "sf0.01"]
 
 
 def _rank_ok(values, q, got):
-    """The contract's rank rule: some copy of ``got`` has a rank within 0.01 n of ceil(q n)."""
+    """The quantile jobs' accuracy rule: some copy of ``got`` has a rank within 0.01 n of ceil(q n)."""
     values = sorted(values)
     n = len(values)
     target = math.ceil(q * n)
