@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aerowx.functions import EARTH_RADIUS_KM, haversine_km, valid_point
-from aerowx.operators.sizing import DEFAULT_BROADCAST_ROWS, row_count_at_most
+from aerowx.operators.sizing import DEFAULT_BROADCAST_ROWS
 
 SITE_COLUMNS = ["station_id", "city", "lat", "lon", "priority"]
 
@@ -213,7 +213,14 @@ def nearest_site(
         return _finish(positions, _nearest_unrolled(rows, F.col(lat), F.col(lon)), lat, lon)
 
     index = grid_index(sites, levels)
-    small = all(row_count_at_most(idx, max_broadcast_rows) for _, idx in index)
+    # Index rows are bounded by the grid (at most about 276k cells over all levels), but
+    # their candidate lists grow with site density, so the entries are what is checked.
+    entries = None
+    for _, idx in index:
+        part = idx.select(F.size("candidates").alias("n"))
+        entries = part if entries is None else entries.unionByName(part)
+    total = entries.agg(F.sum("n")).first()[0] or 0
+    small = total <= max_broadcast_rows
     out = positions
     names = []
     for k, (size, idx) in enumerate(index):
