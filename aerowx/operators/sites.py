@@ -51,7 +51,11 @@ def _site_struct(row) -> Column:
 
 
 def _site_rows(sites: DataFrame, max_sites: int):
-    """The sites as driver-side rows when there are at most ``max_sites`` of them, else None."""
+    """The sites as driver-side rows when there are at most ``max_sites`` of them, else None.
+
+    At most ``max_sites + 1`` rows are ever fetched, so this is a size-checked broadcast of a
+    short dimension into the plan as constants.
+    """
     rows = sites.select("station_id", "priority", "lat", "lon", "city").limit(max_sites + 1).collect()
     return rows if len(rows) <= max_sites else None
 

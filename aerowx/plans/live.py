@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from aerowx.operators.eventtime import FLIGHT_MAX_DELAY_S, WEATHER_MAX_DELAY_S
 from aerowx.operators.messages import reading_json
 from aerowx.plans import inputs
-from aerowx.plans.enrichment import ENRICHED_COLUMNS, PAIR_COLUMNS, enriched_pairs
+from aerowx.plans.enrichment import ENRICHED_COLUMNS, PAIR_COLUMNS
 from aerowx.plans.reports import dedupe_readings
 from aerowx.session import new_run_dir
 from aerowx.sources import lines as line_sources
@@ -178,8 +178,3 @@ def publish_clean_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = f"{new_run_dir(spark, 'publish_clean_readings')}/topic"
     write_topic_folder(msgs, path, CLEAN_TOPIC)
     return spark.read.parquet(path).select("partition", "offset", "value")
-
-
-def enrichment_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Batch enrichment pairs (the batch form the streaming jobs must agree with)."""
-    return enriched_pairs(spark, tables_dir)

@@ -5,8 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from aerowx.operators.eventtime import (
-    FLIGHT_MAX_DELAY_S,
-    WEATHER_MAX_DELAY_S,
     drop_delayed,
     with_delay,
     with_flight_time,
@@ -55,8 +53,6 @@ def position_stream(
     return positions
 
 
-DEFAULT_DELAYS = {"weather": WEATHER_MAX_DELAY_S, "flight": FLIGHT_MAX_DELAY_S}
-
 
 def watermark_feeds(
     readings: DataFrame,

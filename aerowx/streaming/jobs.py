@@ -4,14 +4,14 @@ without losing or repeating output."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from aerowx.functions import callsign, valid_point
 from aerowx.operators.bandjoin import BAND_LOWER_S, BAND_UPPER_S, time_band_join
 from aerowx.operators.messages import cast_measures, extract_json_fields, parse_weather, positions_from_lines
-from aerowx.operators.quality import snapshot_reasons, split_quarantine
+from aerowx.operators.quality import snapshot_reasons
 from aerowx.operators.eventtime import with_flight_time
 from aerowx.operators.sites import nearest_site
 from aerowx.sources.sinks import append_sink
@@ -87,11 +87,6 @@ def positions_ingest(
     return writer.start()
 
 
-def quarantine_stream(df: DataFrame):
-    """(passed rows, held rows) of a frame tagged with ``reason``; works on streams and tables."""
-    return split_quarantine(df)
-
-
 def traffic_windows(positions: DataFrame, size: str = "10 minutes") -> DataFrame:
     """Per city and tumbling window of flight_time: positions and distinct callsigns.
 
@@ -168,8 +163,3 @@ def latest_readings(readings: DataFrame) -> DataFrame:
         usable.withColumn("_arrival", F.col("timestamp")), "city", ["weather_time", "_arrival", "partition", "offset"],
         ["weather_time", "temperature", "wind_speed", "partition", "offset"],
     )
-
-
-def stop_all(spark: SparkSession) -> None:
-    for q in spark.streams.active:
-        q.stop()
