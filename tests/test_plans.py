@@ -20,7 +20,8 @@ def test_flagship_has_no_python_and_no_pairwise_join(spark):
 def test_flagship_reads_only_needed_columns(spark):
     df = enrichment.enrich_flights(spark, data_dir("sf0.001"))
     plan = df._jdf.queryExecution().executedPlan().toString()
-    assert "ReadSchema: struct<value:string>" in plan
+    # Lines are read with at most their number (used to spread them over cores) and text.
+    assert ("ReadSchema: struct<value:string>" in plan) or ("ReadSchema: struct<line_no:bigint,value:string>" in plan)
     assert "ReadSchema: struct<value:binary>" in plan
 
 
