@@ -80,9 +80,11 @@ def _enriched_stream(spark, tables_dir):
 
 def enrich_flights_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The flagship enrichment over live feeds: delay limits, watermarks, a 10-second trigger."""
-    out, _ = run_to_table(_enriched_stream(spark, tables_dir).select(*ENRICHED_COLUMNS), "enrich_flights_stream",
-                          trigger=jobs.ENRICH_TRIGGER)
-    return spark.read.parquet(out).select(*ENRICHED_COLUMNS)
+    run = new_run_dir(spark, "enrich_flights_stream")
+    q = jobs.enrich_flights_job(_weather_stream(spark, tables_dir), _line_stream(spark, tables_dir),
+                                inputs.sites(spark, tables_dir), f"{run}/pairs", f"{run}/checkpoint")
+    drain([q])
+    return spark.read.parquet(f"{run}/pairs").select(*ENRICHED_COLUMNS)
 
 
 def _close_windows(emitted: DataFrame, complete: DataFrame, keys: list[str]) -> DataFrame:

@@ -163,3 +163,39 @@ def latest_readings(readings: DataFrame) -> DataFrame:
         usable.withColumn("_arrival", F.col("timestamp")), "city", ["weather_time", "_arrival", "partition", "offset"],
         ["weather_time", "temperature", "wind_speed", "partition", "offset"],
     )
+
+
+def enrich_flights_job(
+    messages: DataFrame,
+    lines: DataFrame,
+    sites: DataFrame,
+    sink: str,
+    checkpoint: str,
+    trigger: dict | None = ENRICH_TRIGGER,
+    weather_max_delay_s: int | None = None,
+    flight_max_delay_s: int | None = None,
+    lower: int = BAND_LOWER_S,
+    upper: int = BAND_UPPER_S,
+) -> StreamingQuery:
+    """The live enrichment: topic records and feed lines in, enriched pairs appended to ``sink``.
+
+    ``messages`` is a topic subscription (``aerowx.sources.kafka_scan``) or stored records
+    with the same columns; ``lines`` has ``line_no, receiver, received_at, value``. Rows
+    beyond the delay limits are dropped, both feeds are watermarked, and each matching
+    (line, message) pair is appended once, also across restarts on the same checkpoint.
+    """
+    from aerowx.operators.eventtime import FLIGHT_MAX_DELAY_S, WEATHER_MAX_DELAY_S
+    from aerowx.streaming.feeds import position_stream, reading_stream
+
+    readings = reading_stream(messages, max_delay_s=weather_max_delay_s or WEATHER_MAX_DELAY_S)
+    positions = position_stream(lines, sites, max_delay_s=flight_max_delay_s or FLIGHT_MAX_DELAY_S)
+    pairs = band_join_stream(readings, positions, lower, upper).select(*ENRICHED_OUTPUT)
+    return append_sink(pairs, sink, checkpoint, trigger=trigger)
+
+
+# Columns of an enriched pair, in output order.
+ENRICHED_OUTPUT = [
+    "city", "weather_time_raw", "temperature", "wind_speed", "weather_time",
+    "flight", "lat", "lon", "alt_baro", "category", "flight_time_raw",
+    "station_id", "distance_km", "flight_time", "delta_t",
+]
