@@ -42,9 +42,8 @@ def enriched_pairs(
     city, time and measures keep only the copy with the smallest (partition, offset).
     """
     readings = inputs.readings(spark, tables_dir)
-    positions = inputs.positions(spark, tables_dir)
+    positions = inputs.positions(spark, tables_dir, once_per_line=dedupe)
     if dedupe:
-        positions = positions.dropDuplicates(["line_no", "ac_index"])
         readings = dedupe_reading_copies(readings)
     return band_join(readings, positions, lower, upper, readings_bound=inputs.topic_bound(spark, tables_dir))
 

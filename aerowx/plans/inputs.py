@@ -43,14 +43,23 @@ def sites(spark: SparkSession, tables_dir: str) -> DataFrame:
     return station_sites(read_table(spark, tables_dir, STATIONS))
 
 
-def raw_positions(spark: SparkSession, tables_dir: str, keep=("line_no", "receiver")) -> DataFrame:
-    """One row per aircraft of each line, with ``flight_time``; not yet labelled."""
-    return positions_from_lines(lines(spark, tables_dir), keep=keep, clock=parse_event_time)
+def raw_positions(spark: SparkSession, tables_dir: str, keep=("line_no", "receiver"), once_per_line=False) -> DataFrame:
+    """One row per aircraft of each line, with ``flight_time``; not yet labelled.
 
+    With ``once_per_line``, a redelivered line (same line_no) is kept once before parsing;
+    the lines are already hashed on line_no when they were spread, so this adds no shuffle
+    then.
+    """
+    feed = lines(spark, tables_dir)
+    if once_per_line:
+        feed = feed.dropDuplicates(["line_no"])
+    return positions_from_lines(feed, keep=keep, clock=parse_event_time)
 
-def positions(spark: SparkSession, tables_dir: str, keep=("line_no", "receiver")) -> DataFrame:
+
+def positions(spark: SparkSession, tables_dir: str, keep=("line_no", "receiver"), once_per_line=False) -> DataFrame:
     """Positions labelled with their nearest station: station_id, city, distance_km."""
-    return nearest_site(raw_positions(spark, tables_dir, keep=keep), sites(spark, tables_dir))
+    raw = raw_positions(spark, tables_dir, keep=keep, once_per_line=once_per_line)
+    return nearest_site(raw, sites(spark, tables_dir))
 
 
 def response_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
