@@ -70,24 +70,39 @@ def inline_sites(sites: DataFrame, max_sites: int) -> Column | None:
     return F.array(*[_site_struct(r) for r in rows])
 
 
-def _nearest_unrolled(rows, lat: Column, lon: Column) -> Column:
-    """Nearest of a short constant site list as one ``least`` over per-site structs.
+def _site_distance(r, lat: Column, lon: Column, cos_phi: Column) -> Column:
+    """Haversine distance (as ``haversine_km``) from a position to one constant site."""
+    h = F.pow(F.sin(F.radians(F.lit(float(r["lat"])) - lat) / 2), 2) + cos_phi * F.lit(
+        math.cos(math.radians(float(r["lat"])))
+    ) * F.pow(F.sin(F.radians(F.lit(float(r["lon"])) - lon) / 2), 2)
+    return F.lit(2 * EARTH_RADIUS_KM) * F.asin(F.sqrt(F.least(h, F.lit(1.0))))
 
-    Unlike a lambda over an array this stays inside generated code, and each site's
-    trigonometry on its own constant coordinates folds away at planning time.
+
+def _label_constant_sites(df: DataFrame, rows, lat: str, lon: str) -> DataFrame:
+    """Labels positions against a short constant site list, inside generated code.
+
+    The sites are ordered by (priority, station_id) and their distances form one array
+    per position; the smallest distance and the first site holding it give exactly the
+    tie rule. The position's validity is checked once, and each site enters as constants.
     """
+    ok = valid_point(F.col(lat), F.col(lon))
+    cols = df.columns
     if not rows:
-        return F.lit(None).cast("struct<distance_km:double,priority:int,station_id:bigint,city:string>")
-    cands = [
-        F.struct(
-            haversine_km(lat, lon, F.lit(float(r["lat"])), F.lit(float(r["lon"]))).alias("distance_km"),
-            F.lit(r["priority"]).cast("int").alias("priority"),
-            F.lit(r["station_id"]).cast("bigint").alias("station_id"),
-            F.lit(r["city"]).cast("string").alias("city"),
-        )
-        for r in rows
-    ]
-    return cands[0] if len(cands) == 1 else F.least(*cands)
+        best = F.lit(None).cast("struct<station_id:bigint,city:string,distance_km:double>")
+    else:
+        rows = sorted(rows, key=lambda r: (r["priority"], r["station_id"]))
+        cos_phi = F.cos(F.radians(F.col(lat)))
+        dists = F.array(*[_site_distance(r, F.col(lat), F.col(lon), cos_phi) for r in rows])
+        df = df.withColumn("_site_d", F.when(ok, dists))
+        near = F.array_min("_site_d")
+        pick = F.array_position("_site_d", near) - 1
+        ids = F.array(*[F.lit(r["station_id"]).cast("bigint") for r in rows])
+        cities = F.array(*[F.lit(r["city"]).cast("string") for r in rows])
+        best = F.when(ok, F.struct(F.get(ids, pick).alias("station_id"), F.get(cities, pick).alias("city"),
+                                   near.alias("distance_km")))
+    staged = df.withColumn("_best", best)
+    one = F.array(F.struct(*[F.col("_best")[c].alias(c) for c in ("station_id", "city", "distance_km")]))
+    return staged.select(*cols, F.inline(one))
 
 
 def _nearest_of(candidates: Column, lat: Column, lon: Column) -> Column:
@@ -214,7 +229,7 @@ def nearest_site(
     """
     rows = _site_rows(sites, max_inline_sites) if max_inline_sites > 0 else None
     if rows is not None:
-        return _finish(positions, _nearest_unrolled(rows, F.col(lat), F.col(lon)), lat, lon)
+        return _label_constant_sites(positions, rows, lat, lon)
 
     index = grid_index(sites, levels)
     # Index rows are bounded by the grid (at most about 276k cells over all levels), but
