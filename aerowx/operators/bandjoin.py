@@ -20,6 +20,8 @@ from aerowx.operators.sizing import DEFAULT_BROADCAST_ROWS, broadcast_if_small
 # Default band: flight time minus weather time from -1800 s to +60 s, both inclusive.
 BAND_LOWER_S = -1800
 BAND_UPPER_S = 60
+# Buckets are one band wide, so a reading's band touches at most two of them.
+BUCKETS_PER_READING = 2
 
 
 def join_on_city(readings: DataFrame, positions: DataFrame, key: str = "city") -> DataFrame:
@@ -96,13 +98,14 @@ def time_band_join(
     weather_time`` in seconds. ``how='left_semi'``/``'left_anti'`` return the positions
     with / without a match; ``'right_semi'``/``'right_anti'`` the readings with / without one.
 
-    The readings side is broadcast when it (or ``readings_bound``, a cheap upper bound
-    such as the raw topic table) is proven small; otherwise both sides shuffle on
-    (city, bucket) and adaptive execution splits skewed partitions.
+    The readings side is broadcast when it is proven small, counted directly or bounded
+    by ``readings_bound`` (a table with a row per reading, such as the raw topic);
+    otherwise both sides shuffle on (city, bucket) and adaptive execution splits skewed
+    partitions.
     """
     r = band_readings(readings, lower, upper)
     p = position_side(band_positions(positions, lower, upper))
-    r_side = broadcast_if_small(r, max_broadcast_rows, probe=readings_bound)
+    r_side = broadcast_if_small(r, max_broadcast_rows, probe=readings_bound, probe_factor=BUCKETS_PER_READING)
     cond = band_condition(r_side, p, lower, upper)
     if how in ("left_semi", "left_anti"):
         return _restore(p.join(r_side, cond, how))
@@ -132,7 +135,7 @@ def flag_band_matches(
         F.collect_list(epoch_seconds(F.col("weather_time"))).alias("_band_times")
     )
     p = band_positions(positions, lower, upper)
-    r_side = broadcast_if_small(r, max_broadcast_rows, probe=readings_bound)
+    r_side = broadcast_if_small(r, max_broadcast_rows, probe=readings_bound, probe_factor=BUCKETS_PER_READING)
     fs = epoch_seconds(F.col("flight_time"))
     hit = F.exists("_band_times", lambda w: (fs - w >= lower) & (fs - w <= upper))
     return (

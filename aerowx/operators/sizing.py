@@ -14,12 +14,23 @@ def row_count_at_most(df: DataFrame, limit: int) -> bool:
     return df.limit(limit + 1).count() <= limit
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS, probe: DataFrame | None = None) -> DataFrame:
-    """``df`` marked for broadcast when it (or ``probe``, a cheaper upper bound) is proven small.
-
-    Beyond the bound the plain DataFrame is returned and the join shuffles on its keys,
-    with adaptive execution splitting skewed partitions.
+def broadcast_if_small(
+    df: DataFrame,
+    max_rows: int = DEFAULT_BROADCAST_ROWS,
+    probe: DataFrame | None = None,
+    probe_factor: int = 1,
+) -> DataFrame:
+    """``df`` marked for broadcast when it is proven to hold at most ``max_rows`` rows.
+
+    ``probe`` is a cheaper table whose row count times ``probe_factor`` bounds the rows of
+    ``df`` (for example a raw table counted from file metadata). Beyond the bound the plain
+    DataFrame is returned and the join shuffles on its keys, with adaptive execution
+    splitting skewed partitions.
     """
     if df.isStreaming:
         return df
-    return F.broadcast(df) if row_count_at_most(probe if probe is not None else df, max_rows) else df
+    if probe is not None:
+        small = probe.count() * probe_factor <= max_rows
+    else:
+        small = row_count_at_most(df, max_rows)
+    return F.broadcast(df) if small else df

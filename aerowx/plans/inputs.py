@@ -68,7 +68,5 @@ def response_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def topic_bound(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The raw topic table: a cheap upper bound (two rows per record) on band-join readings."""
-    return read_table(spark, tables_dir, WEATHER).select(F.lit(1).alias("one")).unionByName(
-        read_table(spark, tables_dir, WEATHER).select(F.lit(1).alias("one"))
-    )
+    """The raw topic table: its row count, read from file metadata, bounds the readings."""
+    return read_table(spark, tables_dir, WEATHER)
