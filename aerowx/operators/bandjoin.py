@@ -96,7 +96,8 @@ def time_band_join(
     seconds); apart from city their column names must differ. The inner join returns the
     readings' columns, the positions' other columns and ``delta_t = flight_time -
     weather_time`` in seconds. ``how='left_semi'``/``'left_anti'`` return the positions
-    with / without a match; ``'right_semi'``/``'right_anti'`` the readings with / without one.
+    with / without a match. Readings without a match are found from the distinct reading
+    keys of the inner join, which keeps the large position side unshuffled.
 
     The readings side is broadcast when it is proven small, counted directly or bounded
     by ``readings_bound`` (a table with a row per reading, such as the raw topic);
@@ -109,8 +110,6 @@ def time_band_join(
     cond = band_condition(r_side, p, lower, upper)
     if how in ("left_semi", "left_anti"):
         return _restore(p.join(r_side, cond, how))
-    if how in ("right_semi", "right_anti"):
-        return r.join(p, band_condition(r, p, lower, upper), how.replace("right", "left")).drop("_band_bucket")
     pairs = r_side.join(p, cond, "inner")
     delta = (epoch_seconds(p["flight_time"]) - epoch_seconds(r_side["weather_time"])).cast("double")
     return pairs.withColumn("delta_t", delta).drop("_band_bucket", "_p_bucket", "_p_city")
