@@ -184,3 +184,18 @@ def test_dedupe_stream_drops_resends_across_batches(spark):
     feeds.readings("10:15", "10:30")
     run()
     assert spark.read.parquet(sink).count() == 3
+
+
+def test_waiting_on_any_query_stops_the_others(spark):
+    from aerowx.streaming.runner import await_any_then_stop
+
+    feeds = Feeds(spark)
+    feeds.readings("10:00")
+    feeds.flights("10:00")
+    finite = jobs.weather_ingest(stream_table(spark, feeds.root, "weather_messages"), f"{feeds.root}/w",
+                                 f"{feeds.root}/cw", trigger={"availableNow": True})
+    endless = jobs.weather_ingest(stream_table(spark, feeds.root, "weather_messages"), f"{feeds.root}/w2",
+                                  f"{feeds.root}/cw2", trigger={"processingTime": "1 second"})
+    await_any_then_stop(spark, [finite, endless], timeout_s=120)
+    assert not finite.isActive and not endless.isActive
+    assert spark.read.parquet(f"{feeds.root}/w").count() == 1
