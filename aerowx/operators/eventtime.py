@@ -34,3 +34,9 @@ def drop_delayed(df: DataFrame, max_delay_s: int, delay: str = "delay_s") -> Dat
     feed independently and also works on batch tables.
     """
     return df.filter(F.col(delay).isNotNull() & (F.col(delay) <= F.lit(max_delay_s)))
+
+
+def time_delta(df: DataFrame, flight_time: str = "flight_time", weather_time: str = "weather_time",
+               name: str = "delta_t") -> DataFrame:
+    """Adds the signed gap ``flight_time - weather_time`` in whole seconds (each side cut first)."""
+    return df.withColumn(name, seconds_between(F.col(flight_time), F.col(weather_time)))

@@ -64,7 +64,7 @@ def dual_feed_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _band_stream(spark, tables_dir, max_weather_delay, max_flight_delay):
     readings = reading_stream(_weather_stream(spark, tables_dir), max_delay_s=max_weather_delay)
     positions = position_stream(_line_stream(spark, tables_dir), inputs.sites(spark, tables_dir), max_delay_s=max_flight_delay)
-    return jobs.band_join_stream(readings, positions)
+    return jobs.stream_band_join(readings, positions)
 
 
 def stream_band_join(spark: SparkSession, tables_dir: str) -> DataFrame:

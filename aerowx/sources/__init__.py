@@ -1,7 +1,7 @@
 """Sources and sinks: topic records, text-line feeds, stored tables and inline rows."""
 
 from aerowx.sources.lines import line_stream_scan, read_snapshot_lines
-from aerowx.sources.sinks import append_sink, topic_sink, write_topic_folder
+from aerowx.sources.sinks import append_sink, kafka_sink, write_topic_folder
 from aerowx.sources.tables import inline_table, read_table, stream_table
 from aerowx.sources.topic import kafka_scan, topic_scan
 
@@ -14,6 +14,6 @@ __all__ = [
     "read_table",
     "stream_table",
     "topic_scan",
-    "topic_sink",
+    "kafka_sink",
     "write_topic_folder",
 ]

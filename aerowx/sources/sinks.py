@@ -42,7 +42,7 @@ def _as_topic_records(df: DataFrame, topic: str) -> DataFrame:
                      *[c for c in cols if c not in ("key", "value", "topic")])
 
 
-def topic_sink(df: DataFrame, servers: str, topic: str, checkpoint: str | None = None):
+def kafka_sink(df: DataFrame, servers: str, topic: str, checkpoint: str | None = None):
     """Publish each row's ``value`` (and ``key`` if present) to a topic; needs the Kafka connector.
 
     A streaming DataFrame starts a query and returns it; a batch DataFrame is written once.

@@ -49,7 +49,7 @@ def dual_feed_ingest(
     return wq, fq
 
 
-def band_join_stream(readings: DataFrame, positions: DataFrame, lower: int = BAND_LOWER_S, upper: int = BAND_UPPER_S) -> DataFrame:
+def stream_band_join(readings: DataFrame, positions: DataFrame, lower: int = BAND_LOWER_S, upper: int = BAND_UPPER_S) -> DataFrame:
     """Stream-stream band join of watermarked readings and positions.
 
     The join keys are (city, time bucket) and the band is stated on the event-time
@@ -189,7 +189,7 @@ def enrich_flights_job(
 
     readings = reading_stream(messages, max_delay_s=weather_max_delay_s or WEATHER_MAX_DELAY_S)
     positions = position_stream(lines, sites, max_delay_s=flight_max_delay_s or FLIGHT_MAX_DELAY_S)
-    pairs = band_join_stream(readings, positions, lower, upper).select(*ENRICHED_OUTPUT)
+    pairs = stream_band_join(readings, positions, lower, upper).select(*ENRICHED_OUTPUT)
     return append_sink(pairs, sink, checkpoint, trigger=trigger)
 
 

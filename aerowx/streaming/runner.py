@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import time
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,18 +32,22 @@ def drain(queries: Sequence[StreamingQuery], stop: bool = True) -> None:
 def await_any_then_stop(spark: SparkSession, queries: Sequence[StreamingQuery], timeout_s: float | None = None) -> None:
     """Block until any of ``queries`` ends (or fails), then stop the others.
 
-    Waiting on each query in turn would hide a failure of a later one.
+    Only the given queries are watched: the session-wide ``awaitAnyTermination`` would also
+    return for unrelated queries that ended earlier. Waiting on each query in turn would
+    hide a failure of a later one.
     """
+    deadline = None if timeout_s is None else time.monotonic() + timeout_s
     try:
-        if timeout_s is None:
-            spark.streams.awaitAnyTermination()
-        else:
-            spark.streams.awaitAnyTermination(int(timeout_s * 1000))
+        while all(q.isActive for q in queries):
+            if deadline is not None and time.monotonic() >= deadline:
+                break
+            for q in queries:
+                if q.awaitTermination(0.2):
+                    break
     finally:
         for q in queries:
             if q.isActive:
                 q.stop()
-        spark.streams.resetTerminated()
     for q in queries:
         if q.exception() is not None:
             raise q.exception()

@@ -250,3 +250,12 @@ def test_normalize_responses(spark):
     got = sorted(msg.normalize_responses(df, keep=("request_id",)).collect())
     assert [(r.request_id, r.temperature, r.wind_speed) for r in got] == [(1, 10.5, 3.0), (2, None, None)]
     assert not math.isnan(got[0].temperature)
+
+
+def test_time_delta_cuts_fractions_first(spark):
+    from aerowx.operators.eventtime import time_delta
+
+    df = spark.createDataFrame([(1704110400.9, 1704110340.2), (1704110400.0, None)], "f double, w double").select(
+        F.timestamp_seconds("f").alias("flight_time"), F.timestamp_seconds("w").alias("weather_time")
+    )
+    assert [r.delta_t for r in time_delta(df).collect()] == [60.0, None]

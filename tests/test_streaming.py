@@ -65,7 +65,7 @@ class Feeds:
 def _run_band_join(spark, feeds, sink, checkpoint):
     readings = reading_stream(stream_table(spark, feeds.root, "weather_messages"))
     positions = position_stream(line_stream_scan(spark, feeds.root), feeds.sites())
-    pairs = jobs.band_join_stream(readings, positions).select(
+    pairs = jobs.stream_band_join(readings, positions).select(
         F.date_format("flight_time", "HH:mm").alias("f"), F.date_format("weather_time", "HH:mm").alias("w")
     )
     q = pairs.writeStream.format("parquet").option("checkpointLocation", checkpoint).trigger(availableNow=True).start(sink)
