@@ -259,3 +259,17 @@ def test_time_delta_cuts_fractions_first(spark):
         F.timestamp_seconds("f").alias("flight_time"), F.timestamp_seconds("w").alias("weather_time")
     )
     assert [r.delta_t for r in time_delta(df).collect()] == [60.0, None]
+
+
+def test_sessions_stitch_across_hour_buckets(spark):
+    from aerowx.plans.reports import sessionize
+
+    # Made-up report times (epoch seconds) for two callsigns; 3600-second buckets cut them.
+    rows = [
+        ("A", 3000, 1), ("A", 4800, 2), ("A", 6600, 1), ("A", 8401, 1),  # gaps 1800, 1800, 1801
+        ("A", 8401, 1), ("A", 20000, 1),                                  # repeat, then a long gap
+        ("B", 100, 1),
+    ]
+    pts = spark.createDataFrame(rows, "flight string, t long, n long")
+    got = sorted((r.flight, r.start, r.end, r.rows) for r in sessionize(pts, "flight", "t").collect())
+    assert got == [("A", 3000, 6600, 4), ("A", 8401, 8401, 2), ("A", 20000, 20000, 1), ("B", 100, 100, 1)]
