@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from aerowx.functions import callsign
 from aerowx.operators.messages import parse_weather
 from aerowx.plans import enrichment, feeds, inputs, live, reports
+from aerowx.plans import stations as stations_plan
 from tests.compare import assert_same_rows, duck_rows
 from tests.conftest import data_dir
 from aerowx.plans import reference_sql
@@ -117,3 +118,18 @@ def test_station_weather_lag(spark):
         assert got[sid].pairs == len(vals)
         assert got[sid].newer_share == pytest.approx(sum(v < 0 for v in vals) / len(vals))
         assert _rank_ok(vals, 0.5, got[sid].p50_delta_t) and _rank_ok(vals, 0.95, got[sid].p95_delta_t)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_no_station_is_closer_than_the_nearest(spark, scale):
+    from aerowx.functions import haversine_km
+
+    tables = data_dir(scale)
+    labelled = stations_plan.nearest_station(spark, tables).filter(F.col("station_id").isNotNull())
+    sites = inputs.sites(spark, tables).select(F.col("lat").alias("s_lat"), F.col("lon").alias("s_lon"))
+    # The site list is a handful of rows here, so the test may pair every position with every site.
+    closer = labelled.crossJoin(sites).filter(
+        haversine_km(F.col("lat"), F.col("lon"), F.col("s_lat"), F.col("s_lon")) < F.col("distance_km") - 1e-9
+    )
+    assert closer.count() == 0
+    assert labelled.count() > 0
