@@ -12,9 +12,10 @@ from aerowx.functions import callsign, valid_point
 from aerowx.operators.bandjoin import BAND_LOWER_S, BAND_UPPER_S, time_band_join
 from aerowx.operators.messages import cast_measures, extract_json_fields, parse_weather, positions_from_lines
 from aerowx.operators.quality import snapshot_reasons
-from aerowx.operators.eventtime import with_flight_time
+from aerowx.operators.eventtime import FLIGHT_MAX_DELAY_S, WEATHER_MAX_DELAY_S, with_flight_time
 from aerowx.operators.sites import nearest_site
 from aerowx.sources.sinks import append_sink
+from aerowx.streaming.feeds import position_stream, reading_stream
 
 ENRICH_TRIGGER = {"processingTime": "10 seconds"}
 
@@ -184,9 +185,6 @@ def enrich_flights_job(
     beyond the delay limits are dropped, both feeds are watermarked, and each matching
     (line, message) pair is appended once, also across restarts on the same checkpoint.
     """
-    from aerowx.operators.eventtime import FLIGHT_MAX_DELAY_S, WEATHER_MAX_DELAY_S
-    from aerowx.streaming.feeds import position_stream, reading_stream
-
     readings = reading_stream(messages, max_delay_s=weather_max_delay_s or WEATHER_MAX_DELAY_S)
     positions = position_stream(lines, sites, max_delay_s=flight_max_delay_s or FLIGHT_MAX_DELAY_S)
     pairs = stream_band_join(readings, positions, lower, upper).select(*ENRICHED_OUTPUT)
