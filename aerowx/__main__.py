@@ -1,7 +1,8 @@
 """Run one named job over a folder of stored feed tables and write its result as Parquet.
 
-    spark-submit -m aerowx enrich_flights /data/feeds /data/out/enriched
+    python -m aerowx enrich_flights /data/feeds /data/out/enriched
     python -m aerowx --list
+    spark-submit --py-files aerowx.zip aerowx/__main__.py enrich_flights /data/feeds /data/out/enriched
 """
 
 from __future__ import annotations
