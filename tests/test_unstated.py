@@ -123,13 +123,14 @@ def test_station_weather_lag(spark):
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_no_station_is_closer_than_the_nearest(spark, scale):
     from aerowx.functions import haversine_km
+    from aerowx.operators.sites import inline_sites
 
     tables = data_dir(scale)
     labelled = stations_plan.nearest_station(spark, tables).filter(F.col("station_id").isNotNull())
-    sites = inputs.sites(spark, tables).select(F.col("lat").alias("s_lat"), F.col("lon").alias("s_lon"))
-    # The site list is a handful of rows here, so the test may pair every position with every site.
-    closer = labelled.crossJoin(sites).filter(
-        haversine_km(F.col("lat"), F.col("lon"), F.col("s_lat"), F.col("s_lon")) < F.col("distance_km") - 1e-9
-    )
+    every_site = inline_sites(inputs.sites(spark, tables), 1000)
+    closer = labelled.filter(F.exists(
+        every_site,
+        lambda s: haversine_km(F.col("lat"), F.col("lon"), s["lat"], s["lon"]) < F.col("distance_km") - 1e-9,
+    ))
     assert closer.count() == 0
     assert labelled.count() > 0
