@@ -3,6 +3,7 @@
 All rows are made up for the tests: one city with one station, hand-picked clocks.
 """
 
+import datetime as dt
 import json
 import os
 import tempfile
@@ -38,22 +39,28 @@ class Feeds:
         self.line_no = 0
         spark.createDataFrame(STATION, STATION_SCHEMA).write.parquet(f"{self.root}/stations.parquet")
 
-    def readings(self, *clocks, city="X", temp=1.0):
+    def readings(self, *clocks, city="X", temp=1.0, on_time=False):
         rows = []
         for clock in clocks:
             value = json.dumps({"ciudad": city, "timestamp": _ts(clock), "temperatura": temp, "velocidad_viento": 2.0})
-            rows.append((None, bytearray(value.encode()), "weather.readings", 0, self.offset, None, 0))
+            arrival = dt.datetime.fromisoformat(_ts(clock) + "+00:00") if on_time else None
+            rows.append((None, bytearray(value.encode()), "weather.readings", 0, self.offset, arrival, 0))
             self.offset += 1
-        df = self.spark.createDataFrame(rows, TOPIC_SCHEMA).withColumn("timestamp", F.current_timestamp())
+        df = self.spark.createDataFrame(rows, TOPIC_SCHEMA)
+        if not on_time:
+            df = df.withColumn("timestamp", F.current_timestamp())
         df.write.mode("append").parquet(f"{self.root}/weather_messages.parquet")
 
-    def flights(self, *clocks):
+    def flights(self, *clocks, on_time=False):
         rows = []
         for clock in clocks:
             snap = {"now": _ts(clock), "ac": [{"flight": f"F{clock}", "lat": 10.1, "lon": 10.1}]}
-            rows.append((self.line_no, "rx-qx", None, json.dumps(snap)))
+            arrival = dt.datetime.fromisoformat(_ts(clock) + "+00:00") if on_time else None
+            rows.append((self.line_no, "rx-qx", arrival, json.dumps(snap)))
             self.line_no += 1
-        df = self.spark.createDataFrame(rows, LINE_SCHEMA).withColumn("received_at", F.current_timestamp())
+        df = self.spark.createDataFrame(rows, LINE_SCHEMA)
+        if not on_time:
+            df = df.withColumn("received_at", F.current_timestamp())
         df.write.mode("append").parquet(f"{self.root}/snapshot_lines.parquet")
 
     def sites(self):
@@ -199,3 +206,18 @@ def test_waiting_on_any_query_stops_the_others(spark):
     await_any_then_stop(spark, [finite, endless], timeout_s=120)
     assert not finite.isActive and not endless.isActive
     assert spark.read.parquet(f"{feeds.root}/w").count() == 1
+
+
+def test_live_enrichment_app_on_stored_feeds(spark):
+    from aerowx.streaming.app import start_live_enrichment
+
+    feeds = Feeds(spark)
+    feeds.flights("12:00", on_time=True)
+    feeds.readings("12:00", "12:20", on_time=True)
+    feeds.flights("12:05")  # arrives far too late for the 60-second limit
+    sink, ckpt = f"{feeds.root}/pairs", f"{feeds.root}/ckpt"
+    q = start_live_enrichment(spark, f"{feeds.root}/stations.parquet", sink, ckpt, stored_feeds=feeds.root,
+                              trigger={"availableNow": True})
+    drain([q])
+    got = sorted((r.city, r.delta_t) for r in spark.read.parquet(sink).collect())
+    assert got == [("X", -1200.0), ("X", 0.0)]
