@@ -8,11 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from aerowx.functions import callsign, valid_point
+from aerowx.functions import callsign, is_json_object, parse_event_time, valid_point
 from aerowx.operators.bandjoin import BAND_LOWER_S, BAND_UPPER_S, time_band_join
 from aerowx.operators.messages import cast_measures, extract_json_fields, parse_weather, positions_from_lines
-from aerowx.operators.quality import snapshot_reasons
-from aerowx.operators.eventtime import FLIGHT_MAX_DELAY_S, WEATHER_MAX_DELAY_S, with_flight_time
+from aerowx.operators.eventtime import FLIGHT_MAX_DELAY_S, WEATHER_MAX_DELAY_S
 from aerowx.operators.sites import nearest_site
 from aerowx.sources.sinks import append_sink
 from aerowx.streaming.feeds import position_stream, reading_stream
@@ -74,10 +73,12 @@ def positions_ingest(
     """
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        tagged = snapshot_reasons(batch)
-        malformed = tagged.filter(F.col("reason") == "malformed").select("line_no", "receiver", "value")
-        good = tagged.filter(F.col("reason").isNull() | (F.col("reason") != "malformed")).drop("reason")
-        positions = nearest_site(with_flight_time(positions_from_lines(good, keep=("line_no", "receiver"))), sites)
+        # A line that is not one JSON object yields no positions, so the positions are taken
+        # from the whole batch and only the quarantine needs the object check.
+        malformed = batch.filter(~is_json_object(F.col("value"))).select("line_no", "receiver", "value")
+        positions = nearest_site(
+            positions_from_lines(batch, keep=("line_no", "receiver"), clock=parse_event_time), sites
+        )
         folder = f"batch-{batch_id:09d}"
         positions.write.mode("overwrite").parquet(f"{positions_path}/{folder}")
         malformed.write.mode("overwrite").parquet(f"{quarantine_path}/{folder}")
