@@ -221,3 +221,22 @@ def test_live_enrichment_app_on_stored_feeds(spark):
     drain([q])
     got = sorted((r.city, r.delta_t) for r in spark.read.parquet(sink).collect())
     assert got == [("X", -1200.0), ("X", 0.0)]
+
+
+def test_text_line_feed_to_positions(spark):
+    from aerowx.operators.messages import positions_from_lines
+
+    folder = tempfile.mkdtemp(prefix="aerowx-text-feed-")
+    # Two made-up snapshot lines and one keepalive line, as a receiver would write them.
+    with open(os.path.join(folder, "part-0.txt"), "w") as fh:
+        fh.write('{"now": "2026-03-02 12:00:00", "ac": [{"flight": "A1", "lat": 1.0, "lon": 2.0}]}\n')
+        fh.write("# keepalive 1772452800\n")
+        fh.write('{"now": 1772452801000, "ac": [{"flight": "B2"}, {"flight": "C3", "lat": 3.0}]}\n')
+    lines = line_stream_scan(spark, folder, options={"format": "text"})
+    positions = positions_from_lines(lines, keep=())
+    work = tempfile.mkdtemp(prefix="aerowx-text-out-")
+    sink, ckpt = os.path.join(work, "out"), os.path.join(work, "ckpt")
+    q = positions.writeStream.format("parquet").option("checkpointLocation", ckpt).trigger(availableNow=True).start(sink)
+    drain([q])
+    got = sorted((r.flight, r.ac_index, r.flight_time_raw) for r in spark.read.parquet(sink).collect())
+    assert got == [("A1", 1, "2026-03-02 12:00:00"), ("B2", 1, "1772452801000"), ("C3", 2, "1772452801000")]
