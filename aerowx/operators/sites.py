@@ -3,9 +3,9 @@
 Positions are matched to station airport points by great-circle distance with no
 radius limit. Small site lists are inlined into the plan as a constant array, so
 labelling is a map-side projection with no join at all. Larger site tables go through
-an exact hierarchical grid index built from the sites alone: each grid cell stores the
-few sites that can be nearest to any point inside it, and positions find their cell
-with broadcast hash joins, so the position side is never shuffled for labelling.
+an exact hierarchical index built from the sites alone: cubes over the unit sphere store
+the few sites that can be nearest to any point inside them, and positions find their cube
+with hash joins, broadcast if the index is small.
 """
 
 from __future__ import annotations
@@ -22,11 +22,10 @@ SITE_COLUMNS = ["station_id", "city", "lat", "lon", "priority"]
 
 # Site lists up to this size are compared one by one inside generated code.
 MAX_INLINE_SITES = 48
-# Cell sizes, in degrees, of the grid index levels, finest first. Each divides 360, and the
-# coarsest level's 3x3 block covers the globe, so every position resolves at some level.
-GRID_LEVELS_DEG = (0.5, 2.0, 8.0, 30.0, 120.0)
-# Safety margin, in km, against rounding when comparing distance bounds.
-_EPS_KM = 1e-6
+# Side of a cube whose neighbours enclose the unit sphere, so that every position resolves there.
+WHOLE_SPHERE = 2.0
+# Safety margin against rounding when comparing distance bounds on the unit sphere.
+_EPS = 1e-9
 
 
 def station_sites(stations: DataFrame) -> DataFrame:
@@ -132,84 +131,68 @@ def _finish(df: DataFrame, best: Column, lat: str, lon: str) -> DataFrame:
     return staged.select(*cols, F.inline(one))
 
 
-def _grid_dims(size: float) -> tuple[int, int]:
-    return math.ceil(180.0 / size - 1e-9), int(round(360.0 / size))
+def _unit_point(lat: Column, lon: Column) -> tuple[Column, Column, Column]:
+    """The point's x, y, z on the unit sphere; degrees beyond the usual ranges wrap around."""
+    phi, lam = F.radians(lat), F.radians(lon)
+    return F.cos(phi) * F.cos(lam), F.cos(phi) * F.sin(lam), F.sin(phi)
 
 
-def _cell_id(lat: Column, lon: Column, size: float) -> Column:
-    n_lat, n_lon = _grid_dims(size)
-    i = F.least(F.floor((lat + 90.0) / size), F.lit(n_lat - 1))
-    j = F.pmod(F.floor((lon + 180.0) / size), F.lit(n_lon))
-    return (i * n_lon + j).cast("bigint")
+def _cube(point: tuple[Column, Column, Column], side: float) -> list[Column]:
+    return [F.floor((c + 1.0) / side) for c in point]
 
 
-def _level_index(sites: DataFrame, size: float) -> DataFrame:
-    """Grid cells of one level that resolve there, each with its candidate sites.
+def _cube_id(cube: list[Column]) -> Column:
+    """One number for a cube; coordinates stay far below 2^20 at the finest level."""
+    i, j, k = cube
+    return ((i * (1 << 20) + j) * (1 << 20) + k).cast("bigint")
 
-    For a cell with centre m and radius rho (the farthest corner), any site that is
-    nearest to some point of the cell lies within D + 2*rho of m, D being m's distance
-    to its nearest site (triangle inequality). The cell resolves when a site lies in
-    its 3x3 block of cells and every site outside the block is provably farther than
-    D + 2*rho from m; the candidates are then the block's sites within that radius.
-    Only cells whose block holds a site are generated, so the index grows with the
-    number of sites, never with the number of positions.
+
+def _level_index(sites: DataFrame, side: float) -> DataFrame:
+    """Cubes of one level that resolve there, each with its candidate sites.
+
+    A cube's points lie within half its diagonal of its centre m. A site nearest to one of
+    them is therefore at most D + diagonal from m, D being m's distance to its nearest site.
+    The cube resolves when that reach stays inside the 5x5x5 cubes around it, so that no site
+    outside can matter; the sites within reach are the candidates. Distances are straight
+    lines, which order points as great circles do. Only cubes that the sphere touches and that
+    have a site nearby are made, so the index grows with the sites, never with the positions.
     """
-    n_lat, n_lon = _grid_dims(size)
-    i = F.least(F.floor((F.col("lat") + 90.0) / size), F.lit(n_lat - 1))
-    j = F.pmod(F.floor((F.col("lon") + 180.0) / size), F.lit(n_lon))
-    offsets = F.array(*[F.struct(F.lit(a).alias("di"), F.lit(b).alias("dj")) for a in (-1, 0, 1) for b in (-1, 0, 1)])
-    nb = (
-        sites.select("station_id", "priority", "lat", "lon", "city", i.alias("i"), j.alias("j"))
-        .withColumn("o", F.explode(offsets))
-        .withColumn("ci", F.col("i") + F.col("o.di"))
-        .withColumn("cj", F.pmod(F.col("j") + F.col("o.dj"), F.lit(n_lon)))
-        .filter((F.col("ci") >= 0) & (F.col("ci") < n_lat))
-    )
-    lat_lo = F.greatest(F.col("ci") * size - 90.0, F.lit(-90.0))
-    lat_hi = F.least((F.col("ci") + 1) * size - 90.0, F.lit(90.0))
-    c_lat = (lat_lo + lat_hi) / 2
-    c_lon = (F.col("cj") + 0.5) * size - 180.0
-    lon_lo, lon_hi = F.col("cj") * size - 180.0, (F.col("cj") + 1) * size - 180.0
-    rho = F.greatest(
-        haversine_km(c_lat, c_lon, lat_lo, lon_lo),
-        haversine_km(c_lat, c_lon, lat_lo, lon_hi),
-        haversine_km(c_lat, c_lon, lat_hi, lon_lo),
-        haversine_km(c_lat, c_lon, lat_hi, lon_hi),
-    )
-    block_lo = F.col("ci") * size - 90.0 - size
-    block_hi = F.col("ci") * size - 90.0 + 2 * size
-    km_per_deg = EARTH_RADIUS_KM * math.pi / 180.0
-    inf = F.lit(float("inf"))
-    below = F.when(block_lo <= -90.0, inf).otherwise((c_lat - block_lo) * km_per_deg)
-    above = F.when(block_hi >= 90.0, inf).otherwise((block_hi - c_lat) * km_per_deg)
-    if 3 * size >= 360.0:
-        sideways = inf
-    else:
-        half = math.radians(min(1.5 * size, 90.0))
-        sideways = F.lit(EARTH_RADIUS_KM) * F.asin(F.cos(F.radians(c_lat)) * F.lit(math.sin(half)))
-    staged = nb.select(
-        (F.col("ci") * n_lon + F.col("cj")).cast("bigint").alias("cell"),
-        rho.alias("rho"),
-        F.least(below, above, sideways).alias("outside_km"),
-        haversine_km(c_lat, c_lon, F.col("lat"), F.col("lon")).alias("d"),
-        F.struct("station_id", "priority", "lat", "lon", "city").alias("site"),
+    x, y, z = _unit_point(F.col("lat"), F.col("lon"))
+    steps = F.sequence(F.lit(-2), F.lit(2))
+    near = sites.select(
+        F.struct("station_id", "priority", "lat", "lon", "city").alias("site"), x.alias("x"), y.alias("y"), z.alias("z")
     )
-    per_cell = staged.groupBy("cell").agg(
-        F.min("d").alias("near_km"),
-        F.first("rho").alias("rho"),
-        F.first("outside_km").alias("outside_km"),
-        F.collect_list(F.struct("d", "site")).alias("block"),
+    own = _cube((F.col("x"), F.col("y"), F.col("z")), side)
+    for name, cube in zip("ijk", own, strict=True):
+        near = near.withColumn(name, cube)
+    for name in "ijk":
+        near = near.withColumn("step", F.explode(steps)).withColumn(name, F.col(name) + F.col("step")).drop("step")
+    centre = [(F.col(c) + 0.5) * side - 1.0 for c in "ijk"]
+    diagonal = math.sqrt(3.0) * side
+    to_origin = F.sqrt(sum((c * c for c in centre), F.lit(0.0)))
+    near = near.filter(F.abs(to_origin - 1.0) <= diagonal / 2 + _EPS)
+    d = F.sqrt(sum(((c - F.col(a)) * (c - F.col(a)) for c, a in zip(centre, "xyz", strict=True)), F.lit(0.0)))
+    per_cube = near.select(_cube_id([F.col(c) for c in "ijk"]).alias("cell"), d.alias("d"), "site").groupBy("cell").agg(
+        F.min("d").alias("nearest"), F.collect_list(F.struct("d", "site")).alias("block")
     )
-    reach = F.col("near_km") + 2 * F.col("rho") + _EPS_KM
-    return per_cell.filter(reach < F.col("outside_km")).select(
-        "cell",
-        F.transform(F.filter("block", lambda x: x["d"] <= reach), lambda x: x["site"]).alias("candidates"),
+    reach = F.col("nearest") + diagonal + _EPS
+    resolved = F.lit(True) if side >= WHOLE_SPHERE else reach < 2.5 * side
+    return per_cube.filter(resolved).select(
+        "cell", F.transform(F.filter("block", lambda s: s["d"] <= reach), lambda s: s["site"]).alias("candidates")
     )
 
 
-def grid_index(sites: DataFrame, levels=GRID_LEVELS_DEG) -> list[tuple[float, DataFrame]]:
-    """The exact nearest-site index: one table of resolved cells per grid level."""
-    return [(size, _level_index(sites, size)) for size in levels]
+def grid_sides(n_sites: int) -> list[float]:
+    """Cube sides, finest first: from about the distance between sites up to the whole sphere, doubling."""
+    sides = [WHOLE_SPHERE]
+    while sides[0] > math.sqrt(4 * math.pi / max(n_sites, 1)) and sides[0] > 2.0**-12:
+        sides.insert(0, sides[0] / 2)
+    return sides
+
+
+def grid_index(sites: DataFrame) -> list[tuple[float, DataFrame]]:
+    """The exact nearest-site index: one table of resolved cubes per level."""
+    return [(side, _level_index(sites, side)) for side in grid_sides(sites.count())]
 
 
 def nearest_site(
@@ -219,7 +202,6 @@ def nearest_site(
     lon: str = "lon",
     max_inline_sites: int = MAX_INLINE_SITES,
     max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
-    levels=GRID_LEVELS_DEG,
 ) -> DataFrame:
     """Adds ``station_id``, ``city`` and ``distance_km`` of each position's nearest site.
 
@@ -231,37 +213,42 @@ def nearest_site(
     if rows is not None:
         return _label_constant_sites(positions, rows, lat, lon)
 
-    index = grid_index(sites, levels)
-    # Index rows are bounded by the grid (at most about 276k cells over all levels), but
-    # their candidate lists grow with site density, so the entries are what is checked.
-    entries = None
-    for _, idx in index:
-        part = idx.select(F.size("candidates").alias("n"))
-        entries = part if entries is None else entries.unionByName(part)
-    total = entries.agg(F.sum("n")).first()[0] or 0
+    # The levels are small and used twice: to check what a broadcast would carry, and to join.
+    levels = [(side, level.persist()) for side, level in grid_index(sites)]
+    total = sum(level.agg(F.sum(F.size("candidates"))).first()[0] or 0 for _, level in levels)
     small = total <= max_broadcast_rows
-    out = positions
-    names = []
-    for k, (size, idx) in enumerate(index):
+    ok = valid_point(F.col(lat), F.col(lon))
+    out, found = positions, F.lit(None)
+    for k, (side, level) in enumerate(levels):
         key, cand = f"_cell{k}", f"_cand{k}"
-        side = idx.withColumnRenamed("cell", key).withColumnRenamed("candidates", cand)
-        out = out.withColumn(key, F.when(valid_point(F.col(lat), F.col(lon)), _cell_id(F.col(lat), F.col(lon), size)))
-        out = out.join(F.broadcast(side) if small else side, key, "left").drop(key)
-        names.append(cand)
-    best = _nearest_of(F.coalesce(*[F.col(c) for c in names]), F.col(lat), F.col(lon))
-    return _finish(out, best, lat, lon).drop(*names)
+        # Coarser levels are asked only for positions that finer ones left open. The others get
+        # negative keys of their own, which match nothing and spread evenly in a shuffle.
+        cell = _cube_id(_cube(_unit_point(F.col(lat), F.col(lon)), side))
+        none = -1 - F.pmod(F.xxhash64(F.col(lat), F.col(lon)), F.lit(1 << 30))
+        out = out.withColumn(key, F.when(ok & found.isNull(), cell).otherwise(none))
+        level = level.select(F.col("cell").alias(key), F.col("candidates").alias(cand))
+        out = out.join(F.broadcast(level) if small else level, key, "left").drop(key)
+        if k:
+            out = out.withColumn("_found", F.coalesce("_found", cand)).drop(cand)
+        else:
+            out = out.withColumnRenamed(cand, "_found")
+        found = F.col("_found")
+    return _finish(out, _nearest_of(found, F.col(lat), F.col(lon)), lat, lon).drop("_found")
 
 
 def site_distances(positions: DataFrame, sites: DataFrame, lat: str = "lat", lon: str = "lon", keep=("line_no", "ac_index")) -> DataFrame:
     """One row per position and site with the great-circle distance; ``sites`` is a short list."""
+    kept = [c for c in keep if c in positions.columns]
     arr = inline_sites(sites, MAX_INLINE_SITES)
-    if arr is None:
-        raise ValueError(f"site_distances expects at most {MAX_INLINE_SITES} sites")
+    if arr is None:  # all pairs are the result here, so a longer list is joined with every position
+        site = sites.select("station_id", F.col("lat").alias("_site_lat"), F.col("lon").alias("_site_lon"))
+        distance = haversine_km(F.col(lat), F.col(lon), F.col("_site_lat"), F.col("_site_lon"))
+        return positions.join(site, F.lit(True)).select(*kept, "station_id", distance.alias("distance_km"))
     per = F.transform(
         arr,
         lambda s: F.struct(s["station_id"].alias("station_id"), haversine_km(F.col(lat), F.col(lon), s["lat"], s["lon"]).alias("distance_km")),
     )
-    return positions.select(*[c for c in keep if c in positions.columns], F.inline(per))
+    return positions.select(*kept, F.inline(per))
 
 
 def pairwise_site_label(positions: DataFrame, sites: DataFrame, lat: str = "lat", lon: str = "lon") -> DataFrame:
