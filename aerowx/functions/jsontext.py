@@ -15,11 +15,16 @@ def utf8_text(payload: Column) -> Column:
     return F.try_validate_utf8(payload.cast("string"))
 
 
+#: Options for ``from_json``: numbers and quotes as the JSON standard has them.
+STRICT_JSON = {"allowNonNumericNumbers": "false", "allowSingleQuotes": "false"}
+
+
 def is_json_object(text: Column) -> Column:
     """True when ``text`` is one well-formed JSON object, False otherwise (never NULL).
 
-    ``json_object_keys`` returns NULL for truncated text, bare words, empty text and
-    JSON values that are not objects, which ``from_json`` would instead turn into a
-    row of NULL fields indistinguishable from ``{}``.
+    The text is read as the only element of an array, so that text after the object, or a
+    second object, makes it malformed. ``from_json`` alone would turn malformed text and other
+    JSON values into a row of NULL fields indistinguishable from ``{}``.
     """
-    return F.coalesce(F.json_object_keys(text).isNotNull(), F.lit(False))
+    whole = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<string>", STRICT_JSON)
+    return F.coalesce(text.rlike(r"\A\s*\{") & (F.size(whole) == 1), F.lit(False))

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 # The accepted clock texts, all read as UTC:
 #   yyyy-MM-dd HH:mm:ss, yyyy-MM-ddTHH:mm, yyyy-MM-ddTHH:mm:ss, and 13-digit epoch milliseconds.
-CLOCK_PATTERN = r"^\d{4}-\d{2}-\d{2}( \d{2}:\d{2}:\d{2}|T\d{2}:\d{2}(:\d{2})?)$"
-EPOCH_MILLIS_PATTERN = r"^\d{13}$"
+CLOCK_PATTERN = r"^\d{4}-\d{2}-\d{2}( \d{2}:\d{2}:\d{2}|T\d{2}:\d{2}(:\d{2})?)\z"
+EPOCH_MILLIS_PATTERN = r"^\d{13}\z"
 
 
 def parse_event_time(text: Column) -> Column:

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aerowx.functions import is_json_object, strict_double, utf8_text
+from aerowx.functions.jsontext import STRICT_JSON
 
 # Wire keys of a weather message, in their published order.
 WEATHER_KEYS = ("ciudad", "timestamp", "temperatura", "velocidad_viento")
@@ -77,7 +78,7 @@ def parse_weather(df: DataFrame, keep=("partition", "offset")) -> DataFrame:
     holding one JSON object gives a row of NULLs.
     """
     text = utf8_text(F.col("value"))
-    parsed = F.when(is_json_object(text), F.from_json(text, WEATHER_SCHEMA))
+    parsed = F.when(is_json_object(text), F.from_json(text, WEATHER_SCHEMA, STRICT_JSON))
     return _parsed_once(
         df,
         keep,
@@ -96,7 +97,7 @@ def parse_snapshot(lines: DataFrame, keep=("line_no",)) -> DataFrame:
     Aircraft keep only flight, lat, lon, alt_baro and category, in list order. A word
     in a numeric aircraft field (``"ground"``) nulls that field alone.
     """
-    parsed = F.when(is_json_object(F.col("value")), F.from_json(F.col("value"), SNAPSHOT_SCHEMA))
+    parsed = F.when(is_json_object(F.col("value")), F.from_json(F.col("value"), SNAPSHOT_SCHEMA, STRICT_JSON))
     return _parsed_once(lines, keep, {f: parsed[f] for f in ("ac", "ctime", "msg", "now", "ptime", "total")})
 
 
@@ -148,7 +149,7 @@ def normalize_responses(responses: DataFrame, keep=("request_id", "city", "reque
     ok = (F.col("status_code") == 200) & is_json_object(body)
     staged = responses.select(*_carry(responses, keep), ok.alias("_ok"), current.alias("_cw"))
     usable = staged.filter(F.col("_ok") & is_json_object(F.col("_cw")))
-    cw = F.from_json(F.col("_cw"), CURRENT_WEATHER_SCHEMA)
+    cw = F.from_json(F.col("_cw"), CURRENT_WEATHER_SCHEMA, STRICT_JSON)
     return usable.select(
         *_carry(responses, keep),
         cw["time"].alias("weather_time_raw"),

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aerowx.functions import is_json_object, parse_event_time, utf8_text
+from aerowx.functions.jsontext import STRICT_JSON
 from aerowx.operators.messages import SNAPSHOT_SCHEMA, WEATHER_SCHEMA
 
 
@@ -13,7 +14,7 @@ def weather_reasons(messages: DataFrame) -> DataFrame:
     """Adds ``reason``: the first of malformed / no_city / bad_time that applies, else NULL."""
     text = utf8_text(F.col("value"))
     ok = is_json_object(text)
-    parsed = F.from_json(text, WEATHER_SCHEMA)
+    parsed = F.from_json(text, WEATHER_SCHEMA, STRICT_JSON)
     reason = (
         F.when(~ok, F.lit("malformed"))
         .when(parsed["ciudad"].isNull(), F.lit("no_city"))
@@ -28,7 +29,7 @@ def snapshot_reasons(lines: DataFrame) -> DataFrame:
     An empty aircraft list is not a reason: the line is well formed and simply quiet.
     """
     ok = is_json_object(F.col("value"))
-    parsed = F.from_json(F.col("value"), SNAPSHOT_SCHEMA)
+    parsed = F.from_json(F.col("value"), SNAPSHOT_SCHEMA, STRICT_JSON)
     reason = (
         F.when(~ok, F.lit("malformed"))
         .when(parsed["ac"].isNull(), F.lit("no_aircraft_list"))

@@ -173,7 +173,10 @@ def publish_weather(spark: SparkSession, tables_dir: str) -> DataFrame:
 def publish_clean_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Deduplicated readings with UTC times republished to a clean topic."""
     clean = dedupe_readings(spark, tables_dir)
-    utc = F.date_format(F.to_utc_timestamp(F.col("weather_time"), F.current_timezone()), "yyyy-MM-dd HH:mm:ss")
+    # Zone-free arithmetic: a session zone with summer time would shift the hour it skips.
+    utc = F.expr(
+        "cast(timestamp_ntz '1970-01-01 00:00:00' + make_dt_interval(0, 0, 0, unix_seconds(weather_time)) as string)"
+    )
     msgs = clean.select("partition", "offset", F.encode(reading_json(F.col("city"), utc, F.col("temperature"),
                                                                      F.col("wind_speed")), "UTF-8").alias("value"))
     path = f"{new_run_dir(spark, 'publish_clean_readings')}/topic"

@@ -186,8 +186,10 @@ def enrich_flights_job(
     beyond the delay limits are dropped, both feeds are watermarked, and each matching
     (line, message) pair is appended once, also across restarts on the same checkpoint.
     """
-    readings = reading_stream(messages, max_delay_s=weather_max_delay_s or WEATHER_MAX_DELAY_S)
-    positions = position_stream(lines, sites, max_delay_s=flight_max_delay_s or FLIGHT_MAX_DELAY_S)
+    weather_delay = WEATHER_MAX_DELAY_S if weather_max_delay_s is None else weather_max_delay_s
+    flight_delay = FLIGHT_MAX_DELAY_S if flight_max_delay_s is None else flight_max_delay_s
+    readings = reading_stream(messages, max_delay_s=weather_delay)
+    positions = position_stream(lines, sites, max_delay_s=flight_delay)
     pairs = stream_band_join(readings, positions, lower, upper).select(*ENRICHED_OUTPUT)
     return append_sink(pairs, sink, checkpoint, trigger=trigger)
 
