@@ -15,7 +15,7 @@ from typing import Any
 LOOSE_SPACE = re.compile(r" (?:\s|\Z)")
 PIECE_START = re.compile(r" (?=\S)")
 #: Pieces remembered at a time by one worker.
-MOST_PIECES = 400_000
+MOST_PIECES = 1_200_000
 
 
 def read_tokenizer(path: str) -> str:

@@ -101,12 +101,18 @@ def gradient(features: DataFrame, weights: np.ndarray, bias: float) -> tuple[np.
             rest += error.sum()
         yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()]), pa.array([rest])], ["total", "rest"])
 
-    weights_, bias_ = np.zeros(SLOTS), 0.0
-    for row in features.mapInArrow(part, "total binary, rest double").toLocalIterator():
-        weights_ += np.frombuffer(row.total)
-        bias_ += row.rest
-    sent.unpersist()
-    return weights_, bias_
+    def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total, rest = np.zeros(SLOTS), 0.0
+        for batch in batches:
+            for one in batch.column("total"):
+                total += np.frombuffer(one.as_py())
+            rest += sum(batch.column("rest").to_pylist())
+        yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()]), pa.array([rest])], ["total", "rest"])
+
+    kinds = "total binary, rest double"  # one row for each task, then one for all of them
+    found = features.mapInArrow(part, kinds).repartition(1).mapInArrow(whole, kinds).first()
+    sent.destroy()
+    return np.frombuffer(found.total), found.rest
 
 
 def train(
@@ -123,7 +129,7 @@ def train(
     With no examples, or of one class only, every score is the same: the share of toxic examples,
     smoothed towards a half.
     """
-    features = training_features(docs, labels, id_column, text_column, label_column).coalesce(16)
+    features = training_features(docs, labels, id_column, text_column, label_column).coalesce(24)  # bounds what a step returns
     ratios, toxic, other = log_count_ratios(features)
     start = float(np.log((toxic + 1) / (other + 1)))
     if not toxic or not other:
