@@ -10,7 +10,7 @@ from aerowx.operators import messages as msg
 from aerowx.operators.bandjoin import time_band_join
 from aerowx.operators.sites import nearest_site, pairwise_site_label
 
-# Airport points of three made-up test sites, with their tie-break priorities.
+# Points near three Catalan cities, with their tie-break priorities; the first lies well north of its city.
 SITES = [
     (1, "Barcelona", 41.9774, 2.08, 3),
     (2, "Girona", 41.9028, 2.8214, 2),
