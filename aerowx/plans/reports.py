@@ -6,12 +6,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from aerowx.functions import callsign, epoch_seconds, floor_to_seconds, is_json_object, utf8_text, valid_point
+from aerowx.functions.times import seconds_between
 from aerowx.operators import quality
 from aerowx.operators.messages import parse_snapshot
-from aerowx.operators.eventtime import FLIGHT_MAX_DELAY_S, WEATHER_MAX_DELAY_S, with_delay
+from aerowx.operators.eventtime import FLIGHT_MAX_DELAY_S, WEATHER_MAX_DELAY_S, with_delay, with_flight_time
 from aerowx.plans import inputs
 from aerowx.plans.enrichment import dedupe_reading_copies
 from aerowx.session import new_run_dir
+from aerowx.sources.lines import read_snapshot_lines
 
 # Weather is polled every 15 minutes; a longer silence is a gap in the series.
 POLL_INTERVAL_S = 900
@@ -226,3 +228,20 @@ def category_mix_per_city(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Position counts per nearest city and emitter category."""
     pos = inputs.positions(spark, tables_dir).filter(F.col("city").isNotNull())
     return pos.groupBy("city", "category").agg(F.count(F.lit(1)).alias("positions"))
+
+
+def receiver_clock_skew(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per receiver of either flight feed and UTC day of arrival: how far its clock is ahead.
+
+    The median of snapshot clock minus arrival time shows the clock, as most lines arrive at once.
+    What the mean lies below it, ``excess_delay_s``, is the network's part.
+    """
+    feeds = read_snapshot_lines(spark, tables_dir).unionByName(read_snapshot_lines(spark, tables_dir, "network_lines"))
+    lines = with_flight_time(parse_snapshot(feeds, keep=("receiver", "received_at")), raw="now")
+    day = F.date_from_unix_date(F.floor(epoch_seconds(F.col("received_at")) / 86400).cast("int"))
+    skew = seconds_between(F.col("flight_time"), F.col("received_at"))
+    found = lines.select("receiver", day.alias("day"), skew.alias("skew")).filter("skew is not null")
+    median = F.percentile("skew", 0.5)
+    return found.groupBy("receiver", "day").agg(
+        F.count("*").alias("lines"), median.alias("median_skew_s"), (median - F.avg("skew")).alias("excess_delay_s")
+    )
