@@ -11,11 +11,15 @@ import re
 from collections.abc import Callable, Iterable
 from typing import Any
 
+import numpy as np
+
 #: A space that does not begin a piece.
 LOOSE_SPACE = re.compile(r" (?:\s|\Z)")
 PIECE_START = re.compile(r" (?=\S)")
 #: Pieces remembered at a time by one worker.
 MOST_PIECES = 400_000
+#: Pieces encoded as one text.
+TOGETHER = 100
 
 
 def read_tokenizer(path: str) -> str:
@@ -34,6 +38,9 @@ class PieceTable:
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
+        # a byte-level vocabulary writes a leading space as this letter
+        self.after_space = np.zeros(max(self.tokenizer.get_vocab().values(), default=0) + 1, bool)
+        self.after_space[[i for token, i in self.tokenizer.get_vocab().items() if token.startswith("\u0120")]] = True
         self.value_of = value_of
         self.known: dict[str, Any] = {}
 
@@ -47,10 +54,25 @@ class PieceTable:
         if len(self.known) + len(new) > MOST_PIECES:
             self.known = {}
             new = list(set(pieces))
-        for begin in range(0, len(new), 10_000):
-            part = new[begin : begin + 10_000]
-            encoded = self.tokenizer.encode_batch_fast([" " + p for p in part], add_special_tokens=False)
-            self.known.update(zip(part, (self.value_of(e.ids) for e in encoded), strict=True))
+        plain = [p for p in new if " " not in p]
+        rest = [p for p in new if " " in p]
+        groups = [plain[i : i + TOGETHER] for i in range(0, len(plain), TOGETHER)]
+        for begin in range(0, len(groups), TOGETHER):
+            part = groups[begin : begin + TOGETHER]
+            for group, ids in zip(part, self.encoded(map(" ".join, part)), strict=True):
+                # these pieces hold no other space, so each begins at a token with a leading one
+                cuts = [*np.flatnonzero(self.after_space[ids]).tolist(), len(ids)]
+                if len(cuts) == len(group) + 1 and cuts[0] == 0:
+                    self.known.update(zip(group, (self.value_of(ids[i:j]) for i, j in zip(cuts[:-1], cuts[1:], strict=True)), strict=True))
+                else:
+                    rest += group
+        for begin in range(0, len(rest), 10_000):
+            part = rest[begin : begin + 10_000]
+            self.known.update(zip(part, map(self.value_of, self.encoded(part)), strict=True))
+
+    def encoded(self, pieces: Iterable[str]) -> list[list[int]]:
+        """The ids of each piece with its leading space."""
+        return [e.ids for e in self.tokenizer.encode_batch_fast([" " + p for p in pieces], add_special_tokens=False)]
 
     def first(self, piece: str) -> Any:
         """The value of a text's first piece, which has no space before it."""
