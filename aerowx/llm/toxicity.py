@@ -8,7 +8,7 @@ slots; scoring reads one weight for each slot.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -48,7 +48,8 @@ def grams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def present(text: np.ndarray, slot: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Without repeats of a slot in a text."""
-    both = np.unique(text.astype(np.int64) * SLOTS + slot)
+    both = np.sort(text.astype(np.int64) * SLOTS + slot)
+    both = both[np.append(True, both[1:] != both[:-1])] if len(both) else both
     return both // SLOTS, both % SLOTS
 
 
@@ -63,56 +64,70 @@ def training_features(docs: DataFrame, labels: DataFrame, id_column: str, text_c
         for batch in batches:
             for block in blocks(batch, "text", 2 << 20):
                 text, slot = present(*grams(block.column("text")))
-                ends = np.searchsorted(text, np.arange(block.num_rows + 1)).astype(np.int32)
-                lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(slot.astype(np.int32)))
+                ends = np.searchsorted(text, np.arange(block.num_rows + 1))
+                slot = slot.astype(np.int32)
+                lists = pa.array([slot[i:j].tobytes() for i, j in zip(ends[:-1], ends[1:], strict=True)], pa.binary())
                 yield pa.RecordBatch.from_arrays([block.column("toxic"), lists], ["toxic", "slots"])
 
-    return stored(labelled.mapInArrow(slots, "toxic int, slots array<int>"), "toxicity-features")
+    return stored(labelled.mapInArrow(slots, "toxic int, slots binary"), "toxicity-features")
 
 
-def log_count_ratios(features: DataFrame) -> tuple[np.ndarray, int, int]:
-    """Per slot, the log ratio of its share of toxic and of other texts; the number of either."""
-    toxic, every = features.agg(F.coalesce(F.sum("toxic"), F.lit(0)), F.count("*")).first()
-    seen = features.select("toxic", F.explode("slots").alias("slot")).groupBy("slot")
-    counts = seen.agg(F.sum("toxic").alias("toxic"), F.count("*").alias("every")).toPandas()  # at most SLOTS rows
-    p, n = np.zeros(SLOTS), np.zeros(SLOTS)
-    p[counts["slot"]], n[counts["slot"]] = counts["toxic"], counts["every"] - counts["toxic"]
-    share = toxic / max(every, 1)
-    if not 0 < share < 1:
-        return np.zeros(SLOTS), toxic, every - toxic
-    ratio = (p + SMOOTHING * share) / (toxic + SMOOTHING * share) * (every - toxic + SMOOTHING * (1 - share))
-    return np.log(ratio / (n + SMOOTHING * (1 - share))), toxic, every - toxic
-
+def summed(features: DataFrame, size: int, part_of: Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray:
+    """The sum of the vectors that ``part_of(toxic, sizes, slots)`` gives for batches of texts.
 
-def gradient(features: DataFrame, weights: np.ndarray, bias: float) -> tuple[np.ndarray, float]:
-    """Of the logistic loss over all rows, summed within each task first."""
-    sent = features.sparkSession.sparkContext.broadcast(weights)
+    ``slots`` are those of all texts end to end, ``sizes`` their numbers. Each task sums its own batches first,
+    and one task adds up a vector from each of them.
+    """
 
     def part(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total, rest = np.zeros(SLOTS), 0.0
+        total = np.zeros(size)
         for batch in batches:
-            lists = batch.column("slots")
-            slot = lists.flatten().to_numpy()
-            sizes = np.diff(lists.offsets.to_numpy())
-            text = np.repeat(np.arange(len(sizes)), sizes)
-            margin = bias + np.bincount(text, sent.value[slot], len(sizes))
-            error = 1 / (1 + np.exp(-np.clip(margin, -30, 30))) - batch.column("toxic").to_numpy()
-            total += np.bincount(slot, error[text], SLOTS)
-            rest += error.sum()
-        yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()]), pa.array([rest])], ["total", "rest"])
+            if batch.num_rows:
+                lists = batch.column("slots").to_pylist()
+                sizes = np.fromiter(map(len, lists), np.int64, len(lists)) // 4
+                total += part_of(batch.column("toxic").to_numpy(), sizes, np.frombuffer(b"".join(lists), np.int32))
+        yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()])], ["total"])
 
     def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total, rest = np.zeros(SLOTS), 0.0
+        total = np.zeros(size)
         for batch in batches:
             for one in batch.column("total"):
                 total += np.frombuffer(one.as_py())
-            rest += sum(batch.column("rest").to_pylist())
-        yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()]), pa.array([rest])], ["total", "rest"])
+        yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()])], ["total"])
+
+    found = features.mapInArrow(part, "total binary").repartition(1).mapInArrow(whole, "total binary").first()
+    return np.frombuffer(found.total)
+
+
+def log_count_ratios(features: DataFrame) -> tuple[np.ndarray, int, int]:
+    """Per slot, the log ratio of its share of toxic and of other texts; the number of either."""
+
+    def counts(toxic: np.ndarray, sizes: np.ndarray, slots: np.ndarray) -> np.ndarray:
+        seen = np.bincount(slots + SLOTS * np.repeat(toxic, sizes), minlength=2 * SLOTS)
+        return np.append(seen, [len(toxic) - toxic.sum(), toxic.sum()])
+
+    found = summed(features, 2 * SLOTS + 2, counts)
+    n, p, (other, toxic) = found[:SLOTS], found[SLOTS:-2], found[-2:]
+    if not toxic or not other:
+        return np.zeros(SLOTS), int(toxic), int(other)
+    share = toxic / (toxic + other)
+    ratio = (p + SMOOTHING * share) / (toxic + SMOOTHING * share) * (other + SMOOTHING * (1 - share))
+    return np.log(ratio / (n + SMOOTHING * (1 - share))), int(toxic), int(other)
+
+
+def gradient(features: DataFrame, weights: np.ndarray, bias: float) -> tuple[np.ndarray, float]:
+    """Of the logistic loss over all rows, by weights and bias."""
+    sent = features.sparkSession.sparkContext.broadcast(weights)
+
+    def slope(toxic: np.ndarray, sizes: np.ndarray, slots: np.ndarray) -> np.ndarray:
+        # every text has an n-gram, as it is set between spaces
+        margin = bias + np.add.reduceat(sent.value[slots], np.cumsum(sizes) - sizes)
+        error = 1 / (1 + np.exp(-np.clip(margin, -30, 30))) - toxic
+        return np.append(np.bincount(slots, np.repeat(error, sizes), SLOTS), error.sum())
 
-    kinds = "total binary, rest double"  # one row for each task, then one for all of them
-    found = features.mapInArrow(part, kinds).repartition(1).mapInArrow(whole, kinds).first()
+    total = summed(features, SLOTS + 1, slope)
     sent.destroy()
-    return np.frombuffer(found.total), found.rest
+    return total[:-1], float(total[-1])
 
 
 def train(
