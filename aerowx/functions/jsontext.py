@@ -28,3 +28,16 @@ def is_json_object(text: Column) -> Column:
     """
     whole = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<string>", STRICT_JSON)
     return F.coalesce(text.rlike(r"\A\s*\{") & (F.size(whole) == 1), F.lit(False))
+
+
+#: What may stand before a number in a flat JSON object: marks, words and whole strings.
+_BEFORE_NUMBER = r'\G([^"0-9-]*+(?:"[^"\\]*+(?:\\.[^"\\]*+)*+"[^"0-9-]*+)*+)'
+
+
+def numbers_as_written(text: Column) -> Column:
+    """A flat JSON object with its numbers put in quotes, so that reading them as text keeps 1.50 and 1e3.
+
+    Objects that hold other objects or lists are left as they are.
+    """
+    quoted = F.regexp_replace(text, _BEFORE_NUMBER + "(-?[0-9][0-9.eE+-]*+)", '$1"$2"')
+    return F.when(text.rlike(r"\A[^\[{]*+\{[^\[{]*+\z"), quoted).otherwise(text)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aerowx.functions import is_json_object, strict_double, utf8_text
-from aerowx.functions.jsontext import STRICT_JSON
+from aerowx.functions.jsontext import STRICT_JSON, numbers_as_written
 
 # Wire keys of a weather message, in their published order.
 WEATHER_KEYS = ("ciudad", "timestamp", "temperatura", "velocidad_viento")
@@ -24,7 +24,7 @@ SNAPSHOT_SCHEMA = (
     f"ac array<{AIRCRAFT_SCHEMA}>, ctime string, msg string, now string, ptime double, total double"
 )
 
-CURRENT_WEATHER_SCHEMA = "temperature double, windspeed double, time string"
+RESPONSE_SCHEMA = "current_weather struct<temperature:double,windspeed:double,time:string>"
 
 
 def _carry(df: DataFrame, cols) -> list[str]:
@@ -55,7 +55,7 @@ def extract_json_fields(df: DataFrame, keys=WEATHER_KEYS, keep=("partition", "of
     gives NULL for every key.
     """
     text = utf8_text(F.col("value"))
-    valid = F.when(is_json_object(text), text)
+    valid = F.when(is_json_object(text), numbers_as_written(text))
     return df.select(*_carry(df, keep), F.json_tuple(valid, *keys).alias(*keys))
 
 
@@ -95,10 +95,22 @@ def parse_snapshot(lines: DataFrame, keep=("line_no",)) -> DataFrame:
     """Each snapshot line parsed with the nested schema; a line that is not one JSON object gives NULLs.
 
     Aircraft keep only flight, lat, lon, alt_baro and category, in list order. A word
-    in a numeric aircraft field (``"ground"``) nulls that field alone.
+    in a numeric aircraft field (``"ground"``) nulls that field alone. List elements that
+    are not objects are left out.
     """
-    parsed = F.when(is_json_object(F.col("value")), F.from_json(F.col("value"), SNAPSHOT_SCHEMA, STRICT_JSON))
-    return _parsed_once(lines, keep, {f: parsed[f] for f in ("ac", "ctime", "msg", "now", "ptime", "total")})
+    is_object = is_json_object(F.col("value"))
+    parsed = F.when(is_object, F.from_json(F.col("value"), SNAPSHOT_SCHEMA, STRICT_JSON))
+    fields = {f: parsed[f] for f in ("ctime", "msg", "now", "ptime", "total")}
+    # One odd element makes the parser give up the whole list; only then is each element parsed alone.
+    aircraft = F.coalesce(F.filter(parsed["ac"], lambda a: a.isNotNull()), F.when(is_object, _aircraft_one_by_one(F.col("value"))))
+    return _parsed_once(lines, keep, {"ac": aircraft} | fields)
+
+
+def _aircraft_one_by_one(snapshot):
+    """The objects of a snapshot's aircraft list; NULL when there is no list."""
+    elements = F.try_variant_get(F.try_parse_json(snapshot), "$.ac", "array<variant>")
+    objects = F.filter(elements, lambda e: F.schema_of_variant(e).startswith("OBJECT"))
+    return F.transform(objects, lambda e: F.from_json(F.to_json(e), AIRCRAFT_SCHEMA, STRICT_JSON))
 
 
 def explode_aircraft(snapshots: DataFrame, keep=("line_no", "receiver")) -> DataFrame:
@@ -145,12 +157,11 @@ def normalize_responses(responses: DataFrame, keep=("request_id", "city", "reque
     when they are JSON numbers. Other replies drop without error.
     """
     body = F.col("body")
-    current = F.from_json(body, "current_weather string")["current_weather"]
+    current = F.from_json(body, RESPONSE_SCHEMA, STRICT_JSON)["current_weather"]
     ok = (F.col("status_code") == 200) & is_json_object(body)
-    staged = responses.select(*_carry(responses, keep), ok.alias("_ok"), current.alias("_cw"))
-    usable = staged.filter(F.col("_ok") & is_json_object(F.col("_cw")))
-    cw = F.from_json(F.col("_cw"), CURRENT_WEATHER_SCHEMA, STRICT_JSON)
-    return usable.select(
+    staged = _parsed_once(responses, keep, {"_cw": F.when(ok, current)})
+    cw = F.col("_cw")
+    return staged.filter(cw.isNotNull()).select(
         *_carry(responses, keep),
         cw["time"].alias("weather_time_raw"),
         cw["temperature"].alias("temperature"),

@@ -3,7 +3,7 @@
 from pyspark.sql import functions as F
 
 from aerowx.functions import is_json_object, parse_event_time
-from aerowx.operators.messages import parse_weather
+from aerowx.operators.messages import extract_json_fields, normalize_responses, parse_snapshot, parse_weather
 from aerowx.plans import live
 
 
@@ -38,3 +38,26 @@ def test_clean_readings_keep_utc_in_a_zone_with_summer_time(spark, tmp_path, mon
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert '"timestamp":"2026-03-29 02:30:00"' in value
+
+
+def test_extracted_numbers_stay_as_written(spark):
+    text = r'{"ciudad": "A 1.50 \" 2.0", "timestamp": 1e3, "temperatura": -1.50, "velocidad_viento": 0.12345678901234567890, "x": true}'
+    nested = '{"ciudad": {"a": [1]}, "temperatura": 2}'
+    rows = spark.createDataFrame([(0, i, bytearray(t.encode())) for i, t in enumerate([text, nested])], "partition int, offset long, value binary")
+    first, second = extract_json_fields(rows).orderBy("offset").collect()
+    assert tuple(first)[2:] == ('A 1.50 " 2.0', "1e3", "-1.50", "0.12345678901234567890")
+    assert tuple(second)[2:] == ('{"a":[1]}', None, "2", None)
+
+
+def test_odd_list_elements_do_not_hide_aircraft(spark):
+    texts = ['{"now": "1", "ac": [1, {"flight": "AB1", "lat": 1.5, "alt_baro": "ground"}, "{}", null, {"flight": "AB2"}]}', '{"ac": {"flight": "AB1"}}', '{"ac": [1]}', "word", '{"ac": [null, {}]}']
+    rows = parse_snapshot(spark.createDataFrame(list(enumerate(texts)), "line_no long, value string")).orderBy("line_no").collect()
+    assert [(a.flight, a.lat, a.alt_baro) for a in rows[0].ac] == [("AB1", 1.5, None), ("AB2", None, None)]
+    assert [r.ac for r in rows[1:4]] == [None, [], None] and len(rows[4].ac) == 1 and rows[0].now == "1"
+
+
+def test_current_weather_must_be_an_object(spark):
+    bodies = ['{"current_weather": {"temperature": 1.5, "windspeed": "2", "time": "t"}}', r'{"current_weather": "{\"temperature\": 1.5}"}', '{"current_weather": {}}', '{"current_weather": null}', "{}"]
+    table = spark.createDataFrame([(i, "A", 200, b) for i, b in enumerate(bodies)], "request_id long, city string, status_code int, body string")
+    found = normalize_responses(table).orderBy("request_id").collect()
+    assert [(r.request_id, r.temperature, r.wind_speed, r.weather_time_raw) for r in found] == [(0, 1.5, None, "t"), (2, None, None, None)]
