@@ -27,7 +27,10 @@ def good(kind, match):
 
 
 def expected(text):
-    spans = {k: [(m.start(), m.end()) for m in re.finditer(p, text or "") if good(k, m[0])] for k, p in PLAIN.items()}
+    text = text or ""
+    # the plain e-mail pattern takes quadratic time on long runs of letters
+    searched = {k: text if k != "email" or "@" in text else "" for k in PLAIN}
+    spans = {k: [(m.start(), m.end()) for m in re.finditer(p, searched[k]) if good(k, m[0])] for k, p in PLAIN.items()}
     joined = ",".join(f"{k}:{a}:{b}" for k in PLAIN for a, b in spans[k])
     return (*(len(spans[k]) for k in PLAIN), hashlib.sha256(joined.encode()).hexdigest(), joined)
 
