@@ -9,6 +9,7 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Callable, Iterable
+from itertools import pairwise
 from typing import Any
 
 import numpy as np
@@ -29,9 +30,12 @@ def read_tokenizer(path: str) -> str:
 
 
 class PieceTable:
-    """What ``value_of(ids)`` gives for pieces, remembered for the pieces seen lately."""
+    """A value for each piece, made from its ids and remembered for the pieces seen lately.
 
-    def __init__(self, definition: str, value_of: Callable[[list[int]], Any]):
+    ``values_of(ids, cuts)`` gives the values of pieces whose ids lie end to end, between each two of the cuts.
+    """
+
+    def __init__(self, definition: str, values_of: Callable[[np.ndarray, list[int]], list[Any]]):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
@@ -41,7 +45,7 @@ class PieceTable:
         # a byte-level vocabulary writes a leading space as this letter
         self.after_space = np.zeros(max(self.tokenizer.get_vocab().values(), default=0) + 1, bool)
         self.after_space[[i for token, i in self.tokenizer.get_vocab().items() if token.startswith("\u0120")]] = True
-        self.value_of = value_of
+        self.values_of = values_of
         self.known: dict[str, Any] = {}
 
     def split(self, text: str) -> list[str]:
@@ -63,17 +67,32 @@ class PieceTable:
                 # these pieces hold no other space, so each begins at a token with a leading one
                 cuts = [*np.flatnonzero(self.after_space[ids]).tolist(), len(ids)]
                 if len(cuts) == len(group) + 1 and cuts[0] == 0:
-                    self.known.update(zip(group, (self.value_of(ids[i:j]) for i, j in zip(cuts[:-1], cuts[1:], strict=True)), strict=True))
+                    self.known.update(zip(group, self.values_of(ids, cuts), strict=True))
                 else:
                     rest += group
         for begin in range(0, len(rest), 10_000):
             part = rest[begin : begin + 10_000]
-            self.known.update(zip(part, map(self.value_of, self.encoded(part)), strict=True))
+            self.known.update(zip(part, map(self.whole, self.encoded(part)), strict=True))
 
-    def encoded(self, pieces: Iterable[str]) -> list[list[int]]:
+    def encoded(self, pieces: Iterable[str]) -> list[np.ndarray]:
         """The ids of each piece with its leading space."""
-        return [e.ids for e in self.tokenizer.encode_batch_fast([" " + p for p in pieces], add_special_tokens=False)]
+        return [np.array(e.ids, np.uint32) for e in self.tokenizer.encode_batch_fast([" " + p for p in pieces], add_special_tokens=False)]
 
     def first(self, piece: str) -> Any:
         """The value of a text's first piece, which has no space before it."""
-        return self.value_of(self.tokenizer.encode(piece, add_special_tokens=False).ids)
+        return self.whole(np.array(self.tokenizer.encode(piece, add_special_tokens=False).ids, np.uint32))
+
+    def whole(self, ids: np.ndarray) -> Any:
+        """The value of one piece with these ids."""
+        return self.values_of(ids, [0, len(ids)])[0]
+
+
+def lengths(ids: np.ndarray, cuts: list[int]) -> list[int]:
+    """The number of ids of each piece."""
+    return [end - begin for begin, end in pairwise(cuts)]
+
+
+def packed(ids: np.ndarray, cuts: list[int], width: np.dtype) -> list[bytes]:
+    """The ids of each piece as integers of a given width."""
+    data = ids.astype(width).tobytes()
+    return [data[begin:end] for begin, end in pairwise([cut * width.itemsize for cut in cuts])]

@@ -18,7 +18,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from aerowx.llm.pieces import PieceTable, read_tokenizer
+from aerowx.llm.pieces import PieceTable, packed, read_tokenizer
 from aerowx.llm.storage import file_system, new_file
 from aerowx.llm.words import blocks
 from aerowx.session import new_run_dir
@@ -92,7 +92,7 @@ def write_token_files(
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         width = np.dtype("<u2")
-        table = PieceTable(definition.value, lambda ids: np.array(ids, width).tobytes())
+        table = PieceTable(definition.value, lambda ids, cuts: packed(ids, cuts, width))
         if table.tokenizer.get_vocab_size() > 1 << 16:
             width = np.dtype("<u4")
         end, part, out = np.array([end_id], width).tobytes(), TaskContext.get().partitionId(), None
