@@ -3,9 +3,9 @@
 Patterns for each kind find the certain ones. These seed a bootstrap: the two words before known
 identifiers become lexical patterns, and patterns form a graph with the tokens they introduce.
 Scores spread over it in rounds: a pattern is worth the share of known identifiers among everything
-it introduces in the corpus, and a token is worth its best pattern. Tokens of an identifier's shape that end
-up behind trusted patterns are reported too, so identifiers in unusual notation are found where
-texts introduce them as they do others.
+it introduces in the corpus, and a token is worth its best pattern. What follows a trusted pattern and
+loosely has the shape of its kind is reported too, so identifiers in unusual notation, also of several
+words, are found where texts introduce them as they do others.
 """
 
 from __future__ import annotations
@@ -24,8 +24,25 @@ PATTERNS = {
     "card": r"(?<![0-9])(?<![0-9][\x20-])[0-9](?:[\x20-]?[0-9]){15,18}+(?![\x20-]?[0-9])",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
-#: A token that may be an identifier in another notation: 7 digits or more in at most 40 characters.
-CANDIDATE = r"(?<!\S)(?=(?:[^\s0-9]*+[0-9]){7})\S{7,40}+(?!\S)"
+#: A token of 7 digits or more in at most 40 characters, whatever else it holds, without the punctuation after it.
+DIGITS = r"(?=(?:[^\s0-9]*+[0-9]){7})\S{6,39}[^\s.,;:!?](?=[.,;:!?]*+(?!\S))"
+#: Parts of an address, and what stands for @ and for the dot between them. Only a bare word "at" needs a dot after it.
+NAME = r"[^\s.,;:!?\"&%@\uFF20()\[\]{}<>]{1,64}+"
+AT = r"(?:\s?[(\[{<]\s?(?:at|@)\s?[)\]}>]\s?|\s?[@\uFF20]\s?|&#64;|%40)"
+DOT = r"(?:\.|\s\.\s|\s?[(\[{<]\s?(?:dot|\.)\s?[)\]}>]\s?|\sdot\s)"
+#: What may stand between the numbers of an IP address, and between the digits of a card or phone number.
+POINT = r"[(\[{<]?(?:dot|[^\sA-Za-z0-9])[)\]}>]?"
+GAP = r"(?:\x20?[()/\u2013-]{1,3}\x20?|[\x20\u00A0]{1,2}|[.,_\u00B7])"
+#: Loose shapes, tried where a token begins. Numbers with spaces begin where their run of digits does.
+SHAPES = {
+    "email": rf"(?i)(?![a-z0-9._%+-]++@[a-z0-9-]++\.[a-z0-9-])(?:{NAME}(?:{DOT}{NAME}){{0,8}}+"
+    rf"(?:{AT}{NAME}(?:{DOT}{NAME}){{0,8}}+|(?<!\b(?:me|us))\sat\s{NAME}(?:{DOT}{NAME}){{1,8}}+)"
+    rf"|[^\s@]{{1,64}}?[_-]at[_-]{NAME}(?:(?:{DOT}|[_-]dot[_-]){NAME}){{1,8}}+|[^\s@]{{1,64}}?[_-]at[_-]\S{{1,64}}?[_-]dot[_-]{NAME})",
+    "ip": rf"[0-9]{{1,3}}+(?:{POINT}[0-9]{{1,3}}+){{3}}(?![.,-]?[A-Za-z0-9])"
+    rf"|(?<![0-9]\x20)[0-9]{{1,3}}+(?:(?:\x20(?:{POINT})?|{POINT})\x20?[0-9]{{1,3}}+){{3}}(?![.,-]?[A-Za-z0-9])"
+    rf"|(?=:*+[0-9A-Fa-f])(?:[0-9A-Fa-f]{{0,4}}+:){{2,7}}+[0-9A-Fa-f]{{0,4}}+(?![A-Za-z0-9:])|{DIGITS}",
+    "number": rf"(?<![0-9]\x20)[^\sA-Za-z0-9]{{0,3}}+[0-9](?:{GAP}?[0-9]){{6,18}}(?=[^\sA-Za-z0-9]{{0,3}}(?:\s|\z))|{DIGITS}",
+}
 #: Distinct known identifiers that a pattern must introduce, score from which a token is accepted, and rounds.
 LEAST_SUPPORT, ACCEPTED, ROUNDS = 5, 0.8, 3
 
@@ -48,20 +65,24 @@ def valid(kind: str, match: Column) -> Column:
     return F.length(digits).between(8, 15) if kind == "phone" else F.lit(True)
 
 
-def matches(text: Column, kind: str, pattern: str) -> Column:
-    """Array of spans: leftmost matches of the pattern that don't overlap, in code points."""
+def matches(text: Column, kind: str, pattern: str, loose: bool = False) -> Column:
+    """Array of spans, in code points: leftmost matches of the pattern that don't overlap, or if ``loose``, one from every token it fits."""
+    if loose:  # takes up one character only, so the next token is tried too
+        pattern = rf"(?<!\S)(?=({pattern}))\S"
     # the text between the matches tells where each begins
-    pairs = F.arrays_zip(F.split(text, pattern, -1).alias("before"), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("match"))
+    found = F.regexp_extract_all(text, F.lit(pattern), F.lit(int(loose)))
+    pairs = F.arrays_zip(F.split(text, pattern, -1).alias("before"), found.alias("match"))
     start = F.struct(F.lit(0).alias("end"), F.array().cast(f"array<{SPAN}>").alias("found"))
 
     def add(state: Column, pair: Column) -> Column:
         begin = state["end"] + F.length(pair["before"])
         end = begin + F.coalesce(F.length(pair["match"]), F.lit(0))
         span = F.struct(F.lit(kind).alias("kind"), begin.alias("start"), end.alias("end"), pair["match"].alias("match"))
-        return F.struct(end.alias("end"), F.concat(state["found"], F.array(span.cast(SPAN))).alias("found"))
+        return F.struct((begin + 1 if loose else end).alias("end"), F.concat(state["found"], F.array(span.cast(SPAN))).alias("found"))
 
     found = F.filter(F.aggregate(pairs, start, add, lambda state: state["found"]), lambda s: s["match"].isNotNull())
-    hint = F.contains(text, F.lit("@")) if kind == "email" else text.rlike("[0-9]")  # much cheaper, and enough to rule most texts out
+    # much cheaper, and enough to rule most texts out
+    hint = text.rlike("(?i)[@\uFF20]|at|&#64;|%40" if loose else "@") if kind == "email" else text.rlike("[0-9]" if kind != "ip" or not loose else "[0-9:]")
     return F.when(hint & text.rlike(pattern), found).otherwise(F.array().cast(f"array<{SPAN}>"))
 
 
@@ -72,7 +93,7 @@ def words_before(text: Column, start: Column) -> Column:
 
 
 def scan(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
-    """``row``, ``id``, the certain spans ``base`` and the other ``candidates``, each with the words before it."""
+    """``row``, ``id``, the certain spans ``base`` and the other ``candidates`` by shape, each with the words before it."""
     text = F.coalesce(F.col(f"`{text_column}`"), F.lit(""))
     read = docs.select(F.monotonically_increasing_id().alias("row"), F.col(f"`{id_column}`").alias("id"), text.alias("text"))
 
@@ -80,7 +101,8 @@ def scan(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
         return F.filter(matches(F.col("text"), kind, PATTERNS[kind]), lambda s: valid(kind, s["match"]))
 
     # a generator of one row keeps the spans from being computed again for each use
-    spans = F.struct(F.concat(*map(certain, PATTERNS)).alias("base"), matches(F.col("text"), "", CANDIDATE).alias("other"))
+    other = F.concat(*(matches(F.col("text"), shape, pattern, loose=True) for shape, pattern in SHAPES.items()))
+    spans = F.struct(F.concat(*map(certain, PATTERNS)).alias("base"), other.alias("other"))
     read = read.select("row", "id", "text", F.inline(F.array(spans)))
 
     def introduced(spans: Column) -> Column:
@@ -101,24 +123,28 @@ def pattern_totals(docs: DataFrame, text_column: str, patterns: DataFrame) -> Da
 
 def discovered(docs: DataFrame, text_column: str, scanned: DataFrame) -> DataFrame:
     """``row`` and the ``more`` spans that trusted patterns introduce in it."""
-    tokens = scanned.select("row", F.explode("candidates").alias("c")).select("row", "c.*").filter("before != ''")
+    tokens = scanned.select("row", F.explode("candidates").alias("c")).select("row", "c.*").filter("before != ''").withColumnRenamed("kind", "shape")
     known = scanned.select(F.explode("base").alias("b")).select("b.kind", "b.match", "b.before").filter("before != ''")
     support = known.groupBy("kind", "before").agg(F.count_distinct("match").alias("support"), F.count("*").alias("known"))
-    support = support.filter(F.col("support") >= LEAST_SUPPORT)
-    graph = tokens.groupBy("before", "match").agg(F.count("*").alias("n"))
-    patterns = stored(support.join(graph.select("before").distinct(), "before"), "patterns")
+    shape = F.when(F.col("kind").isin("card", "phone"), "number").otherwise(F.col("kind"))
+    support = support.filter(F.col("support") >= LEAST_SUPPORT).withColumn("shape", shape)
+    graph = tokens.groupBy("shape", "before", "match").agg(F.count("*").alias("n"))
+    patterns = stored(support.join(graph.select("shape", "before").distinct(), ["shape", "before"]), "patterns")
     totals = stored(pattern_totals(docs, text_column, patterns.select("before").distinct()), "pattern-totals")
     patterns = patterns.join(totals, "before")
-    graph = stored(graph.join(patterns, "before").select("kind", "before", "match", "n", "known", "total"), "pattern-graph")
+    graph = stored(graph.join(patterns, ["shape", "before"]).select("shape", "kind", "before", "match", "n", "known", "total"), "pattern-graph")
     scores = graph.select("kind", "match", F.lit(0.0).alias("score")).distinct()
     for _ in range(ROUNDS):
         worth = graph.join(scores, ["kind", "match"]).groupBy("kind", "before").agg(
             ((F.first("known") + F.sum(F.col("n") * F.col("score"))) / F.first("total")).alias("worth")
         )
         scores = stored(graph.join(worth, ["kind", "before"]).groupBy("kind", "match").agg(F.max("worth").alias("score")), "scores")
-    best = scores.filter(F.col("score") >= ACCEPTED).groupBy("match").agg(F.max(F.struct("score", "kind")).alias("best"))
-    accepted = tokens.drop("kind").join(graph.select("before", "match").distinct(), ["before", "match"]).join(best, "match")
-    span = F.struct(F.col("best.kind").alias("kind"), "start", "end")
+    best = scores.filter(F.col("score") >= ACCEPTED).withColumn("shape", shape)
+    best = best.groupBy("shape", "match").agg(F.max(F.struct("score", "kind")).alias("best"))
+    accepted = tokens.join(graph.select("shape", "before", "match").distinct(), ["shape", "before", "match"]).join(best, ["shape", "match"])
+    # what has the shape of two kinds is of the one its context speaks for most
+    accepted = accepted.groupBy("row", "start").agg(F.max(F.struct("best.score", "best.kind", "end")).alias("best"))
+    span = F.struct(F.col("best.kind").alias("kind"), "start", F.col("best.end").alias("end"))
     return accepted.groupBy("row").agg(F.collect_set(span).alias("more"))
 
 

@@ -63,3 +63,22 @@ def test_context_gives_other_notations_away(documents):
     assert rows[31].spans == ""
     assert rows[0].spans == expected(texts[0])[-1]
     assert pii.find_identifiers(documents([])).count() == 0
+
+
+def test_context_gives_each_kind_away_in_its_own_notations(documents):
+    texts = [f"Some words here and call me on +1 (383) 555-60{n} please" for n in range(10, 40)]
+    texts += [f"for more just write to user{n}@example.org please" for n in range(30)]
+    texts += [f"it runs on server address 10.0.7.{n} today" for n in range(30)]
+    hidden = [
+        ("phone", "so call me on ", "555 123 4567"), ("phone", "so call me on ", "(0383) 555 60 83"), ("phone", "so call me on ", "1-383-555-6083x89"),
+        ("email", "or write to ", "jane[at]example.org"), ("email", "or write to ", "jane dot doe at example dot org"),
+        ("email", "or write to ", "jane (at) mail.example.org"), ("email", "or write to ", "jane_at_example.org"), ("email", "or write to ", "jané@example.org"),
+        ("ip", "its server address ", "10,0,0,1"), ("ip", "its server address ", "10 0 0 1"), ("ip", "its server address ", "10[.]0[.]0[.]1"),
+        ("ip", "its server address ", "fe80::1"),
+    ]
+    texts += [f"{before}{match}, or not" for _, before, match in hidden]
+    texts += ["or write to us at example.org", "or write to 555 123 4567", "a serial of 555 123 4567 and jane[at]example.org", "so call me on 12 May"]
+    rows = {r.doc_id: r for r in pii.find_identifiers(documents(texts)).collect()}
+    for i, (kind, before, match) in enumerate(hidden, 90):
+        assert rows[i].spans == f"{kind}:{len(before)}:{len(before) + len(match)}", match
+    assert [rows[i].spans for i in range(90 + len(hidden), len(texts))] == [""] * 4
