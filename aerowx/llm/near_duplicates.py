@@ -130,11 +130,12 @@ def classes_by_text(docs: DataFrame, id_column: str, text_column: str, threshold
     """``id``, ``text_hash``, ``n_links``, ``class_id`` and ``kept`` per document; see ``near_duplicate_classes``."""
     text = F.coalesce(F.col(f"`{text_column}`"), F.lit(""))
     read = docs.select(F.col(f"`{id_column}`").alias("id"), text.alias("text"), text_hash(text_column).alias("text_hash"))
-    signed = stored(signatures(read, prefix_length(threshold, recall)), "signatures")
+    signed = signatures(read, prefix_length(threshold, recall)).withColumn("row", F.monotonically_increasing_id())
+    signed = stored(signed, "signatures")
+    # names the class and tells its rows apart, even those that are equal in id and text
+    first = F.min(F.struct(F.col("id").isNull().alias("nameless"), "id", "text_hash", "row")).alias("least_id")
     sample = F.min(F.struct("id", "text_hash", "keys")).alias("sample")
-    texts = stored(
-        signed.filter("digest is not null").groupBy("digest").agg(F.count("*").alias("copies"), F.min("id").alias("least_id"), sample), "texts"
-    )
+    texts = stored(signed.filter("digest is not null").groupBy("digest").agg(F.count("*").alias("copies"), first, sample), "texts")
     entries = texts.select("digest", F.posexplode("sample.keys").alias("tree", "key"))
     shared = entries.groupBy("key").agg(
         F.count("*").alias("members"), F.min("tree").alias("tree"), F.sum(F.xxhash64("digest").cast("decimal(38,0)")).alias("content")
@@ -152,13 +153,13 @@ def classes_by_text(docs: DataFrame, id_column: str, text_column: str, threshold
     members = members.join(read.alias("t"), same).select("digest", "copies", "keys", "work", "text")
     found = stored(verified_links(members, threshold), "verified")
     classes = named_classes(texts, found)
-    class_id = F.when(F.col("digest").isNull(), F.col("id")).otherwise(F.col("class_id"))
-    return signed.select("id", "text_hash", "digest").join(classes, "digest", "left").select(
+    alone = F.col("digest").isNull()
+    return signed.select("id", "text_hash", "digest", "row").join(classes, "digest", "left").select(
         "id",
         "text_hash",
         F.coalesce("n_links", F.lit(0).cast("long")).alias("n_links"),
-        class_id.alias("class_id"),
-        F.col("id").eqNullSafe(class_id).alias("kept"),
+        F.when(alone, F.col("id")).otherwise(F.col("class_id.id")).alias("class_id"),
+        (alone | (F.col("row") == F.col("class_id.row"))).alias("kept"),
     )
 
 
@@ -168,10 +169,10 @@ def near_duplicate_classes(
     """Per document: its id, ``n_links`` to other documents, ``class_id`` and ``kept``.
 
     Two documents are linked if their shingle sets are similar enough; a class is what links connect,
-    named by its smallest id, whose document is the one to keep. A text of fewer than five words is
-    one shingle. Texts without words, null ones among them, link with nothing. Rows that repeat an id
-    and text count as separate documents, but share their fate. A null id names a class only if all
-    its ids are null. Other columns are not read; an empty table gives an empty result.
+    named by its smallest id. One document of each class is kept: that with this id, and of several
+    with it, one. A text of fewer than five words is one shingle. Texts without words, null ones among
+    them, link with nothing and are all kept. Rows that repeat an id and text count as separate
+    documents. A null id names a class only if all its ids are null. Other columns are not read; an empty table gives an empty result.
     """
     found = classes_by_text(docs, id_column, text_column, threshold, recall)
     return found.drop("text_hash").withColumnRenamed("id", id_column)
@@ -180,10 +181,16 @@ def near_duplicate_classes(
 def drop_near_duplicates(
     docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", threshold: float = THRESHOLD, recall: float = RECALL
 ) -> DataFrame:
-    """One document, with all its columns, of each class of near duplicates: that with the smallest id."""
-    dropped = classes_by_text(docs, id_column, text_column, threshold, recall).filter("not kept").alias("d")
+    """One document, with all its columns, of each class of near duplicates: the one ``near_duplicate_classes`` keeps.
+
+    Of rows that are equal in id and text, any one may stay.
+    """
+    fates = classes_by_text(docs, id_column, text_column, threshold, recall).groupBy("id", "text_hash")
+    fates = fates.agg(F.max("kept").alias("one"), F.min("kept").alias("every")).filter("not every")
+    fates = stored(fates.select("id", "text_hash", "one"), "dropped").alias("d")
     rows = docs.select(
         F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), F.col(f"`{id_column}`").alias("id"), text_hash(text_column).alias("text_hash")
     ).alias("r")
     same = F.col("r.id").eqNullSafe(F.col("d.id")) & (F.col("r.text_hash") == F.col("d.text_hash"))
-    return rows.join(dropped, same, "left_anti").select("row.*")
+    repeated = rows.join(fates.filter("one"), same, "left_semi").groupBy("id", "text_hash").agg(F.first("row").alias("row"))
+    return rows.join(fates, same, "left_anti").select("row").union(repeated.select("row")).select("row.*")

@@ -82,6 +82,16 @@ def test_dropping_keeps_one_of_each_class(documents):
     assert near_duplicates.near_duplicate_classes(documents([])).count() == 0
 
 
+def test_one_document_stays_where_ids_repeat_or_are_null(documents):
+    long, other, third = (" ".join(f"{c}{i}" for i in range(50)) for c in "abc")
+    rows = [(1, long, "a"), (1, long, "b"), (2, long, "a"), (3, other, "a"), (3, other + " end", "a"), (None, third, "a"), (None, third + " end", "a"), (None, third, "a")]
+    docs = documents(rows + [(4, "", "a"), (4, "", "a")])
+    kept = [(r.doc_id, r.text[:2]) for r in near_duplicates.drop_near_duplicates(docs).collect()]
+    assert sorted(kept, key=str) == [(1, "a0"), (3, "b0"), (4, ""), (4, ""), (None, "c0")]
+    classes = near_duplicates.near_duplicate_classes(docs)
+    assert sorted((r.class_id for r in classes.filter("kept").collect()), key=str) == [1, 3, 4, 4, None]
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(0, 60)] + [(100, 101), (102, 101), (7, 7)], "a long, b long")
     found = {r.id: r.component for r in components.component_ids(links).collect()}
