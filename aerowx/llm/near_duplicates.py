@@ -1,8 +1,8 @@
 """Joins documents whose sets of five-word shingles have a Jaccard similarity of 0.8 or more.
 
-Candidates come from a MinHash LSH forest: each text has a signature in each of ``TREES`` tries, and
-texts under a common prefix are candidates. The prefix is shortened from ``DEPTH`` until a pair at the
-threshold meets in some tree with the target recall. All candidates are then verified exactly.
+Candidates come from MinHash LSH banding: each text has ``BANDS`` keys, each a hash of as many MinHash
+values, and texts with an equal key are candidates. A key covers the most values, up to ``DEPTH``, with which
+a pair at the threshold still meets in some band with the target recall. All candidates are then verified exactly.
 Texts with equal words are joined beforehand and take part once.
 """
 
@@ -21,27 +21,27 @@ from aerowx.llm.storage import stored
 from aerowx.llm.words import Words, blocks, distinct, mix, shingles, split_words
 
 WIDTH, THRESHOLD = 5, 0.8
-TREES, DEPTH, RECALL = 16, 8, 0.999
+BANDS, DEPTH, RECALL = 16, 8, 0.999
 
 
-def prefix_length(threshold: float, recall: float) -> int:
-    """The longest prefix with which a pair at the threshold meets in at least one tree with the target recall."""
+def band_length(threshold: float, recall: float) -> int:
+    """The most MinHash values a key can cover so that a pair at the threshold meets in at least one band with the target recall."""
     length = DEPTH
-    while length > 1 and 1 - (1 - threshold**length) ** TREES < recall:
+    while length > 1 and 1 - (1 - threshold**length) ** BANDS < recall:
         length -= 1
     return length
 
 
-def prefixes(sets: Words, length: int) -> np.ndarray:
-    """For each text (none may be empty) and tree, a code of the first ``length`` MinHash values of its signature."""
+def band_keys(sets: Words, length: int) -> np.ndarray:
+    """For each text (none may be empty) and band, a code of ``length`` MinHash values."""
     rng = np.random.default_rng(5)
-    keys = np.empty((len(sets.first) - 1, TREES), np.uint64)
-    for tree in range(TREES):
-        key = np.full(len(keys), tree + 1, np.uint64)
+    keys = np.empty((len(sets.first) - 1, BANDS), np.uint64)
+    for band in range(BANDS):
+        key = np.full(len(keys), band + 1, np.uint64)
         for _ in range(length):
             salt, factor = rng.integers(0, 1 << 63, 2, np.uint64)
             key = mix(key ^ np.minimum.reduceat((sets.code ^ salt) * (factor | np.uint64(1)), sets.first[:-1]))
-        keys[:, tree] = key
+        keys[:, band] = key
     return keys
 
 
@@ -62,11 +62,11 @@ def signatures(docs: DataFrame, length: int) -> DataFrame:
                 full = np.diff(words.first) > 0
                 first = np.append(words.first[:-1][full], words.first[-1])
                 words = Words(words.code, first)
-                digest, keys = np.zeros(len(full), np.int64), np.zeros((len(full), TREES), np.int64)
+                digest, keys = np.zeros(len(full), np.int64), np.zeros((len(full), BANDS), np.int64)
                 if full.any():
                     digest[full] = word_digests(words).view(np.int64)
-                    keys[full] = prefixes(shingles(words, WIDTH), length).view(np.int64)
-                lists = pa.FixedSizeListArray.from_arrays(pa.array(keys.ravel()), TREES).cast(pa.list_(pa.int64()))
+                    keys[full] = band_keys(shingles(words, WIDTH), length).view(np.int64)
+                lists = pa.FixedSizeListArray.from_arrays(pa.array(keys.ravel()), BANDS).cast(pa.list_(pa.int64()))
                 columns = [block.column("id"), block.column("text_hash"), pa.array(digest, mask=~full), lists]
                 yield pa.RecordBatch.from_arrays(columns, ["id", "text_hash", "digest", "keys"])
 
@@ -93,8 +93,8 @@ def verified_links(members: DataFrame, threshold: float) -> DataFrame:
                     columns = [*(c.slice(begin, 500) for c in work), *(c.take(part) for c in per_text)]
                     yield pa.RecordBatch.from_arrays(columns, names)
 
-    names = ["task", "own", "other", "tree", "digest", "copies", "keys", "codes"]
-    kinds = "task long, own int, other int, tree int, digest long, copies long, keys array<long>, codes binary"
+    names = ["task", "own", "other", "band", "digest", "copies", "keys", "codes"]
+    kinds = "task long, own int, other int, band int, digest long, copies long, keys array<long>, codes binary"
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group in tasks(batches):
@@ -106,11 +106,11 @@ def verified_links(members: DataFrame, threshold: float) -> DataFrame:
             own, across = group["own"].to_numpy(), (group["own"].to_numpy() != group["other"].to_numpy()).any()
             if across:  # pairs within a block have a task of their own
                 i, j = i[own[i] != own[j]], j[own[i] != own[j]]
-            # a pair that shares prefixes in several trees counts in the first of them
-            keys = np.array(group["keys"].to_pylist())[:, : group["tree"][0].as_py()]
+            # a pair that shares keys in several bands counts in the first of them
+            keys = np.array(group["keys"].to_pylist())[:, : group["band"][0].as_py()]
             new = np.ones(len(i), bool)
-            for tree in keys.T:
-                new &= tree[i] != tree[j]
+            for band in keys.T:
+                new &= band[i] != band[j]
             copies = group["copies"].to_numpy()
             links = np.bincount(i[new], copies[j[new]], len(digest)) + np.bincount(j[new], copies[i[new]], len(digest))
             root = digest[roots(len(digest), i, j)]
@@ -130,21 +130,21 @@ def classes_by_text(docs: DataFrame, id_column: str, text_column: str, threshold
     """``id``, ``text_hash``, ``n_links``, ``class_id`` and ``kept`` per document; see ``near_duplicate_classes``."""
     text = F.coalesce(F.col(f"`{text_column}`"), F.lit(""))
     read = docs.select(F.col(f"`{id_column}`").alias("id"), text.alias("text"), text_hash(text_column).alias("text_hash"))
-    signed = signatures(read, prefix_length(threshold, recall)).withColumn("row", F.monotonically_increasing_id())
+    signed = signatures(read, band_length(threshold, recall)).withColumn("row", F.monotonically_increasing_id())
     signed = stored(signed, "signatures")
     # names the class and tells its rows apart, even those that are equal in id and text
     first = F.min(F.struct(F.col("id").isNull().alias("nameless"), "id", "text_hash", "row")).alias("least_id")
     sample = F.min(F.struct("id", "text_hash", "keys")).alias("sample")
     texts = stored(signed.filter("digest is not null").groupBy("digest").agg(F.count("*").alias("copies"), first, sample), "texts")
-    entries = texts.select("digest", F.posexplode("sample.keys").alias("tree", "key"))
+    entries = texts.select("digest", F.posexplode("sample.keys").alias("band", "key"))
     shared = entries.groupBy("key").agg(
-        F.count("*").alias("members"), F.min("tree").alias("tree"), F.sum(F.xxhash64("digest").cast("decimal(38,0)")).alias("content")
+        F.count("*").alias("members"), F.min("band").alias("band"), F.sum(F.xxhash64("digest").cast("decimal(38,0)")).alias("content")
     )
-    # near copies meet in most trees: of groups with the same members, the one in the first tree is enough
-    shared = shared.filter("members > 1").groupBy("content", "members").agg(F.min(F.struct("tree", "key")).alias("first"))
+    # near copies meet in most bands: of groups with the same members, the one in the first band is enough
+    shared = shared.filter("members > 1").groupBy("content", "members").agg(F.min(F.struct("band", "key")).alias("first"))
     shared = stored(shared.select("members", "first.*"), "candidate-groups")
     pieces = F.transform(
-        block_pairs(F.col("key"), F.col("members"), F.col("digest")), lambda w: F.struct(w["task"], w["own"], w["other"], F.col("tree"))
+        block_pairs(F.col("key"), F.col("members"), F.col("digest")), lambda w: F.struct(w["task"], w["own"], w["other"], F.col("band"))
     )
     work = entries.join(shared.select("key", "members"), "key").select("digest", pieces.alias("work"))
     work = work.groupBy("digest").agg(F.flatten(F.collect_list("work")).alias("work"))
