@@ -6,7 +6,19 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from aerowx.llm import decontamination, embedding_duplicates, line_dedup, mixing, near_duplicates, pii, token_counts, token_files, toxicity, warc
+from aerowx.llm import (
+    decontamination,
+    embedding_duplicates,
+    line_dedup,
+    mixing,
+    near_duplicates,
+    pii,
+    source_divergence,
+    token_counts,
+    token_files,
+    toxicity,
+    warc,
+)
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -65,3 +77,8 @@ def personal_identifiers(spark: SparkSession, tables_dir: str) -> DataFrame:
 def repeated_document_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The lines of each document that nearly repeat an earlier line of the corpus."""
     return line_dedup.line_report(table(spark, tables_dir, "documents"))
+
+
+def diverging_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far each source's vocabulary lies from the others of its language, and the terms it favours."""
+    return source_divergence.divergence(table(spark, tables_dir, "documents"))
