@@ -12,6 +12,7 @@ from aerowx.llm import (
     line_dedup,
     mixing,
     near_duplicates,
+    piece_merging,
     pii,
     source_divergence,
     token_counts,
@@ -82,3 +83,8 @@ def repeated_document_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 def diverging_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How far each source's vocabulary lies from the others of its language, and the terms it favours."""
     return source_divergence.divergence(table(spark, tables_dir, "documents"))
+
+
+def encoded_and_decoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document encoded with a merge-type vocabulary and decoded again, as digests."""
+    return piece_merging.encoding_digests(table(spark, tables_dir, "documents"), tokenizer_path("piece_bpe_32k.model"))
