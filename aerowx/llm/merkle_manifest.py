@@ -168,12 +168,15 @@ def prove(
 
 
 def climb(leaves: DataFrame, nodes: DataFrame) -> DataFrame:
-    """Where each leaf arrives: ``leaf, folded, proof_sha256``, stored. All leaves take one level a step."""
+    """Where each leaf arrives: ``leaf, folded, proof_sha256``, stored. All leaves take one level a step.
+
+    The nodes aren't marked for broadcast: every step would send them through the driver anew.
+    """
     spark = leaves.sparkSession
     limit = spark.conf.get(ROW_LIMIT)
     spark.conf.set(ROW_LIMIT, "-1")
     try:
-        steps = spark.sql(CLIMB, leaves=leaves, nodes=broadcast_if_small(nodes))
+        steps = spark.sql(CLIMB, leaves=leaves, nodes=nodes)
         siblings = F.array_sort(F.collect_list(F.struct("step", "siblings")))["siblings"]
         arrived = steps.groupBy("leaf").agg(F.max(F.struct("step", "digest"))["digest"].alias("folded"), siblings.alias("siblings"))
         proof = F.sha2(F.lower(F.array_join(F.transform("siblings", F.hex), "")), 256)
