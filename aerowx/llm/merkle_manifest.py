@@ -28,16 +28,20 @@ ABOVE_SOURCES = 64
 #: Spark ends a recursive query beyond this many rows, a million unless set. A climb has some for each document.
 ROW_LIMIT = "spark.sql.cteRecursionRowLimit"
 
-CLIMB = """
+#: A digest put between its siblings and hashed with them; and these siblings, end to end.
+FOLDED = "unhex(sha2(lower(array_join(transform(n.children, (h, i) -> hex(if(i = c.slot, c.digest, h))), '')), 256))"
+SIBLINGS = "unhex(array_join(transform(filter(n.children, (h, i) -> i != c.slot), h -> hex(h)), ''))"
+
+#: Two thirds of all nodes are on the first level. Leaves pass it at once, so that later steps read the others only.
+CLIMB = f"""
 WITH RECURSIVE climb(leaf, parent, slot, step, digest, siblings) AS (
-  SELECT leaf, parent, slot, 0, received, CAST(NULL AS BINARY) FROM {leaves}
+  SELECT c.leaf, nvl2(n.node, n.parent, c.parent), nvl2(n.node, n.slot, c.slot), 1, nvl2(n.node, {FOLDED}, c.digest), {SIBLINGS}
+  FROM {{leaves}} c LEFT JOIN {{first}} n ON n.node = c.parent
   UNION ALL
-  SELECT c.leaf, n.parent, n.slot, c.step + 1,
-    unhex(sha2(lower(array_join(transform(n.children, (h, i) -> hex(if(i = c.slot, c.digest, h))), '')), 256)),
-    unhex(array_join(transform(filter(n.children, (h, i) -> i != c.slot), h -> hex(h)), ''))
-  FROM climb c JOIN {nodes} n ON n.node = c.parent
+  SELECT c.leaf, n.parent, n.slot, c.step + 1, {FOLDED}, {SIBLINGS}
+  FROM climb c JOIN {{nodes}} n ON n.node = c.parent
 )
-SELECT leaf, step, digest, siblings FROM climb
+SELECT leaf, step, if(parent IS NULL, digest, NULL) AS arrived, siblings FROM climb
 """
 
 
@@ -156,9 +160,11 @@ def prove(
     last = spark.read.schema(NODES).parquet(upper[-1]) if upper else done
     root = F.lit(bytes(next(iter(last.select("digest").take(1)), [b""])[0]))
 
-    paths = [*lower, *upper]
-    nodes = spark.read.schema(NODES).parquet(*paths) if paths else spark.createDataFrame([], NODES)
-    climbed = climb(placed.select("leaf", "parent", "slot", "received"), nodes.select("node", "parent", "slot", "children"))
+    first, rest = (
+        spark.read.schema(NODES).parquet(*paths) if paths else spark.createDataFrame([], NODES)
+        for paths in (lower[:1], [*lower[1:], *upper])
+    )
+    climbed = climb(placed.select("leaf", "parent", "slot", F.col("received").alias("digest")), first, rest)
     subroots = done.select("tree", F.col("digest").alias("subroot"))
     return placed.join(broadcast_if_small(subroots), "tree").join(climbed, "leaf").select(
         F.col("id").alias(id_column), hex_text(F.col("digest")).alias("leaf"), hex_text(F.col("subroot")).alias("subroot"),
@@ -167,18 +173,18 @@ def prove(
     )
 
 
-def climb(leaves: DataFrame, nodes: DataFrame) -> DataFrame:
+def climb(leaves: DataFrame, first: DataFrame, nodes: DataFrame) -> DataFrame:
     """Where each leaf arrives: ``leaf, folded, proof_sha256``, stored. All leaves take one level a step.
 
     The nodes aren't marked for broadcast: every step would send them through the driver anew.
     """
-    spark = leaves.sparkSession
+    spark, columns = leaves.sparkSession, ["node", "parent", "slot", "children"]
     limit = spark.conf.get(ROW_LIMIT)
     spark.conf.set(ROW_LIMIT, "-1")
     try:
-        steps = spark.sql(CLIMB, leaves=leaves, nodes=nodes)
+        steps = spark.sql(CLIMB, leaves=leaves, first=first.select(*columns), nodes=nodes.select(*columns))
         siblings = F.array_sort(F.collect_list(F.struct("step", "siblings")))["siblings"]
-        arrived = steps.groupBy("leaf").agg(F.max(F.struct("step", "digest"))["digest"].alias("folded"), siblings.alias("siblings"))
+        arrived = steps.groupBy("leaf").agg(F.max("arrived").alias("folded"), siblings.alias("siblings"))
         proof = F.sha2(F.lower(F.array_join(F.transform("siblings", F.hex), "")), 256)
         return stored(arrived.select("leaf", "folded", proof.alias("proof_sha256")), "manifest-proofs")
     finally:
