@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aerowx.functions import is_json_object, strict_double, utf8_text
+from aerowx.functions import is_json_object, parse_event_time, strict_double, utf8_text
 from aerowx.functions.jsontext import STRICT_JSON, numbers_as_written
 
 # Wire keys of a weather message, in their published order.
@@ -19,10 +19,12 @@ WEATHER_KEYS = ("ciudad", "timestamp", "temperatura", "velocidad_viento")
 
 WEATHER_SCHEMA = "ciudad string, timestamp string, temperatura double, velocidad_viento double"
 
+AIRCRAFT_FIELDS = ("flight", "lat", "lon", "alt_baro", "category")
 AIRCRAFT_SCHEMA = "struct<flight:string,lat:double,lon:double,alt_baro:double,category:string>"
-SNAPSHOT_SCHEMA = (
-    f"ac array<{AIRCRAFT_SCHEMA}>, ctime string, msg string, now string, ptime double, total double"
-)
+# The same with the aircraft's identity, and with an altitude that keeps its kind: a number, or the word "ground".
+TRACKED_SCHEMA = "struct<hex:string,flight:string,lat:double,lon:double,alt_baro:variant,category:string>"
+SNAPSHOT_FIELDS = "ctime string, msg string, now string, ptime double, total double"
+SNAPSHOT_SCHEMA = f"ac array<{AIRCRAFT_SCHEMA}>, {SNAPSHOT_FIELDS}"
 
 RESPONSE_SCHEMA = "current_weather struct<temperature:double,windspeed:double,time:string>"
 
@@ -91,29 +93,30 @@ def parse_weather(df: DataFrame, keep=("partition", "offset")) -> DataFrame:
     )
 
 
-def parse_snapshot(lines: DataFrame, keep=("line_no",)) -> DataFrame:
+def parse_snapshot(lines: DataFrame, keep=("line_no",), aircraft_schema: str = AIRCRAFT_SCHEMA) -> DataFrame:
     """Each snapshot line parsed with the nested schema; a line that is not one JSON object gives NULLs.
 
-    Aircraft keep only flight, lat, lon, alt_baro and category, in list order. A word
+    Aircraft keep only the fields of ``aircraft_schema``, in list order. A word
     in a numeric aircraft field (``"ground"``) nulls that field alone. List elements that
     are not objects are left out.
     """
     is_object = is_json_object(F.col("value"))
-    parsed = F.when(is_object, F.from_json(F.col("value"), SNAPSHOT_SCHEMA, STRICT_JSON))
+    parsed = F.when(is_object, F.from_json(F.col("value"), f"ac array<{aircraft_schema}>, {SNAPSHOT_FIELDS}", STRICT_JSON))
     fields = {f: parsed[f] for f in ("ctime", "msg", "now", "ptime", "total")}
     # One odd element makes the parser give up the whole list; only then is each element parsed alone.
-    aircraft = F.coalesce(F.filter(parsed["ac"], lambda a: a.isNotNull()), F.when(is_object, _aircraft_one_by_one(F.col("value"))))
+    one_by_one = F.when(is_object, _aircraft_one_by_one(F.col("value"), aircraft_schema))
+    aircraft = F.coalesce(F.filter(parsed["ac"], lambda a: a.isNotNull()), one_by_one)
     return _parsed_once(lines, keep, {"ac": aircraft} | fields)
 
 
-def _aircraft_one_by_one(snapshot):
+def _aircraft_one_by_one(snapshot, schema):
     """The objects of a snapshot's aircraft list; NULL when there is no list."""
     elements = F.try_variant_get(F.try_parse_json(snapshot), "$.ac", "array<variant>")
     objects = F.filter(elements, lambda e: F.schema_of_variant(e).startswith("OBJECT"))
-    return F.transform(objects, lambda e: F.from_json(F.to_json(e), AIRCRAFT_SCHEMA, STRICT_JSON))
+    return F.transform(objects, lambda e: F.from_json(F.to_json(e), schema, STRICT_JSON))
 
 
-def explode_aircraft(snapshots: DataFrame, keep=("line_no", "receiver")) -> DataFrame:
+def explode_aircraft(snapshots: DataFrame, keep=("line_no", "receiver"), fields=AIRCRAFT_FIELDS) -> DataFrame:
     """One position row per aircraft of each parsed snapshot, numbered from 1 in list order.
 
     ``flight_time_raw`` carries the snapshot clock text. Empty and NULL lists give no rows.
@@ -131,7 +134,7 @@ def explode_aircraft(snapshots: DataFrame, keep=("line_no", "receiver")) -> Data
         *lead,
         (F.col("pos") + 1).cast("int").alias("ac_index"),
         *[c for c in kept if c != "line_no"],
-        *[F.col("aircraft")[f].alias(f) for f in ("flight", "lat", "lon", "alt_baro", "category")],
+        *[F.col("aircraft")[f].alias(f) for f in fields],
         "flight_time_raw",
     )
 
@@ -149,6 +152,25 @@ def positions_from_lines(lines: DataFrame, keep=("line_no", "receiver"), clock=N
     return explode_aircraft(snaps, keep=(*keep, "flight_time"))
 
 
+def tracked_positions(lines: DataFrame, keep=("line_no", "receiver")) -> DataFrame:
+    """Feed lines to position rows that tell which aircraft it is and whether it stands.
+
+    Beside the columns of ``explode_aircraft``: ``hex`` in lower case, ``flight_time``, and ``on_ground``,
+    true where the altitude is the word "ground". ``alt_baro`` is NULL unless it is a number.
+    """
+    snaps = parse_snapshot(lines, keep=keep, aircraft_schema=TRACKED_SCHEMA)
+    snaps = snaps.withColumn("flight_time", parse_event_time(F.col("now")))
+    rows = explode_aircraft(snaps, keep=(*keep, "flight_time"), fields=("hex", *AIRCRAFT_FIELDS))
+    altitude, kind = F.col("alt_baro"), F.schema_of_variant("alt_baro")
+    return rows.withColumns(
+        {
+            "hex": F.lower("hex"),
+            "on_ground": F.coalesce((kind == "STRING") & (F.try_variant_get(altitude, "$", "string") == "ground"), F.lit(False)),
+            "alt_baro": F.when(kind.rlike("^(BIGINT|DOUBLE|DECIMAL)"), F.try_variant_get(altitude, "$", "double")),
+        }
+    )
+
+
 def normalize_responses(responses: DataFrame, keep=("request_id", "city", "requested_at")) -> DataFrame:
     """Readings from stored weather service replies.
 

@@ -131,13 +131,13 @@ def _finish(df: DataFrame, best: Column, lat: str, lon: str) -> DataFrame:
     return staged.select(*cols, F.inline(one))
 
 
-def _unit_point(lat: Column, lon: Column) -> tuple[Column, Column, Column]:
+def unit_point(lat: Column, lon: Column) -> tuple[Column, Column, Column]:
     """The point's x, y, z on the unit sphere; degrees beyond the usual ranges wrap around."""
     phi, lam = F.radians(lat), F.radians(lon)
     return F.cos(phi) * F.cos(lam), F.cos(phi) * F.sin(lam), F.sin(phi)
 
 
-def _cube(point: tuple[Column, Column, Column], side: float) -> list[Column]:
+def cube_of(point: tuple[Column, Column, Column], side: float) -> list[Column]:
     return [F.floor((c + 1.0) / side) for c in point]
 
 
@@ -157,12 +157,12 @@ def _level_index(sites: DataFrame, side: float) -> DataFrame:
     lines, which order points as great circles do. Only cubes that the sphere touches and that
     have a site nearby are made, so the index grows with the sites, never with the positions.
     """
-    x, y, z = _unit_point(F.col("lat"), F.col("lon"))
+    x, y, z = unit_point(F.col("lat"), F.col("lon"))
     steps = F.sequence(F.lit(-2), F.lit(2))
     near = sites.select(
         F.struct("station_id", "priority", "lat", "lon", "city").alias("site"), x.alias("x"), y.alias("y"), z.alias("z")
     )
-    own = _cube((F.col("x"), F.col("y"), F.col("z")), side)
+    own = cube_of((F.col("x"), F.col("y"), F.col("z")), side)
     for name, cube in zip("ijk", own, strict=True):
         near = near.withColumn(name, cube)
     for name in "ijk":
@@ -223,7 +223,7 @@ def nearest_site(
         key, cand = f"_cell{k}", f"_cand{k}"
         # Coarser levels are asked only for positions that finer ones left open. The others get
         # negative keys of their own, which match nothing and spread evenly in a shuffle.
-        cell = _cube_id(_cube(_unit_point(F.col(lat), F.col(lon)), side))
+        cell = _cube_id(cube_of(unit_point(F.col(lat), F.col(lon)), side))
         none = -1 - F.pmod(F.xxhash64(F.col(lat), F.col(lon)), F.lit(1 << 30))
         out = out.withColumn(key, F.when(ok & found.isNull(), cell).otherwise(none))
         level = level.select(F.col("cell").alias(key), F.col("candidates").alias(cand))

@@ -21,7 +21,7 @@ from aerowx.session import new_run_dir
 from aerowx.sources import lines as line_sources
 from aerowx.sources.sinks import write_topic_folder
 from aerowx.sources.tables import spread, stream_table
-from aerowx.streaming import jobs
+from aerowx.streaming import jobs, patient
 from aerowx.streaming.feeds import position_stream, reading_stream
 from aerowx.streaming.runner import drain, run_to_table
 
@@ -88,6 +88,16 @@ def enrich_flights_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(f"{run}/pairs").select(*ENRICHED_COLUMNS)
 
 
+def enrich_line_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The enrichment of a feed of bare text lines, where the band is the only limit on lateness."""
+    run = new_run_dir(spark, "enrich_line_feed")
+    lines = line_sources.line_stream_scan(spark, tables_dir).select("value")
+    q = patient.enrich_line_feed_job(_weather_stream(spark, tables_dir), lines, inputs.sites(spark, tables_dir),
+                                     f"{run}/store", f"{run}/checkpoint")
+    drain([q])
+    return patient.read_pairs(spark, f"{run}/store")
+
+
 def _close_windows(emitted: DataFrame, complete: DataFrame, keys: list[str]) -> DataFrame:
     """Windows the stream emitted, plus those still open when the input ended.
 

@@ -194,6 +194,8 @@ SELECT partition, "offset", line_no, ac_index, city, weather_time, flight_time,
 
 ENRICH_FLIGHTS_SQL = f"{_ALL} {_ENRICHED_SELECT}"
 
+ENRICH_LINE_FEED_SQL = ENRICH_FLIGHTS_SQL
+
 ENRICH_FLIGHTS_RECENT_SQL = (
     f"WITH {READINGS_CTE},{POSITIONS_CTE},{_BAND_PAIRS.format(lower=-60, upper=1800)} {_ENRICHED_SELECT}"
 )

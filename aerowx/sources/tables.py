@@ -8,6 +8,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from aerowx.session import new_run_dir
+
 
 def table_path(tables_dir: str, name: str) -> str:
     """Location of table ``name`` inside ``tables_dir`` (a Parquet file or folder)."""
@@ -67,3 +69,13 @@ def spread(df: DataFrame, keys=(), partitions: int | None = None) -> DataFrame:
     if df.rdd.getNumPartitions() >= cores:
         return df
     return df.repartition(cores, *keys) if keys else df.repartition(cores)
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written to the shared folder and read again, for steps that need it more than once.
+
+    Parsed rows are far smaller than the lines they come from, and a lost executor costs no second parse.
+    """
+    path = f"{new_run_dir(df.sparkSession, name)}/table"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

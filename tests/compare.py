@@ -9,7 +9,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ("weather_messages", "snapshot_lines", "stations", "api_responses")
+TABLES = ("weather_messages", "snapshot_lines", "stations", "api_responses", "network_lines")
 
 
 def duck_rows(sql: str, tables_dir: str):

@@ -1,8 +1,9 @@
 """The named jobs and their reference SQL, looked up from the library by name."""
 
-from aerowx.plans import enrichment, feeds, live, reference_sql, reports, stations
+from aerowx.plans import enrichment, feeds, live, reference_sql, reports, stations, traffic, traffic_sql
 
-MODULES = (feeds, stations, enrichment, reports, live)
+MODULES = (feeds, stations, enrichment, reports, live, traffic)
+REFERENCES = {n: getattr(m, n) for m in (reference_sql, traffic_sql) for n in dir(m) if n.endswith("_SQL") and not n.startswith("_")}
 
 
 def job(name):
@@ -14,8 +15,8 @@ def job(name):
 
 
 def reference(name):
-    return getattr(reference_sql, name.upper() + "_SQL")
+    return REFERENCES[name.upper() + "_SQL"]
 
 
 def names_with_reference():
-    return sorted(n[:-4].lower() for n in dir(reference_sql) if n.endswith("_SQL") and not n.startswith("_"))
+    return sorted(n[:-4].lower() for n in REFERENCES)
