@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aerowx.operators.bandjoin import time_band_join
 from aerowx.operators.eventtime import FLIGHT_MAX_DELAY_S, WEATHER_MAX_DELAY_S
 from aerowx.operators.messages import reading_json
 from aerowx.plans import inputs
@@ -19,14 +18,17 @@ from aerowx.plans.enrichment import ENRICHED_COLUMNS, PAIR_COLUMNS
 from aerowx.plans.reports import dedupe_readings
 from aerowx.session import new_run_dir
 from aerowx.sources import lines as line_sources
-from aerowx.sources.sinks import write_topic_folder
+from aerowx.sources.sinks import append_sink, write_topic_folder
 from aerowx.sources.tables import spread, stream_table
 from aerowx.streaming import jobs, patient
-from aerowx.streaming.feeds import position_stream, reading_stream
-from aerowx.streaming.runner import drain, run_to_table
+from aerowx.streaming.feeds import Heartbeats, position_stream, reading_stream, watermark_feeds
+from aerowx.streaming.history import KeyedTable
+from aerowx.streaming.runner import await_any_then_stop, drain, run_to_table
 
 CLEAN_TOPIC = "weather.readings.clean"
 WEATHER_TOPIC = "weather.readings"
+#: Later than any row: a heartbeat with this time says that a stored feed has ended.
+END_OF_FEED = "9999-01-01 00:00:00"
 
 
 def _weather_stream(spark, tables_dir):
@@ -54,7 +56,10 @@ def dual_feed_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
         _weather_stream(spark, tables_dir), _line_stream(spark, tables_dir),
         f"{run}/weather", f"{run}/flight", f"{run}/checkpoint-weather", f"{run}/checkpoint-flight",
     )
-    drain([wq, fq])
+    for query in (wq, fq):
+        query.processAllAvailable()
+    wq.stop()  # the stored topic has ended
+    await_any_then_stop(spark, [wq, fq])
     weather = spark.read.parquet(f"{run}/weather").withColumn("feed", F.lit("weather"))
     flight = spark.read.parquet(f"{run}/flight").withColumn("feed", F.lit("flight"))
     cols = ["feed", "partition", "offset", "city", "weather_time_raw", "temperature", "wind_speed", "line_no",
@@ -62,23 +67,15 @@ def dual_feed_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return weather.unionByName(flight, allowMissingColumns=True).select(*cols)
 
 
-def _band_stream(spark, tables_dir, max_weather_delay, max_flight_delay):
-    readings = reading_stream(_weather_stream(spark, tables_dir), max_delay_s=max_weather_delay)
-    positions = position_stream(_line_stream(spark, tables_dir), inputs.sites(spark, tables_dir), max_delay_s=max_flight_delay)
-    return jobs.stream_band_join(readings, positions)
-
-
 def stream_band_join(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The band join over both feeds as streams, with watermarks bounding the join state."""
-    pairs = _band_stream(spark, tables_dir, None, None).select(*PAIR_COLUMNS)
+    readings = reading_stream(_weather_stream(spark, tables_dir))
+    positions = position_stream(_line_stream(spark, tables_dir), inputs.sites(spark, tables_dir))
+    pairs = jobs.stream_band_join(readings, positions).select(*PAIR_COLUMNS)
     out, _ = run_to_table(pairs, "stream_band_join", trigger=jobs.ENRICH_TRIGGER)
     return spark.read.parquet(out).select(*PAIR_COLUMNS)
 
 
-def _enriched_stream(spark, tables_dir):
-    return _band_stream(spark, tables_dir, WEATHER_MAX_DELAY_S, FLIGHT_MAX_DELAY_S)
-
-
 def enrich_flights_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The flagship enrichment over live feeds: delay limits, watermarks, a 10-second trigger."""
     run = new_run_dir(spark, "enrich_flights_stream")
@@ -98,40 +95,33 @@ def enrich_line_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     return patient.read_pairs(spark, f"{run}/store")
 
 
-def _close_windows(emitted: DataFrame, complete: DataFrame, keys: list[str]) -> DataFrame:
-    """Windows the stream emitted, plus those still open when the input ended.
-
-    A window is emitted once the watermark passes its end; the last windows of a
-    finite input never see that happen. They are taken from the same aggregation over
-    the stored input, restricted to windows the stream did not emit.
-    """
-    still_open = complete.join(emitted.select(*keys), keys, "left_anti")
-    return emitted.unionByName(still_open)
+def _closed_windows(windows: DataFrame, job: str, beats: Heartbeats) -> DataFrame:
+    """What a windowed stream emits over the stored feeds, the last windows closed by a heartbeat at their end."""
+    run = new_run_dir(windows.sparkSession, job)
+    query = append_sink(windows, f"{run}/windows", f"{run}/checkpoint")
+    try:
+        query.processAllAvailable()
+        beats.beat(END_OF_FEED)
+    finally:
+        drain([query])
+    return windows.sparkSession.read.schema(windows.schema).parquet(f"{run}/windows")
 
 
 def city_traffic_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Positions and distinct flights per city in 10-minute windows, as a streaming aggregate."""
-    positions = position_stream(_line_stream(spark, tables_dir), inputs.sites(spark, tables_dir), watermark="10 minutes")
-    out, _ = run_to_table(jobs.traffic_windows(positions), "city_traffic_windows")
-    emitted = spark.read.parquet(out)
-    complete = jobs.traffic_windows(inputs.positions(spark, tables_dir))
-    return _close_windows(emitted, complete, ["city", "window_start"]).select("city", "window_start", "positions", "flights")
+    beats = Heartbeats(spark, f"{new_run_dir(spark, 'heartbeats')}/beats")
+    positions = position_stream(_line_stream(spark, tables_dir), inputs.sites(spark, tables_dir), watermark=None)
+    positions = beats.beside(positions, "flight_time").withWatermark("flight_time", "10 minutes")
+    return _closed_windows(jobs.traffic_windows(positions), "city_traffic_windows", beats)
 
 
 def enriched_city_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per city and 10-minute window over the live enrichment: pairs, flights, mean and peak wind."""
-    out, _ = run_to_table(jobs.pair_windows(_enriched_stream(spark, tables_dir)), "enriched_city_windows")
-    emitted = spark.read.parquet(out)
-    complete = jobs.pair_windows(_delay_limited_pairs(spark, tables_dir))
-    cols = ["city", "window_start", "pairs", "flights", "avg_wind_speed", "max_wind_speed"]
-    return _close_windows(emitted, complete, ["city", "window_start"]).select(*cols)
-
-
-def _delay_limited_pairs(spark, tables_dir):
-    readings = reading_stream(inputs.messages(spark, tables_dir), max_delay_s=WEATHER_MAX_DELAY_S, watermark=None)
-    positions = position_stream(inputs.lines(spark, tables_dir), inputs.sites(spark, tables_dir),
-                                max_delay_s=FLIGHT_MAX_DELAY_S, watermark=None)
-    return time_band_join(readings, positions, readings_bound=inputs.topic_bound(spark, tables_dir))
+    beats = Heartbeats(spark, f"{new_run_dir(spark, 'heartbeats')}/beats")
+    readings = reading_stream(_weather_stream(spark, tables_dir), max_delay_s=WEATHER_MAX_DELAY_S, watermark=None)
+    positions = position_stream(_line_stream(spark, tables_dir), inputs.sites(spark, tables_dir), FLIGHT_MAX_DELAY_S, None)
+    feeds = watermark_feeds(beats.beside(readings, "weather_time"), beats.beside(positions, "flight_time"))
+    return _closed_windows(jobs.pair_windows(jobs.stream_band_join(*feeds)), "enriched_city_windows", beats)
 
 
 def dedupe_readings_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -144,19 +134,18 @@ def dedupe_readings_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 def latest_reading_per_city(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A current-weather table upserted by city from the live topic."""
     run = new_run_dir(spark, "latest_reading_per_city")
-    readings = reading_stream(_weather_stream(spark, tables_dir), watermark=None)
-    q = jobs.upsert_table(jobs.latest_readings(readings), f"{run}/table", f"{run}/checkpoint")
-    drain([q])
-    return spark.read.parquet(f"{run}/table")
+    readings = jobs.city_readings(reading_stream(_weather_stream(spark, tables_dir), watermark=None))
+    drain([jobs.upsert_newest(readings, "city", jobs.READING_ORDER, f"{run}/table", f"{run}/checkpoint")])
+    return KeyedTable(f"{run}/table").read(spark, readings.schema).drop("timestamp")
 
 
 def latest_position_per_flight(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A current-positions table upserted by callsign from the live flight feed."""
     run = new_run_dir(spark, "latest_position_per_flight")
     positions = position_stream(_line_stream(spark, tables_dir), inputs.sites(spark, tables_dir), watermark=None)
-    q = jobs.upsert_table(jobs.latest_positions(positions), f"{run}/table", f"{run}/checkpoint")
-    drain([q])
-    return spark.read.parquet(f"{run}/table").select("flight", "flight_time", "lat", "lon", "alt_baro", "station_id", "city")
+    positions = jobs.named_positions(positions)
+    drain([jobs.upsert_newest(positions, "flight", jobs.POSITION_ORDER, f"{run}/table", f"{run}/checkpoint")])
+    return KeyedTable(f"{run}/table").read(spark, positions.schema).drop("line_no", "before_index")
 
 
 def positions_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from aerowx.operators.eventtime import (
     drop_delayed,
@@ -53,7 +54,6 @@ def position_stream(
     return positions
 
 
-
 def watermark_feeds(
     readings: DataFrame,
     positions: DataFrame,
@@ -67,3 +67,29 @@ def watermark_feeds(
     can still join. Use ``drop_delayed`` for a strict per-feed limit.
     """
     return readings.withWatermark("weather_time", weather_delay), positions.withWatermark("flight_time", flight_delay)
+
+
+class Heartbeats:
+    """Rows that carry a time only. They tell a stream that a feed has come so far, and close its windows.
+
+    A watermark moves with the rows of a feed, so the last windows of a feed that falls silent or ends
+    would stay open. Whoever knows that nothing earlier will come sends a heartbeat.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self.spark, self.folder = spark, folder
+        spark.createDataFrame([], "at timestamp").write.parquet(folder)
+
+    def beside(self, rows: DataFrame, time: str, key: str = "city") -> DataFrame:
+        """``rows`` and the heartbeats, to be given a watermark on ``time``.
+
+        Heartbeats have a ``key`` that no row and no other feed has: Spark drops rows without a key
+        before they reach the watermark, and equal keys would meet in a join.
+        """
+        beats = self.spark.readStream.schema("at timestamp").parquet(self.folder)
+        beats = beats.select(F.col("at").alias(time), F.lit(f"\0{time}").alias(key))
+        return rows.unionByName(beats, allowMissingColumns=True)
+
+    def beat(self, at: str) -> None:
+        """Sends a heartbeat with the given time, ``yyyy-MM-dd HH:mm:ss`` in UTC."""
+        self.spark.sql(f"select timestamp '{at}+00:00' as at").write.mode("append").parquet(self.folder)

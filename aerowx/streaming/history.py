@@ -7,11 +7,13 @@ The file system must rename folders atomically, as HDFS and local disks do.
 
 from __future__ import annotations
 
+import json
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from aerowx.session import file_system
 
@@ -45,3 +47,61 @@ class BatchStore:
             return spark.createDataFrame([], schema)
         reader = spark.read.schema(schema).option("basePath", f"{self.folder}/batches")
         return reader.parquet(f"{self.folder}/batches/batch=*/table={table}").drop("batch", "table")
+
+
+class KeyedTable:
+    """A table with one row per key, in parts by the key's hash.
+
+    Each batch writes the parts that it changes, and a version: for every part, the batch that holds it.
+    Both appear in one rename, so readers see the old table or the new one. Parts that newer ones
+    replace are kept; nothing that a reader may have open is deleted.
+    """
+
+    VERSION = "_version.json"
+
+    def __init__(self, folder: str, parts: int = 64):
+        self.store, self.parts = BatchStore(folder), parts
+
+    def version(self) -> dict[int, int]:
+        """The batch that holds each part."""
+        places = self.store.files.get_file_info(fs.FileSelector(f"{self.store.root}/batches"))
+        if not places:
+            return {}
+        newest = max(places, key=lambda p: int(p.base_name.partition("=")[2]))
+        with self.store.files.open_input_stream(f"{newest.path}/{self.VERSION}") as f:
+            written = json.loads(f.read())
+        self.parts = written["parts"]
+        return {int(part): batch for part, batch in written["batches"].items()}
+
+    def read(self, spark: SparkSession, schema, only: set[int] | None = None) -> DataFrame:
+        """The current rows, of all parts or ``only`` some."""
+        held = {part: batch for part, batch in self.version().items() if only is None or part in only}
+        if not held:
+            return spark.createDataFrame([], schema)
+        base = f"{self.store.folder}/batches"
+        paths = [f"{base}/batch={batch}/table=rows/part={part}" for part, batch in held.items()]
+        return spark.read.schema(schema).option("basePath", base).parquet(*paths).drop("batch", "table", "part")
+
+    def upsert(self, rows: DataFrame, key: str, order: Sequence[str], batch_id: int) -> None:
+        """Puts each key's newest row, by the largest ``order``, in place of the one the table has if it is newer."""
+        spark = rows.sparkSession
+        rest = [c for c in rows.columns if c != key and c not in order]
+
+        def newest(df: DataFrame) -> DataFrame:
+            best = df.groupBy(key).agg(F.max(F.struct(*order, *rest)).alias("best"))
+            return best.select(*(F.col(c) if c == key else F.col("best")[c].alias(c) for c in rows.columns))
+
+        def write(folder: str) -> None:
+            held = self.version()
+            part = F.pmod(F.hash(key), F.lit(self.parts)).alias("part")
+            new = newest(rows).persist()
+            changed = {r.part for r in new.select(part).distinct().collect()}  # at most ``parts`` numbers
+            merged = newest(new.unionByName(self.read(spark, rows.schema, changed)))
+            merged.select("*", part).repartition("part").write.partitionBy("part").parquet(f"{folder}/table=rows")
+            new.unpersist()
+            version = {"parts": self.parts, "batches": held | dict.fromkeys(changed, batch_id)}
+            files, path = file_system(folder)
+            with files.open_output_stream(f"{path}/{self.VERSION}") as f:
+                f.write(json.dumps(version).encode())
+
+        self.store.publish(batch_id, write)

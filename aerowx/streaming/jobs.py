@@ -4,6 +4,8 @@ without losing or repeating output."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -15,6 +17,7 @@ from aerowx.operators.eventtime import FLIGHT_MAX_DELAY_S, WEATHER_MAX_DELAY_S
 from aerowx.operators.sites import nearest_site
 from aerowx.sources.sinks import append_sink
 from aerowx.streaming.feeds import position_stream, reading_stream
+from aerowx.streaming.history import KeyedTable
 
 ENRICH_TRIGGER = {"processingTime": "10 seconds"}
 
@@ -89,34 +92,36 @@ def positions_ingest(
     return writer.start()
 
 
-def traffic_windows(positions: DataFrame, size: str = "10 minutes") -> DataFrame:
-    """Per city and tumbling window of flight_time: positions and distinct callsigns.
+def _per_flight(rows: DataFrame, size: str, *measures) -> DataFrame:
+    """Rows counted per window of flight_time, city and callsign, then ready to be summed per window and city.
 
-    The distinct callsigns of one city and window are kept as a set in the aggregation
-    state, which is bounded by the traffic a city sees in one window.
+    Distinct callsigns become rows of a first aggregation, so no state holds a set of them.
     """
-    named = positions.filter(F.col("city").isNotNull() & F.col("flight_time").isNotNull()).withColumn(
-        "_callsign", callsign(F.col("flight"))
-    )
-    agg = named.groupBy(F.window("flight_time", size).alias("w"), "city").agg(
-        F.count(F.lit(1)).alias("positions"), F.collect_set("_callsign").alias("_flights")
+    named = rows.filter(F.col("city").isNotNull() & F.col("flight_time").isNotNull())
+    per_flight = named.groupBy(F.window("flight_time", size).alias("w"), "city", callsign(F.col("flight")).alias("_callsign"))
+    counted = per_flight.agg(F.count(F.lit(1)).alias("_rows"), *measures)
+    return counted.select("*", F.window_time("w").alias("_closed")).drop("w")
+
+
+def traffic_windows(positions: DataFrame, size: str = "10 minutes") -> DataFrame:
+    """Per city and tumbling window of flight_time: positions and distinct callsigns."""
+    agg = _per_flight(positions, size).groupBy(F.window("_closed", size).alias("w"), "city").agg(
+        F.sum("_rows").alias("positions"), F.count("_callsign").alias("flights")
     )
-    return agg.select("city", F.col("w.start").alias("window_start"), "positions", F.size("_flights").cast("bigint").alias("flights"))
+    return agg.select("city", F.col("w.start").alias("window_start"), "positions", "flights")
 
 
 def pair_windows(pairs: DataFrame, size: str = "10 minutes") -> DataFrame:
     """Per city and tumbling window of flight_time over enriched pairs: pairs, flights, mean and peak wind."""
-    named = pairs.withColumn("_callsign", callsign(F.col("flight")))
-    agg = named.groupBy(F.window("flight_time", size).alias("w"), "city").agg(
-        F.count(F.lit(1)).alias("pairs"),
-        F.collect_set("_callsign").alias("_flights"),
-        F.avg("wind_speed").alias("avg_wind_speed"),
-        F.max("wind_speed").alias("max_wind_speed"),
-    )
-    return agg.select(
-        "city", F.col("w.start").alias("window_start"), "pairs", F.size("_flights").cast("bigint").alias("flights"),
-        "avg_wind_speed", "max_wind_speed",
+    wind = F.col("wind_speed")
+    counted = _per_flight(pairs, size, F.sum(wind).alias("_sum"), F.count(wind).alias("_winds"), F.max(wind).alias("_max"))
+    agg = counted.groupBy(F.window("_closed", size).alias("w"), "city").agg(
+        F.sum("_rows").alias("pairs"),
+        F.count("_callsign").alias("flights"),
+        F.try_divide(F.sum("_sum"), F.sum("_winds")).alias("avg_wind_speed"),
+        F.max("_max").alias("max_wind_speed"),
     )
+    return agg.select("city", F.col("w.start").alias("window_start"), "pairs", "flights", "avg_wind_speed", "max_wind_speed")
 
 
 def dedupe_reading_stream(readings: DataFrame, watermark: str = "30 minutes") -> DataFrame:
@@ -126,45 +131,37 @@ def dedupe_reading_stream(readings: DataFrame, watermark: str = "30 minutes") ->
     return usable.withWatermark("weather_time", watermark).dropDuplicates(keys).select(*keys)
 
 
-def latest_per_key(df: DataFrame, key: str, order: list, payload: list) -> DataFrame:
-    """The row with the largest ``order`` tuple per ``key``; a streaming aggregation keeps one row per key."""
-    ranked = [F.col(c).alias(f"_o{i}") for i, c in enumerate(order)]
-    best = F.max(F.struct(*ranked, *payload)).alias("_best")
-    return df.groupBy(key).agg(best).select(key, *[F.col(f"_best.{c}").alias(c) for c in payload])
-
-
-def upsert_table(df: DataFrame, table: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
-    """Keep ``table`` equal to the current result of a keyed streaming aggregation.
+def upsert_newest(
+    rows: DataFrame, key: str, order: Sequence[str], table: str, checkpoint: str, trigger: dict | None = None
+) -> StreamingQuery:
+    """Keeps ``table`` (a ``KeyedTable``) at the newest row per ``key``, by the largest ``order``.
 
-    The aggregation state is the authority, so the table never regresses to an older
-    row for a key, and replaying the same input leaves it unchanged.
+    An older row never replaces a newer one, and a batch that was written already changes nothing. Only
+    the parts of the table that a batch touches are written anew; no state is kept beside it.
     """
+    kept = KeyedTable(table)
+    writer = rows.writeStream.foreachBatch(lambda batch, batch_id: kept.upsert(batch, key, order, batch_id))
+    writer = writer.option("checkpointLocation", checkpoint)
+    return (writer.trigger(**trigger) if trigger else writer).start()
 
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(table)
 
-    writer = df.writeStream.outputMode("complete").foreachBatch(write_batch).option("checkpointLocation", checkpoint)
-    if trigger:
-        writer = writer.trigger(**trigger)
-    return writer.start()
+#: What makes a position or a reading the newest of its key. Of equal lines the smaller aircraft index counts.
+POSITION_ORDER = ("flight_time", "line_no", "before_index")
+READING_ORDER = ("weather_time", "timestamp", "partition", "offset")
 
 
-def latest_positions(positions: DataFrame) -> DataFrame:
-    """Each callsign's newest position (ties: larger line_no, then smaller ac_index) with its nearest station."""
+def named_positions(positions: DataFrame) -> DataFrame:
+    """Positions that can stand for where a callsign is now."""
     usable = positions.filter(valid_point(F.col("lat"), F.col("lon")) & F.col("flight_time").isNotNull())
     named = usable.withColumn("flight", callsign(F.col("flight"))).filter(F.col("flight").isNotNull())
-    named = named.withColumn("_neg_index", -F.col("ac_index"))
-    return latest_per_key(named, "flight", ["flight_time", "line_no", "_neg_index"],
-                          ["flight_time", "lat", "lon", "alt_baro", "station_id", "city"])
+    columns = ["flight", "flight_time", "lat", "lon", "alt_baro", "station_id", "city", "line_no"]
+    return named.select(*columns, (-F.col("ac_index")).alias("before_index"))
 
 
-def latest_readings(readings: DataFrame) -> DataFrame:
-    """Each city's newest reading (ties: later arrival, then larger partition and offset)."""
+def city_readings(readings: DataFrame) -> DataFrame:
+    """Readings that can stand for the weather of a city now."""
     usable = readings.filter(F.col("city").isNotNull() & F.col("weather_time").isNotNull())
-    return latest_per_key(
-        usable.withColumn("_arrival", F.col("timestamp")), "city", ["weather_time", "_arrival", "partition", "offset"],
-        ["weather_time", "temperature", "wind_speed", "partition", "offset"],
-    )
+    return usable.select("city", "weather_time", "temperature", "wind_speed", "partition", "offset", "timestamp")
 
 
 def enrich_flights_job(

@@ -15,6 +15,7 @@ from aerowx.sources.lines import line_stream_scan
 from aerowx.sources.tables import stream_table
 from aerowx.streaming import jobs
 from aerowx.streaming.feeds import position_stream, reading_stream
+from aerowx.streaming.history import KeyedTable
 from aerowx.streaming.runner import drain
 
 STATION = [(1, "QX", "Xland Airport", "X", 10.0, 10.0, 10.0, 10.0, 1)]
@@ -164,9 +165,9 @@ def test_latest_reading_upsert_keeps_newest(spark):
 
     def run():
         readings = reading_stream(stream_table(spark, feeds.root, "weather_messages"), watermark=None)
-        q = jobs.upsert_table(jobs.latest_readings(readings), table, ckpt, trigger={"availableNow": True})
-        drain([q])
-        return [(r.city, r.temperature) for r in spark.read.parquet(table).collect()]
+        rows = jobs.city_readings(readings)
+        drain([jobs.upsert_newest(rows, "city", jobs.READING_ORDER, table, ckpt, trigger={"availableNow": True})])
+        return [(r.city, r.temperature) for r in KeyedTable(table).read(spark, rows.schema).collect()]
 
     assert run() == [("X", 1.0)]
     feeds.readings("09:00", temp=5.0)
