@@ -9,6 +9,7 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Callable, Iterable
+from functools import lru_cache
 from typing import Any
 
 import numpy as np
@@ -17,7 +18,7 @@ import numpy as np
 LOOSE_SPACE = re.compile(r" (?:\s|\Z)")
 PIECE_START = re.compile(r" (?=\S)")
 #: Pieces remembered at a time by one worker.
-MOST_PIECES = 400_000
+MOST_PIECES = 1_000_000
 #: Pieces encoded as one text.
 TOGETHER = 100
 
@@ -50,10 +51,10 @@ class PieceTable:
 
     def learn(self, pieces: Iterable[str]) -> None:
         """Encodes the pieces not known yet, each with its leading space."""
-        new = list(set(pieces).difference(self.known))
-        if len(self.known) + len(new) > MOST_PIECES:
-            self.known = {}
-            new = list(set(pieces))
+        pieces = set(pieces)
+        new = list(pieces.difference(self.known))
+        if new and len(self.known) + len(new) > MOST_PIECES:
+            self.known, new = {}, list(pieces)
         plain = [p for p in new if " " not in p]
         rest = [p for p in new if " " in p]
         groups = [plain[i : i + TOGETHER] for i in range(0, len(plain), TOGETHER)]
@@ -77,3 +78,9 @@ class PieceTable:
     def first(self, piece: str) -> Any:
         """The value of a text's first piece, which has no space before it."""
         return self.value_of(self.tokenizer.encode(piece, add_special_tokens=False).ids)
+
+
+@lru_cache(maxsize=2)
+def piece_table(definition: str, value_of: Callable[[list[int]], Any]) -> PieceTable:
+    """One table per worker process and kind of value, so that pieces encoded for one task are known to the next."""
+    return PieceTable(definition, value_of)

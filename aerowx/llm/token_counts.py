@@ -13,7 +13,7 @@ from collections.abc import Iterator
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from aerowx.llm.pieces import PieceTable, read_tokenizer
+from aerowx.llm.pieces import piece_table, read_tokenizer
 from aerowx.llm.words import blocks
 
 
@@ -30,7 +30,7 @@ def count_tokens(
     kind = read.schema["id"].dataType.simpleString()
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = PieceTable(definition.value, len)
+        table = piece_table(definition.value, len)
         for batch in batches:
             for block in blocks(batch, "text", 4 << 20):
                 texts = block.column("text").to_pylist()

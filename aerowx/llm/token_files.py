@@ -18,12 +18,20 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from aerowx.llm.pieces import PieceTable, read_tokenizer
+from aerowx.llm.pieces import piece_table, read_tokenizer
 from aerowx.llm.storage import file_system, new_file
 from aerowx.llm.words import blocks
 from aerowx.session import new_run_dir
 
 
+def short_ids(ids: list[int]) -> bytes:
+    return np.array(ids, "<u2").tobytes()
+
+
+def long_ids(ids: list[int]) -> bytes:
+    return np.array(ids, "<u4").tobytes()
+
+
 class SequenceWriter:
     """Packs ids into sequences of ``length`` and writes them in batches of ``rows`` to one file."""
 
@@ -91,10 +99,9 @@ def write_token_files(
     ordered = read.repartitionByRange("id").sortWithinPartitions("id", "text")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        width = np.dtype("<u2")
-        table = PieceTable(definition.value, lambda ids: np.array(ids, width).tobytes())
+        width, table = np.dtype("<u2"), piece_table(definition.value, short_ids)
         if table.tokenizer.get_vocab_size() > 1 << 16:
-            width = np.dtype("<u4")
+            width, table = np.dtype("<u4"), piece_table(definition.value, long_ids)
         end, part, out = np.array([end_id], width).tobytes(), TaskContext.get().partitionId(), None
         for batch in batches:
             for block in blocks(batch, "text", 4 << 20):
