@@ -19,15 +19,19 @@ def utf8_text(payload: Column) -> Column:
 STRICT_JSON = {"allowNonNumericNumbers": "false", "allowSingleQuotes": "false"}
 
 
+#: Follows a text that is checked, as an element of its own. No feed sends it.
+_END = "end of the checked text 6f1c1d0e5b9a4c0f"
+
+
 def is_json_object(text: Column) -> Column:
     """True when ``text`` is one well-formed JSON object, False otherwise (never NULL).
 
-    The text is read as the only element of an array, so that text after the object, or a
-    second object, makes it malformed. ``from_json`` alone would turn malformed text and other
-    JSON values into a row of NULL fields indistinguishable from ``{}``.
+    The text is read as the first element of an array of two. Text after the object, a second object
+    or a closing bracket would change the number of elements or hide the second one. ``from_json`` alone
+    would turn malformed text and other JSON values into a row of NULL fields indistinguishable from ``{}``.
     """
-    whole = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<string>", STRICT_JSON)
-    return F.coalesce(text.rlike(r"\A\s*\{") & (F.size(whole) == 1), F.lit(False))
+    whole = F.from_json(F.concat(F.lit("["), text, F.lit(f',"{_END}"]')), "array<string>", STRICT_JSON)
+    return F.coalesce(text.rlike(r"\A\s*\{") & (F.size(whole) == 2) & (F.get(whole, F.lit(1)) == _END), F.lit(False))
 
 
 #: What may stand before a number in a flat JSON object: marks, words and whole strings.

@@ -24,7 +24,6 @@ AIRCRAFT_SCHEMA = "struct<flight:string,lat:double,lon:double,alt_baro:double,ca
 # The same with the aircraft's identity, and with an altitude that keeps its kind: a number, or the word "ground".
 TRACKED_SCHEMA = "struct<hex:string,flight:string,lat:double,lon:double,alt_baro:variant,category:string>"
 SNAPSHOT_FIELDS = "ctime string, msg string, now string, ptime double, total double"
-SNAPSHOT_SCHEMA = f"ac array<{AIRCRAFT_SCHEMA}>, {SNAPSHOT_FIELDS}"
 
 RESPONSE_SCHEMA = "current_weather struct<temperature:double,windspeed:double,time:string>"
 
@@ -171,6 +170,12 @@ def tracked_positions(lines: DataFrame, keep=("line_no", "receiver")) -> DataFra
     )
 
 
+def current_weather(status_code, body):
+    """The current conditions in a reply of the weather service; NULL if the reply can't be used."""
+    current = F.from_json(body, RESPONSE_SCHEMA, STRICT_JSON)["current_weather"]
+    return F.when((status_code == 200) & is_json_object(body), current)
+
+
 def normalize_responses(responses: DataFrame, keep=("request_id", "city", "requested_at")) -> DataFrame:
     """Readings from stored weather service replies.
 
@@ -178,10 +183,7 @@ def normalize_responses(responses: DataFrame, keep=("request_id", "city", "reque
     ``current_weather``; takes its ``time`` as text and ``temperature``/``windspeed``
     when they are JSON numbers. Other replies drop without error.
     """
-    body = F.col("body")
-    current = F.from_json(body, RESPONSE_SCHEMA, STRICT_JSON)["current_weather"]
-    ok = (F.col("status_code") == 200) & is_json_object(body)
-    staged = _parsed_once(responses, keep, {"_cw": F.when(ok, current)})
+    staged = _parsed_once(responses, keep, {"_cw": current_weather(F.col("status_code"), F.col("body"))})
     cw = F.col("_cw")
     return staged.filter(cw.isNotNull()).select(
         *_carry(responses, keep),

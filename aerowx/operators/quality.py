@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from aerowx.functions import is_json_object, parse_event_time, utf8_text
 from aerowx.functions.jsontext import STRICT_JSON
-from aerowx.operators.messages import SNAPSHOT_SCHEMA, WEATHER_SCHEMA
+from aerowx.operators.messages import WEATHER_SCHEMA, parse_snapshot
 
 
 def weather_reasons(messages: DataFrame) -> DataFrame:
@@ -28,14 +28,12 @@ def snapshot_reasons(lines: DataFrame) -> DataFrame:
 
     An empty aircraft list is not a reason: the line is well formed and simply quiet.
     """
-    ok = is_json_object(F.col("value"))
-    parsed = F.from_json(F.col("value"), SNAPSHOT_SCHEMA, STRICT_JSON)
     reason = (
-        F.when(~ok, F.lit("malformed"))
-        .when(parsed["ac"].isNull(), F.lit("no_aircraft_list"))
-        .when(parse_event_time(parsed["now"]).isNull(), F.lit("bad_time"))
+        F.when(~is_json_object(F.col("value")), F.lit("malformed"))
+        .when(F.col("ac").isNull(), F.lit("no_aircraft_list"))
+        .when(parse_event_time(F.col("now")).isNull(), F.lit("bad_time"))
     )
-    return lines.withColumn("reason", reason)
+    return parse_snapshot(lines, keep=lines.columns).select(*lines.columns, reason.alias("reason"))
 
 
 def split_quarantine(df: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from aerowx.functions import callsign, epoch_seconds, floor_to_seconds, is_json_object, utf8_text, valid_point
 from aerowx.functions.times import seconds_between
 from aerowx.operators import quality
-from aerowx.operators.messages import parse_snapshot
+from aerowx.operators.messages import current_weather, parse_snapshot
 from aerowx.operators.eventtime import FLIGHT_MAX_DELAY_S, WEATHER_MAX_DELAY_S, with_delay, with_flight_time
 from aerowx.plans import inputs
 from aerowx.plans.enrichment import dedupe_reading_copies
@@ -105,8 +105,7 @@ def flight_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
 def response_status_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored replies per city and status code, and how many yield a usable reading."""
     resp = inputs.read_table(spark, tables_dir, inputs.RESPONSES)
-    current = F.from_json(F.col("body"), "current_weather string")["current_weather"]
-    usable = (F.col("status_code") == 200) & is_json_object(F.col("body")) & is_json_object(current)
+    usable = current_weather(F.col("status_code"), F.col("body")).isNotNull()
     return resp.groupBy("city", "status_code").agg(
         F.count(F.lit(1)).alias("responses"), F.sum(usable.cast("bigint")).alias("usable")
     )
@@ -174,20 +173,25 @@ def weather_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def _quarantine(judged: DataFrame, job: str, columns: list[str]) -> DataFrame:
+    """Writes usable rows unchanged below ``clean`` and the others with their reason below ``quarantine``."""
+    run = new_run_dir(judged.sparkSession, job)
+    clean, held = quality.split_quarantine(judged)
+    clean.write.parquet(f"{run}/clean")
+    held.select(*columns).write.parquet(f"{run}/quarantine")
+    return judged.sparkSession.read.parquet(f"{run}/quarantine")
+
+
 def quarantine_weather_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Weather messages that cannot become a usable reading, written apart with their reason."""
-    _, held = quality.split_quarantine(quality.weather_reasons(inputs.messages(spark, tables_dir)))
-    path = f"{new_run_dir(spark, 'quarantine_weather_messages')}/quarantine"
-    held.select("partition", "offset", "reason", "value").write.parquet(path)
-    return spark.read.parquet(path)
+    judged = quality.weather_reasons(inputs.messages(spark, tables_dir))
+    return _quarantine(judged, "quarantine_weather_messages", ["partition", "offset", "reason", "value"])
 
 
 def quarantine_snapshot_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Snapshot lines that cannot yield timed positions, written apart with their reason."""
-    _, held = quality.split_quarantine(quality.snapshot_reasons(inputs.lines(spark, tables_dir)))
-    path = f"{new_run_dir(spark, 'quarantine_snapshot_lines')}/quarantine"
-    held.select("line_no", "receiver", "reason", "value").write.parquet(path)
-    return spark.read.parquet(path)
+    judged = quality.snapshot_reasons(inputs.lines(spark, tables_dir))
+    return _quarantine(judged, "quarantine_snapshot_lines", ["line_no", "receiver", "reason", "value"])
 
 
 def late_rows_per_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -209,10 +213,10 @@ def late_rows_per_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def approx_distinct_flights_per_city(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Approximate distinct callsigns per nearest city, by HyperLogLog++ sketches merged map-side."""
+    """Approximate distinct callsigns per nearest city, by theta sketches merged map-side; small counts are exact."""
     pos = inputs.positions(spark, tables_dir).filter(F.col("city").isNotNull())
     named = pos.select("city", callsign(F.col("flight")).alias("flight")).filter(F.col("flight").isNotNull())
-    return named.groupBy("city").agg(F.approx_count_distinct("flight", 0.005).alias("flights_estimate"))
+    return named.groupBy("city").agg(F.theta_sketch_estimate(F.theta_sketch_agg("flight", 14)).alias("flights_estimate"))
 
 
 def approx_delay_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:

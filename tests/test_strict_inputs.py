@@ -4,13 +4,14 @@ from pyspark.sql import functions as F
 
 from aerowx.functions import is_json_object, parse_event_time
 from aerowx.operators.messages import extract_json_fields, normalize_responses, parse_snapshot, parse_weather
-from aerowx.plans import live
+from aerowx.operators.quality import snapshot_reasons
+from aerowx.plans import live, reports
 
 
 def test_only_one_whole_object_counts(spark):
     texts = {
         '{"a": 1}': True, ' {"a": {"b": [1]}} ': True, "{}": True, '{"a": 1} trailing': False, '{"a": 1}{"b": 2}': False,
-        '{"a": 1}, {"b": 2}': False, "{'a': 1}": False, "[1]": False, '"{}"': False, "": False, '{"a": ': False, "word": False,
+        '{"a": 1}, {"b": 2}': False, '{"a": 1}]': False, '{"a": 1}] junk': False, '{"a": 1}, "b"] junk': False, "{'a': 1}": False, "[1]": False, '"{}"': False, "": False, '{"a": ': False, "word": False,
     }
     table = spark.createDataFrame([(t,) for t in [*texts, None]], "text string")
     found = {r.text: r.ok for r in table.select("text", is_json_object(F.col("text")).alias("ok")).collect()}
@@ -61,3 +62,27 @@ def test_current_weather_must_be_an_object(spark):
     table = spark.createDataFrame([(i, "A", 200, b) for i, b in enumerate(bodies)], "request_id long, city string, status_code int, body string")
     found = normalize_responses(table).orderBy("request_id").collect()
     assert [(r.request_id, r.temperature, r.wind_speed, r.weather_time_raw) for r in found] == [(0, 1.5, None, "t"), (2, None, None, None)]
+
+
+def test_lines_that_give_aircraft_are_not_set_aside(spark):
+    texts = {'{"now": "2026-03-02 00:00:00", "ac": [{"flight": "A"}, 5]}': None, '{"ac": 5}': "no_aircraft_list", "{}]": "malformed", '{"ac": []}': "bad_time"}
+    lines = spark.createDataFrame([(1, t) for t in texts], "line_no long, value string")
+    assert {r.value: r.reason for r in snapshot_reasons(lines).collect()} == texts
+
+
+def test_usable_replies_are_those_that_give_a_reading(spark, tmp_path):
+    bodies = ['{"current_weather": "{}"}', '{"current_weather": {}}', '{"current_weather": {}}]']
+    replies = spark.createDataFrame([(i, "A", 200, b) for i, b in enumerate(bodies)], "request_id long, city string, status_code int, body string")
+    replies.write.parquet(f"{tmp_path}/api_responses.parquet")
+    assert [tuple(r) for r in reports.response_status_summary(spark, str(tmp_path)).collect()] == [("A", 200, 3, 1)]
+    assert normalize_responses(replies).count() == 1
+
+
+def test_clean_lines_are_passed_on(spark, small_dir, monkeypatch, tmp_path):
+    monkeypatch.setattr(reports, "new_run_dir", lambda *_: str(tmp_path))
+    held = reports.quarantine_snapshot_lines(spark, small_dir).select("line_no", "value")
+    clean = spark.read.parquet(f"{tmp_path}/clean")
+    lines = spark.read.parquet(f"{small_dir}/snapshot_lines.parquet")
+    assert clean.columns == lines.columns
+    both = clean.select("line_no", "value").unionByName(held)
+    assert both.exceptAll(lines.select("line_no", "value")).count() == 0 and both.count() == lines.count()
