@@ -24,11 +24,25 @@ BAND_UPPER_S = 60
 BUCKETS_PER_READING = 2
 
 
-def join_on_city(readings: DataFrame, positions: DataFrame, key: str = "city") -> DataFrame:
+def salted(readings: DataFrame, positions: DataFrame, salts: int) -> tuple[DataFrame, DataFrame]:
+    """Both sides with a ``_salt`` to join on too: positions are dealt over ``salts``, readings copied to each.
+
+    A hub city holds a large share of all positions but no more readings than any other. Salting
+    spreads its positions over that many tasks, and each pair still meets once.
+    """
+    dealt = F.pmod(F.xxhash64(*positions.columns), F.lit(salts)).cast("int")
+    copies = F.explode(F.sequence(F.lit(0), F.lit(salts - 1)))
+    return readings.withColumn("_salt", copies), positions.withColumn("_salt", dealt)
+
+
+def join_on_city(readings: DataFrame, positions: DataFrame, key: str = "city", salts: int = 1) -> DataFrame:
     """All (reading, position) pairs with equal, non-NULL city text; the key appears once."""
     r = readings.filter(F.col(key).isNotNull())
     p = positions.filter(F.col(key).isNotNull())
-    return r.join(p, key, "inner")
+    if salts == 1:
+        return r.join(p, key, "inner")
+    r, p = salted(r, p, salts)
+    return r.join(p, [key, "_salt"], "inner").drop("_salt")
 
 
 def _bucket_width(lower: int, upper: int) -> int:
@@ -65,8 +79,10 @@ def band_condition(r: DataFrame, p: DataFrame, lower: int, upper: int):
     difference of epoch seconds, lets a streaming join derive how long to keep state
     from the watermarks.
     """
+    salt = (r["_salt"] == p["_p_salt"]) if "_salt" in r.columns else F.lit(True)
     return (
-        (r["city"] == p["_p_city"])
+        salt
+        & (r["city"] == p["_p_city"])
         & (r["_band_bucket"] == p["_p_bucket"])
         & (p["flight_time"] >= r["weather_time"] + F.expr(f"make_dt_interval(0, 0, 0, {lower})"))
         & (p["flight_time"] <= r["weather_time"] + F.expr(f"make_dt_interval(0, 0, 0, {upper})"))
@@ -74,7 +90,7 @@ def band_condition(r: DataFrame, p: DataFrame, lower: int, upper: int):
 
 
 def position_side(p: DataFrame) -> DataFrame:
-    return p.withColumnRenamed("city", "_p_city").withColumnRenamed("_band_bucket", "_p_bucket")
+    return p.withColumnsRenamed({"city": "_p_city", "_band_bucket": "_p_bucket", "_salt": "_p_salt"})
 
 
 def _restore(p: DataFrame) -> DataFrame:
@@ -89,6 +105,7 @@ def time_band_join(
     how: str = "inner",
     readings_bound: DataFrame | None = None,
     max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+    salts: int = 1,
 ) -> DataFrame:
     """Reading/position pairs of the same city whose times lie in the band, every match kept.
 
@@ -102,17 +119,20 @@ def time_band_join(
     The readings side is broadcast when it is proven small, counted directly or bounded
     by ``readings_bound`` (a table with a row per reading, such as the raw topic);
     otherwise both sides shuffle on (city, bucket) and adaptive execution splits skewed
-    partitions.
+    partitions. Streams have no adaptive execution: there ``salts`` splits the positions of
+    each city and bucket (see ``salted``; inner joins only).
     """
-    r = band_readings(readings, lower, upper)
-    p = position_side(band_positions(positions, lower, upper))
+    r, p = band_readings(readings, lower, upper), band_positions(positions, lower, upper)
+    if salts > 1:
+        r, p = salted(r, p, salts)
+    p = position_side(p)
     r_side = broadcast_if_small(r, max_broadcast_rows, probe=readings_bound, probe_factor=BUCKETS_PER_READING)
     cond = band_condition(r_side, p, lower, upper)
     if how in ("left_semi", "left_anti"):
         return _restore(p.join(r_side, cond, how))
     pairs = r_side.join(p, cond, "inner")
     delta = (epoch_seconds(p["flight_time"]) - epoch_seconds(r_side["weather_time"])).cast("double")
-    return pairs.withColumn("delta_t", delta).drop("_band_bucket", "_p_bucket", "_p_city")
+    return pairs.withColumn("delta_t", delta).drop("_band_bucket", "_p_bucket", "_p_city", "_salt", "_p_salt")
 
 
 def flag_band_matches(

@@ -18,7 +18,7 @@ from aerowx.operators.bandjoin import (
     join_on_city as city_join,
     time_band_join as band_join,
 )
-from aerowx.operators.sizing import broadcast_if_small
+from aerowx.operators.sizing import DEFAULT_BROADCAST_ROWS
 from aerowx.plans import inputs
 
 ENRICHED_COLUMNS = [
@@ -26,6 +26,8 @@ ENRICHED_COLUMNS = [
     "flight", "lat", "lon", "alt_baro", "category", "flight_time_raw",
     "station_id", "distance_km", "flight_time", "delta_t",
 ]
+# Tasks that the positions of one city are dealt over where the readings are too many to broadcast.
+HUB_SALTS = 64
 PAIR_COLUMNS = ["partition", "offset", "line_no", "ac_index", "city", "weather_time", "flight_time", "delta_t"]
 
 
@@ -88,7 +90,8 @@ def join_on_city(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every (reading, position) pair of the same city, with no time condition."""
     readings = inputs.readings(spark, tables_dir).select("partition", "offset", "city")
     positions = inputs.positions(spark, tables_dir).select("line_no", "ac_index", "city")
-    pairs = city_join(broadcast_if_small(readings, probe=inputs.read_table(spark, tables_dir, inputs.WEATHER)), positions)
+    small = inputs.topic_bound(spark, tables_dir).count() <= DEFAULT_BROADCAST_ROWS
+    pairs = city_join(F.broadcast(readings), positions) if small else city_join(readings, positions, salts=HUB_SALTS)
     return pairs.select("partition", "offset", "line_no", "ac_index", "city")
 
 

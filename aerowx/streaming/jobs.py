@@ -20,6 +20,8 @@ from aerowx.streaming.feeds import position_stream, reading_stream
 from aerowx.streaming.history import KeyedTable
 
 ENRICH_TRIGGER = {"processingTime": "10 seconds"}
+#: Tasks that one city's positions within a time bucket are dealt over in a stream.
+CITY_SALTS = 8
 
 
 def weather_ingest(messages: DataFrame, sink: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
@@ -52,13 +54,16 @@ def dual_feed_ingest(
     return wq, fq
 
 
-def stream_band_join(readings: DataFrame, positions: DataFrame, lower: int = BAND_LOWER_S, upper: int = BAND_UPPER_S) -> DataFrame:
+def stream_band_join(
+    readings: DataFrame, positions: DataFrame, lower: int = BAND_LOWER_S, upper: int = BAND_UPPER_S, salts: int = 1
+) -> DataFrame:
     """Stream-stream band join of watermarked readings and positions.
 
-    The join keys are (city, time bucket) and the band is stated on the event-time
-    columns, so Spark evicts join state once the watermarks pass the band.
+    The join keys are (city, time bucket, salt) and the band is stated on the event-time
+    columns, so Spark evicts join state once the watermarks pass the band. With ``salts``, each
+    reading is kept that often, and a hub city's positions are split over as many tasks.
     """
-    return time_band_join(readings, positions, lower, upper)
+    return time_band_join(readings, positions, lower, upper, salts=salts)
 
 
 def positions_ingest(
@@ -175,6 +180,7 @@ def enrich_flights_job(
     flight_max_delay_s: int | None = None,
     lower: int = BAND_LOWER_S,
     upper: int = BAND_UPPER_S,
+    salts: int = CITY_SALTS,
 ) -> StreamingQuery:
     """The live enrichment: topic records and feed lines in, enriched pairs appended to ``sink``.
 
@@ -187,7 +193,7 @@ def enrich_flights_job(
     flight_delay = FLIGHT_MAX_DELAY_S if flight_max_delay_s is None else flight_max_delay_s
     readings = reading_stream(messages, max_delay_s=weather_delay)
     positions = position_stream(lines, sites, max_delay_s=flight_delay)
-    pairs = stream_band_join(readings, positions, lower, upper).select(*ENRICHED_OUTPUT)
+    pairs = stream_band_join(readings, positions, lower, upper, salts).select(*ENRICHED_OUTPUT)
     return append_sink(pairs, sink, checkpoint, trigger=trigger)
 
 
