@@ -18,7 +18,7 @@ import numpy as np
 LOOSE_SPACE = re.compile(r" (?:\s|\Z)")
 PIECE_START = re.compile(r" (?=\S)")
 #: Pieces remembered at a time by one worker.
-MOST_PIECES = 1_000_000
+MOST_PIECES = 800_000
 #: Pieces encoded as one text.
 TOGETHER = 100
 

@@ -104,7 +104,7 @@ def write_token_files(
             width, table = np.dtype("<u4"), piece_table(definition.value, long_ids)
         end, part, out = np.array([end_id], width).tobytes(), TaskContext.get().partitionId(), None
         for batch in batches:
-            for block in blocks(batch, "text", 4 << 20):
+            for block in blocks(batch, "text", 1 << 20):
                 out = out or SequenceWriter(folder, length, rows, width)
                 pieces = [table.split(t) for t in block.column("text").to_pylist()]
                 table.learn({piece for p in pieces for piece in p[1:]})
