@@ -10,11 +10,11 @@ from aerowx.operators import messages as msg
 from aerowx.operators.bandjoin import time_band_join
 from aerowx.operators.sites import nearest_site, pairwise_site_label
 
-# Points near three Catalan cities, with their tie-break priorities; the first lies well north of its city.
+# Three sites invented for the tests, with their tie-break priorities.
 SITES = [
-    (1, "Barcelona", 41.9774, 2.08, 3),
-    (2, "Girona", 41.9028, 2.8214, 2),
-    (3, "Tarragona", 41.1184, 1.25, 1),
+    (1, "Arvik", 50.5, 7.0, 3),
+    (2, "Belmar", 50.4, 7.8, 2),
+    (3, "Corda", 49.6, 6.2, 1),
 ]
 SITE_SCHEMA = "station_id bigint, city string, lat double, lon double, priority int"
 
@@ -60,9 +60,9 @@ def test_callsign(spark):
         ((0, 0), (1, 0), 111.195),
         ((0, 179.5), (0, -179.5), 111.195),
         ((0, 0), (0, 180), 20015.087),
-        ((41.9774, 2.08), (41.9028, 2.8214), 61.881),
-        ((41.9774, 2.08), (41.1184, 1.25), 117.872),
-        ((41.9028, 2.8214), (41.1184, 1.25), 157.247),
+        ((50.5, 7.0), (50.4, 7.8), 57.724),
+        ((50.5, 7.0), (49.6, 6.2), 115.228),
+        ((50.4, 7.8), (49.6, 6.2), 144.878),
     ],
 )
 def test_haversine(spark, a, b, km):
@@ -84,11 +84,11 @@ def _sites(spark):
 
 def test_nearest_site_rules(spark):
     pts = spark.createDataFrame(
-        [(1, 41.9774, 2.08), (2, 41.9028, 2.8214), (3, 41.1184, 1.25), (4, None, 1.0), (5, float("nan"), 1.0)],
+        [(1, 50.5, 7.0), (2, 50.4, 7.8), (3, 49.6, 6.2), (4, None, 1.0), (5, float("nan"), 1.0)],
         "id int, lat double, lon double",
     )
     got = {r.id: r.city for r in nearest_site(pts, _sites(spark)).collect()}
-    assert got == {1: "Barcelona", 2: "Girona", 3: "Tarragona", 4: None, 5: None}
+    assert got == {1: "Arvik", 2: "Belmar", 3: "Corda", 4: None, 5: None}
 
 
 def test_nearest_site_ties_follow_priority_then_id(spark):
@@ -127,10 +127,10 @@ def test_grid_index_equals_inline_search(spark):
 def test_pairwise_label_is_not_a_minimum(spark):
     # Positions at the three made-up airport points, plus one without coordinates.
     pts = spark.createDataFrame(
-        [(1, 41.9774, 2.08), (2, 41.9028, 2.8214), (3, 41.1184, 1.25), (4, None, 2.0)], "id int, lat double, lon double"
+        [(1, 50.5, 7.0), (2, 50.4, 7.8), (3, 49.6, 6.2), (4, None, 2.0)], "id int, lat double, lon double"
     )
     got = {r.id: r.city for r in pairwise_site_label(pts, _sites(spark)).collect()}
-    assert got == {1: "Barcelona", 2: "Barcelona", 3: "Barcelona", 4: None}
+    assert got == {1: "Arvik", 2: "Arvik", 3: "Arvik", 4: None}
 
 
 def _band_rows(spark, deltas, lower=-1800, upper=60):
