@@ -20,13 +20,11 @@ from aerowx.llm.storage import stored
 from aerowx.llm.words import blocks
 
 #: Characters in an n-gram, and slots that n-grams are hashed to (a power of two).
-GRAM, SLOTS = 5, 1 << 18
+GRAM, SLOTS = 6, 1 << 18
 #: Labelled texts used for training at most; with more, those with the smallest hashes of their ids.
 TRAINING_ROWS = 20_000
 #: Pseudo-count of texts, split like the classes: an n-gram seen in few texts has a ratio near zero.
 SMOOTHING = 20.0
-#: Slots whose scaled weight is smaller do not count towards a score.
-LEAST_WEIGHT = 1e-3
 
 
 class Model(NamedTuple):
@@ -137,7 +135,7 @@ def train(
     text_column: str = "text",
     label_column: str = "toxic",
     steps: int = 25,
-    penalty: float = 3e-3,
+    penalty: float = 1e-2,
 ) -> Model:
     """Fits the classifier. Rows without text, id or a label of 0 or 1 are no examples.
 
@@ -163,9 +161,8 @@ def train(
 
 
 def scores(texts: pa.Array, model: Model) -> np.ndarray:
-    text, slot = grams(texts)
-    heavy = np.abs(model.weights[slot]) >= LEAST_WEIGHT
-    text, slot = present(text[heavy], slot[heavy])
+    """The model's probability for each text, from all of its n-grams."""
+    text, slot = present(*grams(texts))
     margin = model.bias + np.bincount(text, model.weights[slot], len(texts))
     return 1 / (1 + np.exp(-np.clip(margin, -500, 500)))
 
