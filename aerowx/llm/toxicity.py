@@ -33,15 +33,18 @@ class Model(NamedTuple):
 
 
 def grams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """(text, slot) of every character n-gram of all texts, lower-cased; each text is set between spaces."""
-    padded = [f"  {t.lower()}  " for t in texts.fill_null("").to_pylist()]
+    """(text, slot) of every character n-gram of each text, lower-cased and set between spaces; every text has one."""
+    margin = " " * -(-GRAM // 2)
+    padded = [f"{margin}{t.lower()}{margin}" for t in texts.fill_null("").to_pylist()]
     points = np.frombuffer("".join(padded).encode("utf-32-le", "surrogatepass"), np.uint32)
     sizes = np.fromiter(map(len, padded), np.int64, len(padded))
     code = np.zeros(max(0, len(points) - GRAM + 1), np.uint32)
     for k in range(GRAM):
         code = (code ^ points[k : k + len(code)]) * np.uint32(0x9E3779B1)
         code ^= code >> np.uint32(15)
-    return np.repeat(np.arange(len(padded)), sizes)[: len(code)], code & np.uint32(SLOTS - 1)
+    text = np.repeat(np.arange(len(padded)), sizes)
+    inside = text[: len(code)] == text[GRAM - 1 :]
+    return text[: len(code)][inside], code[inside] & np.uint32(SLOTS - 1)
 
 
 def present(text: np.ndarray, slot: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -1,5 +1,9 @@
 """The classifier's accuracy on labels it has not seen, and its answers for odd rows."""
 
+import math
+
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from aerowx.llm import toxicity
@@ -16,6 +20,23 @@ def test_held_out_accuracy(spark):
     assert hits / sum(r.toxic for r in rows) > 0.6  # four in ten labelled toxic here hold no insult
 
 
+def slot(gram):
+    code = 0
+    for letter in gram:
+        code = ((code ^ ord(letter)) * 0x9E3779B1) % 2**32
+        code ^= code >> 15
+    return code % toxicity.SLOTS
+
+
+def test_scores_are_those_of_the_whole_model(odd_texts):
+    weights = np.random.default_rng(6).normal(0, 1e-3, toxicity.SLOTS)  # many small ones add up
+    found = toxicity.scores(pa.array(odd_texts), toxicity.Model(weights, -0.25))
+    for text, score in zip(odd_texts, found, strict=True):
+        padded = f"   {(text or '').lower()}   "
+        slots = {slot(padded[i : i + toxicity.GRAM]) for i in range(len(padded) - toxicity.GRAM + 1)}
+        assert score == pytest.approx(1 / (1 + math.exp(0.25 - sum(weights[s] for s in slots))), abs=1e-9), text
+
+
 def test_odd_rows(spark, documents, odd_texts):
     docs = documents([*odd_texts, *["a vile insult here"] * 30, *["a kind word here"] * 30])
     labels = spark.createDataFrame(
