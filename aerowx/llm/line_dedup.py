@@ -21,8 +21,11 @@ from aerowx.llm.storage import stored
 from aerowx.llm.words import Words, blocks, distinct, mix, shingles, split_words
 
 WIDTH, THRESHOLD = 5, 0.8
-#: Elements that a block of text must repeat to be counted as frequent, and the most that are ranked.
-FREQUENT, RANKED = 8, 20_000
+#: Leading bits of an element's code. Elements that share them are counted together, so the counts have a fixed size.
+COUNTED_BITS = 22
+REST = np.uint64(64 - COUNTED_BITS)
+#: Rows that the counts are cut into while they are summed.
+PARTS = 64
 
 
 def lines(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
@@ -31,29 +34,40 @@ def lines(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return split.flatten(), np.repeat(np.arange(len(split)), np.diff(split.offsets.to_numpy()))
 
 
-def frequent_elements(docs: DataFrame) -> np.ndarray:
-    """The most frequent elements of the corpus, rarest first."""
+def rarity_ranks(docs: DataFrame) -> np.ndarray:
+    """For the leading bits of a code, their rank by how often the whole corpus has elements with them, rarest first."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(1 << COUNTED_BITS, np.int64)
         for batch in batches:
             for block in blocks(batch, "text"):
-                code, n = np.unique(shingles(split_words(lines(block.column("text"))[0]), WIDTH).code, return_counts=True)
-                often = n >= FREQUENT
-                yield pa.RecordBatch.from_arrays([pa.array(code[often].view(np.int64)), pa.array(n[often])], ["code", "n"])
+                code = shingles(split_words(lines(block.column("text"))[0]), WIDTH).code
+                np.add.at(total, (code >> REST).astype(np.int64), 1)
+        for i, part in enumerate(np.split(total, PARTS)):
+            if part.any():
+                yield pa.RecordBatch.from_arrays([pa.array([i], pa.int32()), pa.array([part.tobytes()])], ["part", "counts"])
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for i, counts in zip(batch.column("part").to_pylist(), batch.column("counts"), strict=True):
+                totals[i] = totals.get(i, 0) + np.frombuffer(counts.as_buffer(), np.int64)
+        for i, part in totals.items():
+            yield pa.RecordBatch.from_arrays([pa.array([i], pa.int32()), pa.array([part.tobytes()])], ["part", "counts"])
 
-    counts = docs.select("text").mapInArrow(count, "code long, n long").groupBy("code").agg(F.sum("n").alias("n"))
-    top = counts.orderBy(F.desc("n"), "code").limit(RANKED).toPandas()
-    return top["code"].to_numpy(np.int64).view(np.uint64)[::-1].copy()
+    kind = "part int, counts binary"
+    total = np.zeros((PARTS, (1 << COUNTED_BITS) // PARTS), np.int64)
+    for found in docs.select("text").mapInArrow(count, kind).repartition("part").mapInArrow(add, kind).collect():
+        total[found.part] = np.frombuffer(found.counts, np.int64)
+    ranks = np.empty(1 << COUNTED_BITS, np.uint32)
+    ranks[np.argsort(total.ravel(), kind="stable")] = np.arange(1 << COUNTED_BITS, dtype=np.uint32)
+    return ranks
 
 
-def by_rarity(sets: Words, frequent: np.ndarray) -> Words:
-    """Each set's elements, the rare ones first by code, then the frequent ones by their counts."""
-    place = np.argsort(frequent)
-    near = np.minimum(np.searchsorted(frequent[place], sets.code), max(0, len(frequent) - 1))
-    known = frequent[place][near] == sets.code if len(frequent) else np.zeros(len(sets.code), bool)
-    rank = np.where(known, place[near] + 1, 0) if len(frequent) else np.zeros(len(sets.code), np.int64)
-    owner = np.repeat(np.arange(len(sets.first) - 1), np.diff(sets.first))
-    return Words(sets.code[np.lexsort((sets.code, rank, owner))], sets.first)
+def by_rarity(sets: Words, ranks: np.ndarray) -> Words:
+    """The elements with new codes, rare ones the smaller: the leading bits give way to their rank, so none coincide."""
+    rest = sets.code & np.uint64((1 << int(REST)) - 1)
+    return Words((ranks[(sets.code >> REST).astype(np.int64)].astype(np.uint64) << REST) | rest, sets.first)
 
 
 def set_digests(sets: Words) -> np.ndarray:
@@ -62,56 +76,52 @@ def set_digests(sets: Words) -> np.ndarray:
     return mix(sums[sets.first[1:]] - sums[sets.first[:-1]]).view(np.int64)
 
 
-def line_table(docs: DataFrame) -> DataFrame:
-    """``row``, ``line`` number, ``size`` and ``digest`` of the set of every line with words."""
+def line_table(docs: DataFrame, ranks: np.ndarray, threshold: float) -> DataFrame:
+    """``row``, ``line`` number, ``size``, ``digest`` and ``prefix`` of the set of every line with words.
+
+    Of equal sets in a block of text only one has its prefix, the rarest elements in order; the others have null.
+    """
+    ranked = docs.sparkSession.sparkContext.broadcast(ranks)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in blocks(batch, "text"):
                 text, owner = lines(block.column("text"))
                 number = np.arange(len(owner)) - np.searchsorted(owner, owner)
-                sets = distinct(shingles(split_words(text), WIDTH))
-                size = np.diff(sets.first)
-                full = size > 0
-                columns = [block.column("row").take(pa.array(owner[full])), *map(pa.array, (number[full].astype(np.int32), size[full].astype(np.int32), set_digests(sets)[full]))]
-                yield pa.RecordBatch.from_arrays(columns, ["row", "line", "size", "digest"])
-
-    return docs.select("row", "text").mapInArrow(read, "row struct<id:long,text:long>, line int, size int, digest long")
-
-
-def prefix_table(docs: DataFrame, frequent: np.ndarray, threshold: float) -> DataFrame:
-    """``digest``, ``size``, prefix ``element`` and its ``place``, once for each distinct line of a block of text."""
-    ranked = docs.sparkSession.sparkContext.broadcast(frequent)
-
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for block in blocks(batch, "text"):
-                sets = distinct(shingles(split_words(lines(block.column("text"))[0]), WIDTH))
-                digest, size = set_digests(sets), np.diff(sets.first)
-                _, once = np.unique(digest, return_index=True)
-                prefix = np.zeros(len(size), np.int64)
-                prefix[once] = np.where(size > 0, size - np.ceil(threshold * size - 1e-9).astype(np.int64) + 1, 0)[once]
-                ordered = by_rarity(sets, ranked.value)
-                owner = np.repeat(np.arange(len(size)), prefix)
-                place = np.arange(len(owner)) - np.repeat(np.cumsum(prefix) - prefix, prefix)
-                element = ordered.code[ordered.first[owner] + place].view(np.int64)
-                columns = [pa.array(digest[owner]), pa.array(size[owner].astype(np.int32)), pa.array(element), pa.array(place.astype(np.int32))]
-                yield pa.RecordBatch.from_arrays(columns, ["digest", "size", "element", "place"])
-
-    return docs.select("text").mapInArrow(read, "digest long, size int, element long, place int")
-
-
-def candidates(prefixes: DataFrame, threshold: float) -> DataFrame:
+                sets = distinct(by_rarity(shingles(split_words(text), WIDTH), ranked.value))
+                full = np.flatnonzero(np.diff(sets.first))
+                size, digest = np.diff(sets.first)[full], set_digests(sets)[full]
+                once = np.zeros(len(full), bool)
+                once[np.unique(digest, return_index=True)[1]] = True
+                length = np.where(once, size - np.ceil(threshold * size - 1e-9).astype(np.int64) + 1, 0)
+                ends = np.concatenate([[0], np.cumsum(length)])
+                place = np.arange(ends[-1]) - np.repeat(ends[:-1], length)
+                element = sets.code[np.repeat(sets.first[full], length) + place].view(np.int64)
+                prefix = pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(element), mask=pa.array(~once))
+                columns = [block.column("row").take(pa.array(owner[full])), *map(pa.array, (number[full].astype(np.int32), size.astype(np.int32), digest)), prefix]
+                yield pa.RecordBatch.from_arrays(columns, ["row", "line", "size", "digest", "prefix"])
+
+    kinds = "row struct<id:long,text:long>, line int, size int, digest long, prefix array<long>"
+    return docs.select("row", "text").mapInArrow(read, kinds)
+
+
+def candidates(table: DataFrame, threshold: float) -> DataFrame:
     """``digest`` and the ``work`` it takes part in, for lines that share a prefix element with one of matching length."""
+    prefixes = table.filter("prefix is not null").select("digest", "size", F.posexplode("prefix").alias("place", "element"))
     prefixes = prefixes.repartition("element").dropDuplicates(["element", "digest"])
-    alike = Window.partitionBy("element")
-    by_size = alike.orderBy("size", "digest")
+    by_size = Window.partitionBy("element").orderBy("size", "digest")
     before, after = F.lag("size").over(by_size), F.lead("size").over(by_size)
     near = (before >= threshold * F.col("size") - 1e-9) | (F.col("size") >= threshold * after - 1e-9)
-    found = prefixes.withColumns({"members": F.count("*").over(alike), "near": near}).filter("near")
+    found = stored(prefixes.withColumn("near", near).filter("near").drop("near", "size"), "shared-elements")
+    # Near copies share most elements. Of groups with the same members one is enough: that of the element
+    # which comes first in all of them, as the position filter needs.
+    groups = found.groupBy("element").agg(
+        F.count("*").alias("members"), F.bit_xor(F.xxhash64("digest")).alias("content"), F.sum("place").alias("places")
+    )
+    groups = groups.groupBy("content", "members").agg(F.min(F.struct("places", "element"))["element"].alias("element"))
     pieces = block_pairs(F.col("element"), F.col("members"), F.col("digest"))
     pieces = F.transform(pieces, lambda w: F.struct(w["task"], w["own"], w["other"], F.col("place")))
-    work = found.select("digest", pieces.alias("work"))
+    work = found.join(groups.select("element", "members"), "element").select("digest", pieces.alias("work"))
     return work.groupBy("digest").agg(F.flatten(F.collect_list("work")).alias("work"))
 
 
@@ -182,9 +192,9 @@ def repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_column: str
     come first, ids that aren't whole numbers are ordered by hash, and rows equal in id and text count as one.
     """
     read = numbered(docs, id_column, text_column)
-    table = stored(line_table(read), "lines")
+    table = stored(line_table(read, rarity_ranks(read), threshold), "lines")
     firsts = table.groupBy("digest").agg(F.min(F.struct("row", "line")).alias("first"))
-    work = stored(candidates(prefix_table(read, frequent_elements(read), threshold), threshold), "line-candidates")
+    work = stored(candidates(table, threshold), "line-candidates")
     found = work.join(firsts, "digest").select(F.col("first.row").alias("row"), F.struct("first.line", "digest", "first", "work").alias("found"))
     found = found.groupBy("row").agg(F.collect_list("found").alias("found"))
     later = stored(verified(read.select("row", "text").join(found, "row"), threshold), "later-lines").withColumn("matched", F.lit(True))

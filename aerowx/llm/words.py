@@ -84,7 +84,10 @@ def distinct(codes: Words) -> Words:
     if not len(codes.code):
         return codes
     owner = np.repeat(np.arange(len(codes.first) - 1), np.diff(codes.first))
-    order = np.lexsort((codes.code, owner))
+    # sorting codes and then (owner, place among all codes) is several times faster than np.lexsort
+    order = np.argsort(codes.code)
+    place = np.sort((owner[order] << 32) | np.arange(len(order)))
+    order = order[place & 0xFFFFFFFF]
     code = codes.code[order]
     new = np.ones(len(code), bool)
     new[1:] = (code[1:] != code[:-1]) | (owner[1:] != owner[:-1])
