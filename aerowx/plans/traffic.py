@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerowx.functions import callsign, epoch_seconds, floor_to_seconds
+from aerowx.operators import flights
 from aerowx.operators import landings as ground
 from aerowx.operators.asof import asof_join
 from aerowx.operators.conflicts import callsign_conflicts
@@ -54,6 +55,13 @@ def landing_weather_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def flight_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every flight of every aircraft: from which station to which, and when."""
+    positions = tracked(spark, tables_dir)
+    times = stored(ground.ground_times(positions), "ground-times")
+    return flights.flight_log(times, positions, inputs.sites(spark, tables_dir))
+
+
 def destination_hit_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How often an aircraft lands at the city it is nearest to, by the time left to its landing."""
     positions, sites = tracked(spark, tables_dir), inputs.sites(spark, tables_dir)

@@ -56,6 +56,29 @@ ranked AS (
 )
 SELECT hex, landing_time, flight, station_id, city, weather_time, temperature, wind_speed FROM ranked WHERE n = 1"""
 
+FLIGHT_LOG_SQL = f"""WITH {_LANDINGS},
+legs AS (SELECT *, count(*) FILTER (standing) OVER (PARTITION BY hex ORDER BY flight_time) AS leg FROM states),
+flown AS (
+  SELECT hex, leg, min(flight_time) FILTER (NOT standing) AS first_airborne, max(flight_time) FILTER (NOT standing) AS last_airborne
+  FROM legs GROUP BY ALL HAVING count(*) FILTER (NOT standing) >= 2
+),
+stands AS (SELECT hex, flight_time, arg_min(k, (line_no, ac_index)) AS k FROM known k WHERE on_ground GROUP BY ALL),
+placed AS (
+  SELECT hex, leg, flight_time, {_NEAREST.format(column='station_id', lat='k.lat', lon='k.lon')} AS station_id
+  FROM stands JOIN legs USING (hex, flight_time)
+),
+names AS (
+  SELECT hex, leg, nullif(regexp_replace(flight, '^\\s+|\\s+$', '', 'g'), '') AS callsign, count(*) AS n
+  FROM known JOIN legs USING (hex, flight_time) WHERE NOT standing GROUP BY ALL
+),
+commonest AS (
+  SELECT *, row_number() OVER (PARTITION BY hex, leg ORDER BY n DESC, callsign) AS place FROM names WHERE callsign IS NOT NULL
+)
+SELECT f.hex, first_airborne, last_airborne, c.callsign AS flight, a.flight_time AS takeoff_time, a.station_id AS from_station_id,
+  b.flight_time AS landing_time, b.station_id AS to_station_id
+FROM flown f LEFT JOIN placed a ON a.hex = f.hex AND a.leg = f.leg LEFT JOIN placed b ON b.hex = f.hex AND b.leg = f.leg + 1
+LEFT JOIN commonest c ON c.hex = f.hex AND c.leg = f.leg AND c.place = 1"""
+
 DESTINATION_HIT_RATE_SQL = f"""WITH {_LANDINGS},
 bound AS (
   SELECT k.*, l.landing_time, l.city AS landed_at FROM known k ASOF JOIN landings l ON k.hex = l.hex AND k.flight_time < l.landing_time
