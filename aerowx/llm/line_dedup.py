@@ -22,10 +22,10 @@ from aerowx.llm.words import Words, blocks, distinct, mix, shingles, split_words
 
 WIDTH, THRESHOLD = 5, 0.8
 #: Leading bits of an element's code. Elements that share them are counted together, so the counts have a fixed size.
-COUNTED_BITS = 22
+COUNTED_BITS = 20
 REST = np.uint64(64 - COUNTED_BITS)
 #: Rows that the counts are cut into while they are summed.
-PARTS = 64
+PARTS = 16
 
 
 def lines(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
@@ -108,7 +108,11 @@ def line_table(docs: DataFrame, ranks: np.ndarray, threshold: float) -> DataFram
 def candidates(table: DataFrame, threshold: float) -> DataFrame:
     """``digest`` and the ``work`` it takes part in, for lines that share a prefix element with one of matching length."""
     prefixes = table.filter("prefix is not null").select("digest", "size", F.posexplode("prefix").alias("place", "element"))
-    prefixes = prefixes.repartition("element").dropDuplicates(["element", "digest"])
+    # one number for size and place keeps the rows of the largest shuffle small
+    both = (F.shiftleft(F.col("size").cast("long"), 32) + F.col("place")).alias("both")
+    prefixes = prefixes.select("element", "digest", both).repartition("element").groupBy("element", "digest").agg(F.min("both").alias("both"))
+    size, place = F.shiftright("both", 32).cast("int"), F.col("both").bitwiseAND(F.lit((1 << 32) - 1)).cast("int")
+    prefixes = prefixes.select("element", "digest", size.alias("size"), place.alias("place"))
     by_size = Window.partitionBy("element").orderBy("size", "digest")
     before, after = F.lag("size").over(by_size), F.lead("size").over(by_size)
     near = (before >= threshold * F.col("size") - 1e-9) | (F.col("size") >= threshold * after - 1e-9)
