@@ -1,9 +1,10 @@
 """Joins documents whose sets of five-word shingles have a Jaccard similarity of 0.8 or more.
 
-Candidates come from MinHash LSH banding: each text has ``BANDS`` keys, each a hash of as many MinHash
-values, and texts with an equal key are candidates. A key covers the most values, up to ``DEPTH``, with which
-a pair at the threshold still meets in some band with the target recall. All candidates are then verified exactly.
-Texts with equal words are joined beforehand and take part once.
+Candidates come from a MinHash LSH forest. Each text has a label in each of ``TREES`` trees: ``DEPTH`` MinHash
+values of ``BITS`` bits, the first in the highest bits, so that labels in order are a prefix trie. Texts that share
+a prefix in some tree are candidates. The prefix begins at the whole label and is shortened until enough of the
+links planted for the purpose are met: altered copies of the corpus's own texts, just similar enough to count.
+All candidates are then verified exactly. Texts with equal words are joined beforehand and take part once.
 """
 
 from __future__ import annotations
@@ -21,28 +22,38 @@ from aerowx.llm.storage import stored
 from aerowx.llm.words import Words, blocks, distinct, mix, shingles, split_words
 
 WIDTH, THRESHOLD = 5, 0.8
-BANDS, DEPTH, RECALL = 16, 8, 0.999
+TREES, DEPTH, BITS, RECALL = 16, 6, 10, 0.9995
+#: One text in so many, by its words, gets a planted copy. Shorter texts than this many shingles get none, as
+#: they can't be altered finely enough to end up near the threshold.
+AUDITED, LEAST_SHINGLES = 8, 50
 
 
-def band_length(threshold: float, recall: float) -> int:
-    """The most MinHash values a key can cover so that a pair at the threshold meets in at least one band with the target recall."""
-    length = DEPTH
-    while length > 1 and 1 - (1 - threshold**length) ** BANDS < recall:
-        length -= 1
-    return length
-
-
-def band_keys(sets: Words, length: int) -> np.ndarray:
-    """For each text (none may be empty) and band, a code of ``length`` MinHash values."""
+def labels(sets: Words) -> np.ndarray:
+    """For each text (none may be empty) and tree, its label."""
     rng = np.random.default_rng(5)
-    keys = np.empty((len(sets.first) - 1, BANDS), np.uint64)
-    for band in range(BANDS):
-        key = np.full(len(keys), band + 1, np.uint64)
-        for _ in range(length):
+    found = np.zeros((len(sets.first) - 1, TREES), np.uint64)
+    for tree in range(TREES if len(found) else 0):
+        for _ in range(DEPTH):
             salt, factor = rng.integers(0, 1 << 63, 2, np.uint64)
-            key = mix(key ^ np.minimum.reduceat((sets.code ^ salt) * (factor | np.uint64(1)), sets.first[:-1]))
-        keys[:, band] = key
-    return keys
+            least = np.minimum.reduceat((sets.code ^ salt) * (factor | np.uint64(1)), sets.first[:-1])
+            found[:, tree] = (found[:, tree] << np.uint64(BITS)) | (mix(least) >> np.uint64(64 - BITS))
+    return found
+
+
+def altered(sets: Words, threshold: float) -> Words:
+    """A copy of each set of codes with as many of them replaced as the threshold allows."""
+    sizes = np.diff(sets.first)
+    owner = np.repeat(np.arange(len(sizes)), sizes)
+    order = np.lexsort((mix(sets.code ^ np.uint64(11)), owner))
+    replaced = np.arange(len(order)) - sets.first[owner] < np.floor(sizes * (1 - threshold) / (1 + threshold))[owner]
+    code = sets.code[order]
+    return Words(np.where(replaced, mix(mix(code ^ np.uint64(13))), code), sets.first)
+
+
+def planted_meetings(sets: Words, threshold: float) -> np.ndarray:
+    """For each set and prefix length from 1, the number of trees in which it meets its altered copy."""
+    apart = labels(sets) ^ labels(altered(sets, threshold))
+    return np.stack([(apart >> np.uint64(BITS * (DEPTH - n)) == 0).sum(axis=1) for n in range(1, DEPTH + 1)], axis=1)
 
 
 def word_digests(words: Words) -> np.ndarray:
@@ -52,8 +63,11 @@ def word_digests(words: Words) -> np.ndarray:
     return mix(sums[words.first[1:]] - sums[words.first[:-1]])
 
 
-def signatures(docs: DataFrame, length: int) -> DataFrame:
-    """``id``, ``text_hash``, ``digest`` and ``keys`` per document; the last two are null for texts without words."""
+def signatures(docs: DataFrame, threshold: float) -> DataFrame:
+    """``id``, ``text_hash``, ``digest``, ``labels`` and ``met`` per document.
+
+    ``digest`` is null for texts without words, and ``met``, the planted meetings, for all that are not audited.
+    """
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -62,16 +76,38 @@ def signatures(docs: DataFrame, length: int) -> DataFrame:
                 full = np.diff(words.first) > 0
                 first = np.append(words.first[:-1][full], words.first[-1])
                 words = Words(words.code, first)
-                digest, keys = np.zeros(len(full), np.int64), np.zeros((len(full), BANDS), np.int64)
+                digest, trees = np.zeros(len(full), np.int64), np.zeros((len(full), TREES), np.int64)
+                met: list[list[int] | None] = [None] * len(full)
                 if full.any():
-                    digest[full] = word_digests(words).view(np.int64)
-                    keys[full] = band_keys(shingles(words, WIDTH), length).view(np.int64)
-                lists = pa.FixedSizeListArray.from_arrays(pa.array(keys.ravel()), BANDS).cast(pa.list_(pa.int64()))
-                columns = [block.column("id"), block.column("text_hash"), pa.array(digest, mask=~full), lists]
-                yield pa.RecordBatch.from_arrays(columns, ["id", "text_hash", "digest", "keys"])
+                    codes, sets = word_digests(words), shingles(words, WIDTH)
+                    digest[full], trees[full] = codes.view(np.int64), labels(sets).view(np.int64)
+                    audited = np.flatnonzero((codes % np.uint64(AUDITED) == 0) & (np.diff(sets.first) >= LEAST_SHINGLES))
+                    parts = [sets.code[sets.first[t] : sets.first[t + 1]] for t in audited]
+                    if parts:
+                        some = distinct(Words(np.concatenate(parts), np.cumsum([0, *map(len, parts)])))
+                        for row, counts in zip(np.flatnonzero(full)[audited], planted_meetings(some, threshold).tolist(), strict=True):
+                            met[row] = counts
+                lists = pa.FixedSizeListArray.from_arrays(pa.array(trees.ravel()), TREES).cast(pa.list_(pa.int64()))
+                columns = [block.column("id"), block.column("text_hash"), pa.array(digest, mask=~full), lists, pa.array(met, pa.list_(pa.int64()))]
+                yield pa.RecordBatch.from_arrays(columns, ["id", "text_hash", "digest", "labels", "met"])
 
     kind = docs.schema["id"].dataType.simpleString()
-    return docs.mapInArrow(sign, f"id {kind}, text_hash long, digest long, keys array<long>")
+    return docs.mapInArrow(sign, f"id {kind}, text_hash long, digest long, labels array<long>, met array<long>")
+
+
+def forest_recall(signed: DataFrame) -> list[float]:
+    """The measured recall of links at the threshold, for each prefix length from 1.
+
+    It follows from the share of trees in which planted links meet. One further link that never meets
+    is counted in, so that few audited texts make it cautious; without any it is 0.
+    """
+    sums = signed.filter("met is not null").agg(F.count("*"), *[F.sum(F.get("met", F.lit(n))) for n in range(DEPTH)]).first()
+    return [1 - (1 - (met or 0) / (TREES * (sums[0] + 1))) ** TREES for met in sums[1:]]
+
+
+def prefix_length(recalls: list[float], recall: float) -> int:
+    """The longest prefix that reaches the recall; half a label if the measure shows none that does."""
+    return max((n for n, found in enumerate(recalls, 1) if found >= recall), default=DEPTH // 2)
 
 
 def verified_links(members: DataFrame, threshold: float) -> DataFrame:
@@ -93,8 +129,8 @@ def verified_links(members: DataFrame, threshold: float) -> DataFrame:
                     columns = [*(c.slice(begin, 500) for c in work), *(c.take(part) for c in per_text)]
                     yield pa.RecordBatch.from_arrays(columns, names)
 
-    names = ["task", "own", "other", "band", "digest", "copies", "keys", "codes"]
-    kinds = "task long, own int, other int, band int, digest long, copies long, keys array<long>, codes binary"
+    names = ["task", "own", "other", "tree", "digest", "copies", "keys", "codes"]
+    kinds = "task long, own int, other int, tree int, digest long, copies long, keys array<long>, codes binary"
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group in tasks(batches):
@@ -106,11 +142,11 @@ def verified_links(members: DataFrame, threshold: float) -> DataFrame:
             own, across = group["own"].to_numpy(), (group["own"].to_numpy() != group["other"].to_numpy()).any()
             if across:  # pairs within a block have a task of their own
                 i, j = i[own[i] != own[j]], j[own[i] != own[j]]
-            # a pair that shares keys in several bands counts in the first of them
-            keys = np.array(group["keys"].to_pylist())[:, : group["band"][0].as_py()]
+            # a pair that shares prefixes in several trees counts in the first of them
+            keys = np.array(group["keys"].to_pylist())[:, : group["tree"][0].as_py()]
             new = np.ones(len(i), bool)
-            for band in keys.T:
-                new &= band[i] != band[j]
+            for tree in keys.T:
+                new &= tree[i] != tree[j]
             copies = group["copies"].to_numpy()
             links = np.bincount(i[new], copies[j[new]], len(digest)) + np.bincount(j[new], copies[i[new]], len(digest))
             root = digest[roots(len(digest), i, j)]
@@ -130,21 +166,22 @@ def classes_by_text(docs: DataFrame, id_column: str, text_column: str, threshold
     """``id``, ``text_hash``, ``n_links``, ``class_id`` and ``kept`` per document; see ``near_duplicate_classes``."""
     text = F.coalesce(F.col(f"`{text_column}`"), F.lit(""))
     read = docs.select(F.col(f"`{id_column}`").alias("id"), text.alias("text"), text_hash(text_column).alias("text_hash"))
-    signed = signatures(read, band_length(threshold, recall)).withColumn("row", F.monotonically_increasing_id())
-    signed = stored(signed, "signatures")
+    signed = stored(signatures(read, threshold).withColumn("row", F.monotonically_increasing_id()), "signatures")
+    rest = BITS * (DEPTH - prefix_length(forest_recall(signed), recall))
+    prefixes = F.transform("labels", lambda label, tree: F.xxhash64(tree, F.shiftrightunsigned(label, rest))).alias("keys")
     # names the class and tells its rows apart, even those that are equal in id and text
     first = F.min(F.struct(F.col("id").isNull().alias("nameless"), "id", "text_hash", "row")).alias("least_id")
-    sample = F.min(F.struct("id", "text_hash", "keys")).alias("sample")
+    sample = F.min(F.struct("id", "text_hash", prefixes)).alias("sample")
     texts = stored(signed.filter("digest is not null").groupBy("digest").agg(F.count("*").alias("copies"), first, sample), "texts")
-    entries = texts.select("digest", F.posexplode("sample.keys").alias("band", "key"))
+    entries = texts.select("digest", F.posexplode("sample.keys").alias("tree", "key"))
     shared = entries.groupBy("key").agg(
-        F.count("*").alias("members"), F.min("band").alias("band"), F.sum(F.xxhash64("digest").cast("decimal(38,0)")).alias("content")
+        F.count("*").alias("members"), F.min("tree").alias("tree"), F.sum(F.xxhash64("digest").cast("decimal(38,0)")).alias("content")
     )
-    # near copies meet in most bands: of groups with the same members, the one in the first band is enough
-    shared = shared.filter("members > 1").groupBy("content", "members").agg(F.min(F.struct("band", "key")).alias("first"))
+    # near copies meet in most trees: of groups with the same members, the one in the first tree is enough
+    shared = shared.filter("members > 1").groupBy("content", "members").agg(F.min(F.struct("tree", "key")).alias("first"))
     shared = stored(shared.select("members", "first.*"), "candidate-groups")
     pieces = F.transform(
-        block_pairs(F.col("key"), F.col("members"), F.col("digest")), lambda w: F.struct(w["task"], w["own"], w["other"], F.col("band"))
+        block_pairs(F.col("key"), F.col("members"), F.col("digest")), lambda w: F.struct(w["task"], w["own"], w["other"], F.col("tree"))
     )
     work = entries.join(shared.select("key", "members"), "key").select("digest", pieces.alias("work"))
     work = work.groupBy("digest").agg(F.flatten(F.collect_list("work")).alias("work"))

@@ -3,9 +3,11 @@
 import random
 import re
 
+import numpy as np
 import pytest
 
 from aerowx.llm import components, near_duplicates, set_similarity
+from aerowx.llm.words import Words
 from tests.conftest import data_dir
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
@@ -72,6 +74,27 @@ def test_stored_documents(spark):
     assert sorted(tuple(r) for r in found) == brute_force([tuple(r) for r in docs.select("doc_id", "text").collect()])
 
 
+def test_measured_recall_sets_the_prefix(spark):
+    docs = spark.range(3_000).selectExpr(
+        "id", "xxhash64(id) as text_hash", "array_join(transform(sequence(1, 150), i -> hex(xxhash64(id, i))), ' ') as text"
+    )
+    recalls = near_duplicates.forest_recall(near_duplicates.signatures(docs, 0.8))
+    expected = [1 - (1 - 0.8**n) ** near_duplicates.TREES for n in range(1, near_duplicates.DEPTH + 1)]
+    assert recalls == pytest.approx(expected, abs=2e-3) and recalls == sorted(recalls, reverse=True)
+    assert near_duplicates.prefix_length(recalls, 0.9995) == 4
+    assert near_duplicates.prefix_length(recalls, 0.98) == near_duplicates.DEPTH
+    nothing = near_duplicates.forest_recall(near_duplicates.signatures(docs.limit(0), 0.8))
+    assert near_duplicates.prefix_length(nothing, 0.9995) == near_duplicates.DEPTH // 2
+
+
+def test_altered_copies_are_just_similar_enough():
+    sets = Words(np.arange(1, 1_001, dtype=np.uint64), np.array([0, 100, 1_000]))
+    copies = near_duplicates.altered(sets, 0.8)
+    for a, b in ((0, 100), (100, 1_000)):
+        one, other = set(sets.code[a:b].tolist()), set(copies.code[a:b].tolist())
+        assert 0.8 <= len(one & other) / len(one | other) < 0.81
+
+
 def test_dropping_keeps_one_of_each_class(documents):
     text = " ".join(f"w{i}" for i in range(50))
     rows = [(3, text, "a"), (1, text + " end", "a"), (2, "other words", "b"), (None, text, "a"), (None, "alone", "a"), (2, text, "b"), (5, None, "a")]
