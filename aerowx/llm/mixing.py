@@ -19,6 +19,8 @@ from aerowx.llm.storage import stored
 WEIGHTS = (3.0, 1.0, 2.0)
 #: Documents in one key range, about.
 RANGE_ROWS = 2_000
+#: Quality weights whose key distributions, in equal parts, set the key ranges.
+RANGE_WEIGHTS = (0.1, 0.2, 0.4, 0.7, 1.0)
 
 
 def word_count(text: Column) -> Column:
@@ -69,6 +71,17 @@ def sampling_key(id_column: str, text_column: str, seed: int) -> Column:
     return -F.log(uniform) / quality(text)
 
 
+def key_range(key: Column, ranges: int) -> Column:
+    """The number of the range that a key falls into, in key order.
+
+    Keys of one weight w are exponentially distributed with rate w. As every weight has one of
+    ``RANGE_WEIGHTS`` at most a factor of 2 below it, no range gets over 10 times its even share of a corpus,
+    whatever the quality of its texts.
+    """
+    below = [1 - F.exp(-weight * key) for weight in RANGE_WEIGHTS]
+    return F.floor(sum(below[1:], below[0]) / len(below) * ranges)
+
+
 def plan_mix(
     docs: DataFrame,
     id_column: str = "doc_id",
@@ -89,9 +102,8 @@ def plan_mix(
         sampling_key(id_column, text_column, seed).alias("key"),
     )
     keys = stored(keys, "mix-keys")
-    # exp(-key) spreads the keys over 0 to 1
     ranges = max(1, keys.count() // RANGE_ROWS)
-    ranged = keys.withColumn("range", F.floor((1 - F.exp(-F.col("key"))) * ranges))
+    ranged = keys.withColumn("range", key_range(F.col("key"), ranges))
     sums = ranged.groupBy("source", "range").agg(F.sum("size").alias("range_size"))
     sums = stored(sums, "mix-ranges")
     targets = source_targets(sums.groupBy("source").agg(F.sum("range_size").alias("source_size")), budget_share, most_epochs)

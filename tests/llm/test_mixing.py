@@ -3,6 +3,7 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from aerowx.llm import mixing
 from tests.conftest import data_dir
@@ -64,6 +65,13 @@ def test_many_key_ranges(documents, monkeypatch):
     check(docs, mixing.mixed_sizes(docs).collect())
 
 
+@pytest.mark.parametrize("weight", [0.1, 0.15, 0.39, 1.0])
+def test_no_key_range_is_crowded(spark, weight):
+    keys = spark.range(100_000).select((-F.log((F.col("id") + 0.5) / 100_000) / weight).alias("key"))
+    counts = [r["count"] for r in keys.groupBy(mixing.key_range(F.col("key"), 1_000)).count().collect()]
+    assert max(counts) <= 10 * 100
+
+
 def test_mixed_documents_repeat_as_planned(documents):
     docs = documents([(i, "w " * (i % 7), "ab"[i % 2]) for i in range(60)]).withColumnRenamed("lang", "cut")
     planned = {r.doc_id: r.taken // r.size for r in mixing.mixed_sizes(docs).collect() if r.size}
