@@ -2,7 +2,8 @@
 
 The vectors of a label are dealt over shards of bounded size, each with a navigable small-world graph.
 Every vector is looked up in every shard of its label. A search's beam is widened until an audit
-against all vectors of the shard finds the recall high enough. A vector whose whole beam is similar
+against all vectors of the shard finds the recall of links high enough; where the audited vectors have few
+links, near copies of the shard's vectors are looked up as well. A vector whose whole beam is similar
 enough has more links than the beam holds and is compared with the whole shard. All links are
 verified in double precision. Equal vectors are joined beforehand and take part once.
 """
@@ -55,17 +56,26 @@ def exact_pairs(vectors: np.ndarray, queries: np.ndarray, rows: np.ndarray, thre
     return np.concatenate([f[0] for f in found]), np.concatenate([f[1] for f in found])
 
 
+def near_copies(vectors: np.ndarray, threshold: float) -> np.ndarray:
+    """For each unit vector, one whose cosine with it is the threshold, in a random direction from it."""
+    aside = np.random.default_rng(4).normal(size=vectors.shape)
+    aside -= (aside * vectors).sum(axis=1, keepdims=True) * vectors
+    aside /= np.maximum(np.linalg.norm(aside, axis=1, keepdims=True), 1e-9)
+    return (threshold * vectors + np.sqrt(max(0.0, 1 - threshold**2)) * aside).astype(np.float32)
+
+
 def links(shard: dict, queries: np.ndarray, threshold: float, own: np.ndarray | None) -> tuple[np.ndarray, np.ndarray]:
     """All pairs (query, vector of the shard) found to reach the threshold."""
     vectors = shard["vectors"].astype(np.float32)
     narrow = queries.astype(np.float32)
     audited = np.random.default_rng(2).permutation(len(queries))[:AUDITED]
     wanted_i, wanted_j = exact_pairs(vectors, narrow, audited, threshold)
-    every = narrow[audited] @ vectors.T
-    if own is not None:
-        every[np.arange(len(audited)), own[audited]] = -np.inf
-    # few queries have links at all; finding the nearest vector counts too
-    wanted = np.unique(np.concatenate([wanted_i * len(vectors) + wanted_j, audited * len(vectors) + every.argmax(axis=1)]))
+    if own is not None:  # finding itself is no link
+        others = wanted_j != own[wanted_i]
+        wanted_i, wanted_j = wanted_i[others], wanted_j[others]
+    wanted = wanted_i * len(vectors) + wanted_j
+    planted = np.random.default_rng(3).permutation(len(vectors))[: max(0, AUDITED - len(wanted))]
+    copies = near_copies(vectors[planted], threshold)
     beam = BEAM
     while True:
         if beam >= len(vectors) // 2:
@@ -76,7 +86,12 @@ def links(shard: dict, queries: np.ndarray, threshold: float, own: np.ndarray |
         full = values[:, -1] >= threshold - 1e-5
         open_ = wanted[~full[wanted // len(vectors)]]
         found = (np.arange(len(queries))[:, None] * len(vectors) + ids)[audited]
-        if np.isin(open_, found).sum() >= RECALL * len(open_):
+        met, total = np.isin(open_, found).sum(), len(open_)
+        if len(planted):
+            near, cosines = small_worlds.search(shard["layers"], vectors, copies, beam)
+            counted = cosines[:, -1] < threshold - 1e-5
+            met, total = met + (near == planted[:, None])[counted].any(axis=1).sum(), total + counted.sum()
+        if met >= RECALL * total:
             break
         beam *= 2
     i, place = np.nonzero((values >= threshold - 1e-5) & ~full[:, None])

@@ -59,6 +59,17 @@ def test_groups_shards_and_odd_vectors(spark, monkeypatch, shard):
     assert [r for r in found if r[0] in (3005, 3006)] == [(3005, 1, 3005, True), (3006, 1, 3005, False)]
 
 
+def test_spread_out_vectors_keep_their_links(spark):
+    rng = np.random.default_rng(6)
+    vectors = rng.normal(size=(7_000, 128))
+    vectors = np.concatenate([vectors, vectors[:700] + rng.normal(size=(700, 128)) * 0.15])
+    table = spark.createDataFrame([(i, v.tolist(), 1) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>, label int")
+    found = embedding_duplicates.near_duplicate_vectors(table).agg({"n_links": "sum"}).first()[0]
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    expected = int((unit @ unit.T >= 0.98).sum()) - len(unit)
+    assert expected > 1_000 and 0.97 * expected <= found <= expected
+
+
 def test_empty_table(spark):
     table = spark.createDataFrame([], "vec_id long, embedding array<float>, label int")
     assert embedding_duplicates.near_duplicate_vectors(table).count() == 0
