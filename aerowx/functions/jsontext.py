@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -34,14 +36,20 @@ def is_json_object(text: Column) -> Column:
     return F.coalesce(text.rlike(r"\A\s*\{") & (F.size(whole) == 2) & (F.get(whole, F.lit(1)) == _END), F.lit(False))
 
 
-#: What may stand before a number in a flat JSON object: marks, words and whole strings.
-_BEFORE_NUMBER = r'\G([^"0-9-]*+(?:"[^"\\]*+(?:\\.[^"\\]*+)*+"[^"0-9-]*+)*+)'
+#: Precedes a number that was put in quotes and is to lose them again. No feed sends it.
+NUMBER_MARK = "number as written 6f1c1d0e5b9a4c0f "
 
 
-def numbers_as_written(text: Column) -> Column:
-    """A flat JSON object with its numbers put in quotes, so that reading them as text keeps 1.50 and 1e3.
+def quote_numbers(text: Column, keys: Iterable[str], mark: str = "") -> Column:
+    """A JSON object with the numbers under these keys in quotes, so that reading them as text keeps 1.50 and 1e3.
 
-    Objects that hold other objects or lists are left as they are.
+    Quotes inside a JSON string are escaped, so a key between plain quotes and before a colon is one. Keys are
+    found at any depth, but not if their letters are written as escapes.
     """
-    quoted = F.regexp_replace(text, _BEFORE_NUMBER + "(-?[0-9][0-9.eE+-]*+)", '$1"$2"')
-    return F.when(text.rlike(r"\A[^\[{]*+\{[^\[{]*+\z"), quoted).otherwise(text)
+    key = rf'(?<!\\)("(?:{"|".join(keys)})"\s*+:\s*+)'
+    return F.regexp_replace(text, key + "(-?[0-9][0-9.eE+-]*+)", f'$1"{mark}$2"')
+
+
+def unmark_numbers(field: Column) -> Column:
+    """The text of a field, with numbers that were quoted and marked as they stood, also inside objects."""
+    return F.regexp_replace(field, f'"?{NUMBER_MARK}([^"]*+)"?', "$1")

@@ -12,11 +12,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aerowx.functions import is_json_object, parse_event_time, strict_double, utf8_text
-from aerowx.functions.jsontext import STRICT_JSON, numbers_as_written
+from aerowx.functions.jsontext import NUMBER_MARK, STRICT_JSON, quote_numbers, unmark_numbers
 
 # Wire keys of a weather message, in their published order.
 WEATHER_KEYS = ("ciudad", "timestamp", "temperatura", "velocidad_viento")
 
+# Keys that are read as text, whatever a message holds there.
+WEATHER_TEXT_KEYS = ("ciudad", "timestamp")
+SNAPSHOT_TEXT_KEYS = ("ctime", "msg", "now", "hex", "flight", "category")
+
 WEATHER_SCHEMA = "ciudad string, timestamp string, temperatura double, velocidad_viento double"
 
 AIRCRAFT_FIELDS = ("flight", "lat", "lon", "alt_baro", "category")
@@ -56,8 +60,9 @@ def extract_json_fields(df: DataFrame, keys=WEATHER_KEYS, keep=("partition", "of
     gives NULL for every key.
     """
     text = utf8_text(F.col("value"))
-    valid = F.when(is_json_object(text), numbers_as_written(text))
-    return df.select(*_carry(df, keep), F.json_tuple(valid, *keys).alias(*keys))
+    valid = F.when(is_json_object(text), quote_numbers(text, keys, NUMBER_MARK))
+    fields = df.select(*_carry(df, keep), F.json_tuple(valid, *keys).alias(*keys))
+    return fields.select(*_carry(df, keep), *[unmark_numbers(F.col(k)).alias(k) for k in keys])
 
 
 def cast_measures(fields: DataFrame, keep=("partition", "offset")) -> DataFrame:
@@ -79,7 +84,8 @@ def parse_weather(df: DataFrame, keep=("partition", "offset")) -> DataFrame:
     holding one JSON object gives a row of NULLs.
     """
     text = utf8_text(F.col("value"))
-    parsed = F.when(is_json_object(text), F.from_json(text, WEATHER_SCHEMA, STRICT_JSON))
+    written = quote_numbers(text, WEATHER_TEXT_KEYS)
+    parsed = F.when(is_json_object(text), F.from_json(written, WEATHER_SCHEMA, STRICT_JSON))
     return _parsed_once(
         df,
         keep,
@@ -97,13 +103,14 @@ def parse_snapshot(lines: DataFrame, keep=("line_no",), aircraft_schema: str = A
 
     Aircraft keep only the fields of ``aircraft_schema``, in list order. A word
     in a numeric aircraft field (``"ground"``) nulls that field alone. List elements that
-    are not objects are left out.
+    are not objects are left out. Numbers in text fields stay as written.
     """
     is_object = is_json_object(F.col("value"))
-    parsed = F.when(is_object, F.from_json(F.col("value"), f"ac array<{aircraft_schema}>, {SNAPSHOT_FIELDS}", STRICT_JSON))
+    written = quote_numbers(F.col("value"), SNAPSHOT_TEXT_KEYS)
+    parsed = F.when(is_object, F.from_json(written, f"ac array<{aircraft_schema}>, {SNAPSHOT_FIELDS}", STRICT_JSON))
     fields = {f: parsed[f] for f in ("ctime", "msg", "now", "ptime", "total")}
     # One odd element makes the parser give up the whole list; only then is each element parsed alone.
-    one_by_one = F.when(is_object, _aircraft_one_by_one(F.col("value"), aircraft_schema))
+    one_by_one = F.when(is_object, _aircraft_one_by_one(written, aircraft_schema))
     aircraft = F.coalesce(F.filter(parsed["ac"], lambda a: a.isNotNull()), one_by_one)
     return _parsed_once(lines, keep, {"ac": aircraft} | fields)
 
@@ -172,7 +179,7 @@ def tracked_positions(lines: DataFrame, keep=("line_no", "receiver")) -> DataFra
 
 def current_weather(status_code, body):
     """The current conditions in a reply of the weather service; NULL if the reply can't be used."""
-    current = F.from_json(body, RESPONSE_SCHEMA, STRICT_JSON)["current_weather"]
+    current = F.from_json(quote_numbers(body, ["time"]), RESPONSE_SCHEMA, STRICT_JSON)["current_weather"]
     return F.when((status_code == 200) & is_json_object(body), current)
 
 

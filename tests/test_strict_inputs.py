@@ -43,11 +43,25 @@ def test_clean_readings_keep_utc_in_a_zone_with_summer_time(spark, tmp_path, mon
 
 def test_extracted_numbers_stay_as_written(spark):
     text = r'{"ciudad": "A 1.50 \" 2.0", "timestamp": 1e3, "temperatura": -1.50, "velocidad_viento": 0.12345678901234567890, "x": true}'
-    nested = '{"ciudad": {"a": [1]}, "temperatura": 2}'
+    nested = '{"ciudad": {"a": [1], "temperatura": 7.10}, "temperatura": 2.50}'
     rows = spark.createDataFrame([(0, i, bytearray(t.encode())) for i, t in enumerate([text, nested])], "partition int, offset long, value binary")
     first, second = extract_json_fields(rows).orderBy("offset").collect()
     assert tuple(first)[2:] == ('A 1.50 " 2.0', "1e3", "-1.50", "0.12345678901234567890")
-    assert tuple(second)[2:] == ('{"a":[1]}', None, "2", None)
+    assert tuple(second)[2:] == ('{"a":[1],"temperatura":7.10}', None, "2.50", None)
+
+
+def test_numbers_in_text_fields_stay_as_written(spark):
+    text = r'{"ciudad": 1.50, "timestamp" : 1e3, "temperatura": 1.50, "velocidad_viento": "2.5", "note": "\"ciudad\": 7.0, ciudad: 7.0"}'
+    rows = spark.createDataFrame([(0, 1, bytearray(text.encode()))], "partition int, offset long, value binary")
+    assert tuple(parse_weather(rows).first())[2:] == ("1.50", "1e3", 1.5, None)
+    lines = ['{"now": 1772409600000.0, "total": 2.0, "ac": [{"flight": 12.50, "lat": 1.50}, {"flight": "12.5", "lat": "1.5"}]}',
+             '{"now": -0, "ac": [{"flight": 1e2}, 5]}']
+    first, second = parse_snapshot(spark.createDataFrame(list(enumerate(lines)), "line_no long, value string")).orderBy("line_no").collect()
+    assert (first.now, first.total, [(a.flight, a.lat) for a in first.ac]) == ("1772409600000.0", 2.0, [("12.50", 1.5), ("12.5", None)])
+    assert (second.now, [a.flight for a in second.ac]) == ("-0", ["1e2"])
+    body = '{"current_weather": {"temperature": 1.50, "time": 20.10}}'
+    reply = spark.createDataFrame([(1, "A", 200, body)], "request_id long, city string, status_code int, body string")
+    assert normalize_responses(reply).select("weather_time_raw", "temperature").first() == ("20.10", 1.5)
 
 
 def test_odd_list_elements_do_not_hide_aircraft(spark):
