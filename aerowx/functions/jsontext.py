@@ -33,7 +33,9 @@ def is_json_object(text: Column) -> Column:
     would turn malformed text and other JSON values into a row of NULL fields indistinguishable from ``{}``.
     """
     whole = F.from_json(F.concat(F.lit("["), text, F.lit(f',"{_END}"]')), "array<string>", STRICT_JSON)
-    return F.coalesce(text.rlike(r"\A\s*\{") & (F.size(whole) == 2) & (F.get(whole, F.lit(1)) == _END), F.lit(False))
+    # Bound to a name inside a lambda, the elements are parsed once for both questions.
+    ends = F.exists(F.array(whole), lambda w: (F.size(w) == 2) & (F.get(w, F.lit(1)) == _END))
+    return F.coalesce(text.rlike(r"\A\s*\{") & ends, F.lit(False))
 
 
 #: Precedes a number that was put in quotes and is to lose them again. No feed sends it.

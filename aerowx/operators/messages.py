@@ -36,15 +36,16 @@ def _carry(df: DataFrame, cols) -> list[str]:
     return [c for c in cols if c in df.columns]
 
 
-def _parsed_once(df: DataFrame, keep, fields: dict) -> DataFrame:
-    """Projects ``keep`` plus ``fields`` computed from one JSON parse per row.
+def _parsed_once(df: DataFrame, keep, parsed, fields) -> DataFrame:
+    """Projects ``keep`` plus the columns that ``fields`` names and takes from ``parsed``, evaluated once per row.
 
-    The fields pass through a one-row generator. Without it the optimizer narrows the
-    parse to each accessed field separately and pushes filters on parsed fields below
-    the projection, so a single message would be parsed once per field and filter.
+    ``parsed`` gets a column of its own and the fields pass through a one-row generator. A generator
+    evaluates its expressions one by one, so a parse inside it would run once per field; without
+    one, the optimizer pushes filters on parsed fields below the parse and repeats it there.
     """
-    one = F.array(F.struct(*[expr.alias(name) for name, expr in fields.items()]))
-    return df.select(*_carry(df, keep), F.inline(one))
+    staged = df.withColumn("_parsed", parsed)
+    one = F.array(F.struct(*[expr.alias(name) for name, expr in fields(F.col("_parsed")).items()]))
+    return staged.select(*_carry(df, keep), F.inline(one))
 
 
 def decode_value(df: DataFrame, keep=("partition", "offset")) -> DataFrame:
@@ -89,11 +90,12 @@ def parse_weather(df: DataFrame, keep=("partition", "offset")) -> DataFrame:
     return _parsed_once(
         df,
         keep,
-        {
-            "city": parsed["ciudad"],
-            "weather_time_raw": parsed["timestamp"],
-            "temperature": parsed["temperatura"],
-            "wind_speed": parsed["velocidad_viento"],
+        parsed,
+        lambda message: {
+            "city": message["ciudad"],
+            "weather_time_raw": message["timestamp"],
+            "temperature": message["temperatura"],
+            "wind_speed": message["velocidad_viento"],
         },
     )
 
@@ -105,14 +107,17 @@ def parse_snapshot(lines: DataFrame, keep=("line_no",), aircraft_schema: str = A
     in a numeric aircraft field (``"ground"``) nulls that field alone. List elements that
     are not objects are left out. Numbers in text fields stay as written.
     """
-    is_object = is_json_object(F.col("value"))
     written = quote_numbers(F.col("value"), SNAPSHOT_TEXT_KEYS)
-    parsed = F.when(is_object, F.from_json(written, f"ac array<{aircraft_schema}>, {SNAPSHOT_FIELDS}", STRICT_JSON))
-    fields = {f: parsed[f] for f in ("ctime", "msg", "now", "ptime", "total")}
-    # One odd element makes the parser give up the whole list; only then is each element parsed alone.
-    one_by_one = F.when(is_object, _aircraft_one_by_one(written, aircraft_schema))
-    aircraft = F.coalesce(F.filter(parsed["ac"], lambda a: a.isNotNull()), one_by_one)
-    return _parsed_once(lines, keep, {"ac": aircraft} | fields)
+    schema = f"ac array<{aircraft_schema}>, {SNAPSHOT_FIELDS}"
+    parsed = F.when(is_json_object(F.col("value")), F.from_json(written, schema, STRICT_JSON))
+
+    def fields(snapshot):
+        # One odd element makes the parser give up the whole list; only then is each element parsed alone.
+        one_by_one = F.when(snapshot.isNotNull(), _aircraft_one_by_one(written, aircraft_schema))
+        aircraft = F.coalesce(F.filter(snapshot["ac"], lambda a: a.isNotNull()), one_by_one)
+        return {"ac": aircraft} | {f: snapshot[f] for f in ("ctime", "msg", "now", "ptime", "total")}
+
+    return _parsed_once(lines, keep, parsed, fields)
 
 
 def _aircraft_one_by_one(snapshot, schema):
@@ -190,7 +195,8 @@ def normalize_responses(responses: DataFrame, keep=("request_id", "city", "reque
     ``current_weather``; takes its ``time`` as text and ``temperature``/``windspeed``
     when they are JSON numbers. Other replies drop without error.
     """
-    staged = _parsed_once(responses, keep, {"_cw": current_weather(F.col("status_code"), F.col("body"))})
+    reply = current_weather(F.col("status_code"), F.col("body"))
+    staged = _parsed_once(responses, keep, reply, lambda current: {"_cw": current})
     cw = F.col("_cw")
     return staged.filter(cw.isNotNull()).select(
         *_carry(responses, keep),

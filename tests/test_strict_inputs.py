@@ -100,3 +100,10 @@ def test_clean_lines_are_passed_on(spark, small_dir, monkeypatch, tmp_path):
     assert clean.columns == lines.columns
     both = clean.select("line_no", "value").unionByName(held)
     assert both.exceptAll(lines.select("line_no", "value")).count() == 0 and both.count() == lines.count()
+
+
+def test_a_message_is_parsed_once_however_many_fields_are_used(spark):
+    lines = spark.createDataFrame([(1, "{}")], "line_no long, value string")
+    plan = parse_snapshot(lines).filter("now is not null or total > 1")._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("from_json(StructField(ac,") == 1
+    assert plan.count("end of the checked text") == 2  # where it is put in and where it is looked for
