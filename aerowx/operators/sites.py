@@ -16,14 +16,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aerowx.functions import EARTH_RADIUS_KM, haversine_km, valid_point
-from aerowx.operators.sizing import DEFAULT_BROADCAST_ROWS
 
 SITE_COLUMNS = ["station_id", "city", "lat", "lon", "priority"]
 
 # Site lists up to this size are compared one by one inside generated code.
 MAX_INLINE_SITES = 48
+# A level of the site index is broadcast up to this many candidates, which take about 80 bytes each. They
+# lie in far fewer rows, one per cube.
+MAX_BROADCAST_CANDIDATES = 500_000
 # Side of a cube whose neighbours enclose the unit sphere, so that every position resolves there.
 WHOLE_SPHERE = 2.0
+# The finest cubes hold about this many sites on average, of those that hold any.
+SITES_PER_CUBE = 2.5
+# No cubes are smaller, which is about 1.5 km.
+FINEST_SIDE = 2.0**-12
 # Safety margin against rounding when comparing distance bounds on the unit sphere.
 _EPS = 1e-9
 
@@ -104,18 +110,12 @@ def _label_constant_sites(df: DataFrame, rows, lat: str, lon: str) -> DataFrame:
     return staged.select(*cols, F.inline(one))
 
 
-def _nearest_of(candidates: Column, lat: Column, lon: Column) -> Column:
-    """Smallest (distance, priority, station_id) among candidate sites, as a struct."""
-    ranked = F.transform(
-        candidates,
-        lambda s: F.struct(
-            haversine_km(lat, lon, s["lat"], s["lon"]).alias("distance_km"),
-            s["priority"].alias("priority"),
-            s["station_id"].alias("station_id"),
-            s["city"].alias("city"),
-        ),
+def _candidate_distance(s: Column, lat: Column, lon: Column) -> Column:
+    """``haversine_km`` without its checks: candidates are valid, and positions are checked before."""
+    h = F.pow(F.sin(F.radians(s["lat"] - lat) / 2), 2) + F.cos(F.radians(lat)) * s["cos_phi"] * F.pow(
+        F.sin(F.radians(s["lon"] - lon) / 2), 2
     )
-    return F.array_min(ranked)
+    return F.lit(2 * EARTH_RADIUS_KM) * F.asin(F.sqrt(F.least(h, F.lit(1.0))))
 
 
 def _finish(df: DataFrame, best: Column, lat: str, lon: str) -> DataFrame:
@@ -147,52 +147,88 @@ def _cube_id(cube: list[Column]) -> Column:
     return ((i * (1 << 20) + j) * (1 << 20) + k).cast("bigint")
 
 
-def _level_index(sites: DataFrame, side: float) -> DataFrame:
-    """Cubes of one level that resolve there, each with its candidate sites.
+def _cube_index(sites: DataFrame, sides: list[float]) -> DataFrame:
+    """The cubes that resolve at their ``level``, the place of their side in ``sides``, with their candidate sites.
 
     A cube's points lie within half its diagonal of its centre m. A site nearest to one of
     them is therefore at most D + diagonal from m, D being m's distance to its nearest site.
     The cube resolves when that reach stays inside the 5x5x5 cubes around it, so that no site
-    outside can matter; the sites within reach are the candidates. Distances are straight
+    outside can matter; the sites within reach are the candidates, in the order that breaks ties. Distances are straight
     lines, which order points as great circles do. Only cubes that the sphere touches and that
     have a site nearby are made, so the index grows with the sites, never with the positions.
     """
+    xyz = ["x", "y", "z"]
     x, y, z = unit_point(F.col("lat"), F.col("lon"))
-    steps = F.sequence(F.lit(-2), F.lit(2))
-    near = sites.select(
-        F.struct("station_id", "priority", "lat", "lon", "city").alias("site"), x.alias("x"), y.alias("y"), z.alias("z")
-    )
-    own = cube_of((F.col("x"), F.col("y"), F.col("z")), side)
-    for name, cube in zip("ijk", own, strict=True):
-        near = near.withColumn(name, cube)
+    site = F.struct("priority", "station_id", "lat", "lon", F.cos(F.radians("lat")).alias("cos_phi"), "city").alias("site")
+    near = sites.select(site, x.alias("x"), y.alias("y"), z.alias("z"), F.posexplode(F.lit(sides)).alias("level", "side"))
+    side = F.col("side")
+    near = near.select("*", *[c.alias(n) for n, c in zip("ijk", cube_of([F.col(c) for c in xyz], side), strict=True)])
     for name in "ijk":
-        near = near.withColumn("step", F.explode(steps)).withColumn(name, F.col(name) + F.col("step")).drop("step")
-    centre = [(F.col(c) + 0.5) * side - 1.0 for c in "ijk"]
+        near = near.withColumn(name, F.explode(F.sequence(F.col(name) - 2, F.col(name) + 2)))
+    near = near.withColumns({f"m{a}": (F.col(c) + 0.5) * side - 1.0 for a, c in zip(xyz, "ijk", strict=True)})
     diagonal = math.sqrt(3.0) * side
-    to_origin = F.sqrt(sum((c * c for c in centre), F.lit(0.0)))
+    to_origin = F.sqrt(sum((F.col(f"m{a}") * F.col(f"m{a}") for a in xyz), F.lit(0.0)))
     near = near.filter(F.abs(to_origin - 1.0) <= diagonal / 2 + _EPS)
-    d = F.sqrt(sum(((c - F.col(a)) * (c - F.col(a)) for c, a in zip(centre, "xyz", strict=True)), F.lit(0.0)))
-    per_cube = near.select(_cube_id([F.col(c) for c in "ijk"]).alias("cell"), d.alias("d"), "site").groupBy("cell").agg(
-        F.min("d").alias("nearest"), F.collect_list(F.struct("d", "site")).alias("block")
+    d = F.sqrt(sum(((F.col(f"m{a}") - F.col(a)) * (F.col(f"m{a}") - F.col(a)) for a in xyz), F.lit(0.0)))
+    per_cube = near.groupBy("level", "side", _cube_id([F.col(c) for c in "ijk"]).alias("cell")).agg(
+        F.min(F.struct(d.alias("d"), *xyz)).alias("nearest"), F.collect_list(F.struct(d.alias("d"), *xyz, "site")).alias("block")
     )
-    reach = F.col("nearest") + diagonal + _EPS
-    resolved = F.lit(True) if side >= WHOLE_SPHERE else reach < 2.5 * side
-    return per_cube.filter(resolved).select(
-        "cell", F.transform(F.filter("block", lambda s: s["d"] <= reach), lambda s: s["site"]).alias("candidates")
+    nearest = F.col("nearest")
+    reach = nearest["d"] + diagonal + _EPS
+
+    def can_be_nearest(s: Column) -> Column:
+        # The plane halfway between the site and the one nearest to the centre must reach the ball around the cube.
+        apart = F.sqrt(sum(((s[a] - nearest[a]) * (s[a] - nearest[a]) for a in xyz), F.lit(0.0)))
+        return (s["d"] <= reach) & ((s["d"] - nearest["d"]) * (s["d"] + nearest["d"]) <= diagonal * apart + _EPS)
+
+    return per_cube.filter((side >= WHOLE_SPHERE) | (reach < 2.5 * side)).select(
+        "level", "cell", F.sort_array(F.transform(F.filter("block", can_be_nearest), lambda s: s["site"])).alias("candidates")
     )
 
 
 def grid_sides(n_sites: int) -> list[float]:
-    """Cube sides, finest first: from about the distance between sites up to the whole sphere, doubling."""
-    sides = [WHOLE_SPHERE]
-    while sides[0] > math.sqrt(4 * math.pi / max(n_sites, 1)) and sides[0] > 2.0**-12:
-        sides.insert(0, sides[0] / 2)
+    """Cube sides, finest first: from about the distance between sites up to the whole sphere, in steps of four.
+
+    ``n_sites`` is how many sites the whole sphere holds, or would hold (see ``sites_at_density``).
+    """
+    finest = WHOLE_SPHERE
+    while finest > math.sqrt(4 * math.pi / max(n_sites, 1)) and finest > FINEST_SIDE:
+        finest /= 2
+    sides = [finest]
+    while sides[-1] < WHOLE_SPHERE:
+        sides.append(min(4 * sides[-1], WHOLE_SPHERE))
     return sides
 
 
+def sites_at_density(sites: DataFrame) -> int:
+    """How many sites the whole sphere would hold if they lay everywhere as close together as where there are some.
+
+    Sites usually crowd a part of the sphere, where cubes sized by their number alone would hold many of them.
+    """
+    sides = [WHOLE_SPHERE / 2**k for k in range(round(math.log2(WHOLE_SPHERE / FINEST_SIDE)) + 1)]
+    cubes = [F.struct(F.lit(k).alias("level"), _cube_id(cube_of(unit_point(F.col("lat"), F.col("lon")), side)).alias("cell"))
+             for k, side in enumerate(sides)]
+    occupied = sites.select(F.inline(F.array(*cubes))).groupBy("level", "cell").count()
+    levels = occupied.groupBy("level").agg(F.sum("count").alias("sites"), F.count("*").alias("cubes")).collect()
+    enough = [sides[r.level] for r in levels if r.sites <= SITES_PER_CUBE * r.cubes]
+    return math.floor(4 * math.pi / max(enough, default=FINEST_SIDE) ** 2)
+
+
+def one_per_point(sites: DataFrame) -> DataFrame:
+    """Of the sites at exactly the same point, the one that wins every tie."""
+    first = F.min(F.struct("priority", "station_id", "city")).alias("first")
+    return sites.groupBy("lat", "lon").agg(first).select("first.*", "lat", "lon")
+
+
 def grid_index(sites: DataFrame) -> list[tuple[float, DataFrame]]:
-    """The exact nearest-site index: one table of resolved cubes per level."""
-    return [(side, _level_index(sites, side)) for side in grid_sides(sites.count())]
+    """The exact nearest-site index: one table of resolved cubes per level, all kept in memory together."""
+    # What is kept has a partition per core. Else every later shuffle of these few rows would write a file for each
+    # pair of shuffle partitions.
+    cores = sites.sparkSession.sparkContext.defaultParallelism
+    sites = one_per_point(sites).coalesce(cores).persist()
+    sides = grid_sides(sites_at_density(sites))
+    index = _cube_index(sites, sides).coalesce(cores).persist()
+    return [(side, index.filter(F.col("level") == k).drop("level")) for k, side in enumerate(sides)]
 
 
 def nearest_site(
@@ -201,7 +237,7 @@ def nearest_site(
     lat: str = "lat",
     lon: str = "lon",
     max_inline_sites: int = MAX_INLINE_SITES,
-    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+    max_broadcast_rows: int = MAX_BROADCAST_CANDIDATES,
 ) -> DataFrame:
     """Adds ``station_id``, ``city`` and ``distance_km`` of each position's nearest site.
 
@@ -213,19 +249,17 @@ def nearest_site(
     if rows is not None:
         return _label_constant_sites(positions, rows, lat, lon)
 
-    # The levels are small and used twice: to check what a broadcast would carry, and to join.
-    levels = [(side, level.persist()) for side, level in grid_index(sites)]
-    total = sum(level.agg(F.sum(F.size("candidates"))).first()[0] or 0 for _, level in levels)
-    small = total <= max_broadcast_rows
     ok = valid_point(F.col(lat), F.col(lon))
-    out, found = positions, F.lit(None)
-    for k, (side, level) in enumerate(levels):
+    point = [F.col("_point")[c] for c in "xyz"]
+    unit = F.struct(*[c.alias(n) for n, c in zip("xyz", unit_point(F.col(lat), F.col(lon)), strict=True)])
+    out, found = positions.withColumn("_point", unit), F.lit(None)
+    for k, (side, level) in enumerate(grid_index(sites)):
         key, cand = f"_cell{k}", f"_cand{k}"
+        small = (level.agg(F.sum(F.size("candidates"))).first()[0] or 0) <= max_broadcast_rows
         # Coarser levels are asked only for positions that finer ones left open. The others get
         # negative keys of their own, which match nothing and spread evenly in a shuffle.
-        cell = _cube_id(cube_of(unit_point(F.col(lat), F.col(lon)), side))
         none = -1 - F.pmod(F.xxhash64(F.col(lat), F.col(lon)), F.lit(1 << 30))
-        out = out.withColumn(key, F.when(ok & found.isNull(), cell).otherwise(none))
+        out = out.withColumn(key, F.when(ok & found.isNull(), _cube_id(cube_of(point, side))).otherwise(none))
         level = level.select(F.col("cell").alias(key), F.col("candidates").alias(cand))
         out = out.join(F.broadcast(level) if small else level, key, "left").drop(key)
         if k:
@@ -233,7 +267,11 @@ def nearest_site(
         else:
             out = out.withColumnRenamed(cand, "_found")
         found = F.col("_found")
-    return _finish(out, _nearest_of(found, F.col(lat), F.col(lon)), lat, lon).drop("_found")
+    out = out.drop("_point").withColumn("_site_d", F.transform("_found", lambda s: _candidate_distance(s, F.col(lat), F.col(lon))))
+    near = F.array_min("_site_d")
+    site = F.get("_found", F.array_position("_site_d", near) - 1)
+    best = F.struct(site["station_id"].alias("station_id"), site["city"].alias("city"), near.alias("distance_km"))
+    return _finish(out, best, lat, lon).drop("_found", "_site_d")
 
 
 def site_distances(positions: DataFrame, sites: DataFrame, lat: str = "lat", lon: str = "lon", keep=("line_no", "ac_index")) -> DataFrame:

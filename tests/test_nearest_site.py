@@ -33,3 +33,15 @@ def test_equals_every_site_with_few_candidates(spark, n):
         assert row.station_id is not None
     finest = grid_index(table)[0][1].agg(F.avg(F.size("candidates"))).first()[0]
     assert len(grid_sides(n)) < 10 and finest < 40
+
+
+def test_crowded_sites_leave_few_candidates(spark):
+    """Made-up sites that all lie in one country, each point held by ten of them."""
+    rng = np.random.default_rng(5)
+    points = [(float(a), float(b)) for a, b in zip(rng.uniform(46, 48, 400), rng.uniform(6, 9, 400), strict=True)]
+    sites = [(10 * i + k, f"city{i}", a, b, 10 - k) for i, (a, b) in enumerate(points) for k in range(10)]
+    table = spark.createDataFrame(sites, "station_id long, city string, lat double, lon double, priority int")
+    finest = grid_index(table)[0][1].agg(F.max(F.size("candidates"))).first()[0]
+    assert finest < 60
+    at_sites = spark.createDataFrame([(i, a, b) for i, (a, b) in enumerate(points)], "id long, lat double, lon double")
+    assert all(r.station_id == 10 * r.id + 9 for r in nearest_site(at_sites, table).collect())
