@@ -14,6 +14,7 @@ from aerowx.plans import inputs
 from aerowx.plans.enrichment import dedupe_reading_copies
 from aerowx.session import new_run_dir
 from aerowx.sources.lines import read_snapshot_lines
+from aerowx.sources.tables import stored
 
 # Weather is polled every 15 minutes; a longer silence is a gap in the series.
 POLL_INTERVAL_S = 900
@@ -176,7 +177,7 @@ def weather_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _quarantine(judged: DataFrame, job: str, columns: list[str]) -> DataFrame:
     """Writes usable rows unchanged below ``clean`` and the others with their reason below ``quarantine``."""
     run = new_run_dir(judged.sparkSession, job)
-    clean, held = quality.split_quarantine(judged)
+    clean, held = quality.split_quarantine(stored(judged, f"{job}-judged"))  # else each part would judge every row again
     clean.write.parquet(f"{run}/clean")
     held.select(*columns).write.parquet(f"{run}/quarantine")
     return judged.sparkSession.read.parquet(f"{run}/quarantine")

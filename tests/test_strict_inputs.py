@@ -107,3 +107,16 @@ def test_a_message_is_parsed_once_however_many_fields_are_used(spark):
     plan = parse_snapshot(lines).filter("now is not null or total > 1")._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("from_json(StructField(ac,") == 1
     assert plan.count("end of the checked text") == 2  # where it is put in and where it is looked for
+
+
+def test_rows_are_judged_once_for_both_parts_of_a_quarantine(spark):
+    judged_rows = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def reason(i):
+        judged_rows.add(1)
+        return "odd" if i % 2 else None
+
+    judged = spark.range(100).withColumn("reason", reason("id"))
+    assert reports._quarantine(judged, "quarantine_test", ["id", "reason"]).count() == 50
+    assert judged_rows.value == 100
