@@ -2,10 +2,33 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+#: Parts per core that a stream's state is kept in.
+STATE_PARTS_PER_CORE = 2
+
+
+@contextmanager
+def state_parts_by_cores(spark: SparkSession) -> Iterator[None]:
+    """Streams started within keep their state in a few parts per core, or fewer if the session says so.
+
+    Every micro-batch opens and writes each part of each stateful step, however few rows it has, and no
+    adaptive execution joins small parts. A query restarted from its checkpoint keeps the number it began with.
+    """
+    before = spark.conf.get(SHUFFLE_PARTITIONS)
+    parts = min(int(before), STATE_PARTS_PER_CORE * spark.sparkContext.defaultParallelism)
+    spark.conf.set(SHUFFLE_PARTITIONS, parts)
+    try:
+        yield
+    finally:
+        spark.conf.set(SHUFFLE_PARTITIONS, before)
+
 
 def append_sink(
     df: DataFrame,
@@ -32,7 +55,8 @@ def append_sink(
         writer = writer.trigger(**trigger)
     if query_name:
         writer = writer.queryName(query_name)
-    return writer.start(path) if path else writer.start()
+    with state_parts_by_cores(df.sparkSession):
+        return writer.start(path) if path else writer.start()
 
 
 def _as_topic_records(df: DataFrame, topic: str) -> DataFrame:

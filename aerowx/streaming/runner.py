@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from aerowx.session import new_run_dir
+from aerowx.sources.sinks import append_sink
 
 
 def drain(queries: Sequence[StreamingQuery], stop: bool = True) -> None:
@@ -58,12 +59,8 @@ def run_to_table(stream: DataFrame, job: str, trigger: dict | None = None, fmt:
 
     Returns the sink folder and the finished query; the caller reads the folder back.
     """
-    spark = stream.sparkSession
-    run = new_run_dir(spark, job)
-    writer = stream.writeStream.outputMode("append").format(fmt).option("checkpointLocation", f"{run}/checkpoint")
-    if trigger:
-        writer = writer.trigger(**trigger)
-    q = writer.start(f"{run}/out")
+    run = new_run_dir(stream.sparkSession, job)
+    q = append_sink(stream, f"{run}/out", f"{run}/checkpoint", fmt, trigger)
     drain([q])
     return f"{run}/out", q
 

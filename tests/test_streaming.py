@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from aerowx.sources.lines import line_stream_scan
+from aerowx.sources.sinks import append_sink
 from aerowx.sources.tables import stream_table
 from aerowx.streaming import jobs
 from aerowx.streaming.feeds import position_stream, reading_stream
@@ -241,3 +242,19 @@ def test_text_line_feed_to_positions(spark):
     drain([q])
     got = sorted((r.flight, r.ac_index, r.flight_time_raw) for r in spark.read.parquet(sink).collect())
     assert got == [("A1", 1, "2026-03-02 12:00:00"), ("B2", 1, "1772452801000"), ("C3", 2, "1772452801000")]
+
+
+def test_state_parts_follow_the_cores(spark):
+    feeds = Feeds(spark)
+    feeds.flights("12:00", "12:01")
+    positions = position_stream(line_stream_scan(spark, feeds.root), feeds.sites())
+    setting, cores = "spark.sql.shuffle.partitions", spark.sparkContext.defaultParallelism
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, 5 * cores)
+    try:
+        drain([append_sink(jobs.traffic_windows(positions), f"{feeds.root}/windows", f"{feeds.root}/checkpoint")])
+        assert spark.conf.get(setting) == str(5 * cores)
+    finally:
+        spark.conf.set(setting, before)
+    parts = [p for p in os.listdir(f"{feeds.root}/checkpoint/state/0") if p.isdigit()]
+    assert len(parts) == 2 * cores
