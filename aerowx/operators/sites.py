@@ -30,6 +30,8 @@ WHOLE_SPHERE = 2.0
 SITES_PER_CUBE = 2.5
 # No cubes are smaller, which is about 1.5 km.
 FINEST_SIDE = 2.0**-12
+# Each site is noted in the cubes up to this many away from its own, so positions this far from all sites still find theirs.
+NEIGHBOURS = 3
 # Safety margin against rounding when comparing distance bounds on the unit sphere.
 _EPS = 1e-9
 
@@ -152,7 +154,7 @@ def _cube_index(sites: DataFrame, sides: list[float]) -> DataFrame:
 
     A cube's points lie within half its diagonal of its centre m. A site nearest to one of
     them is therefore at most D + diagonal from m, D being m's distance to its nearest site.
-    The cube resolves when that reach stays inside the 5x5x5 cubes around it, so that no site
+    The cube resolves when that reach stays inside its ``NEIGHBOURS`` on every side, so that no site
     outside can matter; the sites within reach are the candidates, in the order that breaks ties. Distances are straight
     lines, which order points as great circles do. Only cubes that the sphere touches and that
     have a site nearby are made, so the index grows with the sites, never with the positions.
@@ -164,7 +166,7 @@ def _cube_index(sites: DataFrame, sides: list[float]) -> DataFrame:
     side = F.col("side")
     near = near.select("*", *[c.alias(n) for n, c in zip("ijk", cube_of([F.col(c) for c in xyz], side), strict=True)])
     for name in "ijk":
-        near = near.withColumn(name, F.explode(F.sequence(F.col(name) - 2, F.col(name) + 2)))
+        near = near.withColumn(name, F.explode(F.sequence(F.col(name) - NEIGHBOURS, F.col(name) + NEIGHBOURS)))
     near = near.withColumns({f"m{a}": (F.col(c) + 0.5) * side - 1.0 for a, c in zip(xyz, "ijk", strict=True)})
     diagonal = math.sqrt(3.0) * side
     to_origin = F.sqrt(sum((F.col(f"m{a}") * F.col(f"m{a}") for a in xyz), F.lit(0.0)))
@@ -181,7 +183,7 @@ def _cube_index(sites: DataFrame, sides: list[float]) -> DataFrame:
         apart = F.sqrt(sum(((s[a] - nearest[a]) * (s[a] - nearest[a]) for a in xyz), F.lit(0.0)))
         return (s["d"] <= reach) & ((s["d"] - nearest["d"]) * (s["d"] + nearest["d"]) <= diagonal * apart + _EPS)
 
-    return per_cube.filter((side >= WHOLE_SPHERE) | (reach < 2.5 * side)).select(
+    return per_cube.filter((side >= WHOLE_SPHERE) | (reach < (NEIGHBOURS + 0.5) * side)).select(
         "level", "cell", F.sort_array(F.transform(F.filter("block", can_be_nearest), lambda s: s["site"])).alias("candidates")
     )
 

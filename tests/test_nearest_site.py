@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from aerowx.operators.sites import grid_index, grid_sides, nearest_site
+from aerowx.operators.sites import _cube_id, cube_of, grid_index, grid_sides, nearest_site, unit_point
 
 
 def made_up_sites(n, seed=2):
@@ -45,3 +45,13 @@ def test_crowded_sites_leave_few_candidates(spark):
     assert finest < 60
     at_sites = spark.createDataFrame([(i, a, b) for i, (a, b) in enumerate(points)], "id long, lat double, lon double")
     assert all(r.station_id == 10 * r.id + 9 for r in nearest_site(at_sites, table).collect())
+
+
+def test_gaps_between_sites_are_in_the_finest_cubes(spark):
+    """Made-up sites in pairs with wide gaps: a position in a gap needs no coarse cube and its many candidates."""
+    sites = [(2 * (20 * i + j) + k, "city", 40 + 0.8 * i + 0.05 * k, 0.8 * j, 1) for i in range(20) for j in range(20) for k in range(2)]
+    table = spark.createDataFrame(sites, "station_id long, city string, lat double, lon double, priority int")
+    side, finest = grid_index(table)[0]
+    grid = spark.range(10_000).select((41 + F.col("id") % 100 * 0.13).alias("lat"), (1 + F.floor(F.col("id") / 100) * 0.13).alias("lon"))
+    cells = grid.select(_cube_id(cube_of(unit_point(F.col("lat"), F.col("lon")), side)).alias("cell"))
+    assert cells.join(finest, "cell", "left_semi").count() > 9_500
