@@ -51,7 +51,7 @@ class PieceTable:
 
     def learn(self, pieces: Iterable[str]) -> None:
         """Encodes the pieces not known yet, each with its leading space."""
-        pieces = set(pieces)
+        pieces = pieces if isinstance(pieces, set) else set(pieces)
         new = list(pieces.difference(self.known))
         if new and len(self.known) + len(new) > MOST_PIECES:
             self.known, new = {}, list(pieces)
@@ -64,13 +64,22 @@ class PieceTable:
                 # these pieces hold no other space, so each begins at a token with a leading one
                 cuts = [*np.flatnonzero(self.after_space[ids]).tolist(), len(ids)]
                 if len(cuts) == len(group) + 1 and cuts[0] == 0:
-                    self.known.update(zip(group, (self.value_of(ids[i:j]) for i, j in zip(cuts[:-1], cuts[1:], strict=True)), strict=True))
+                    self.known.update(zip(group, self.values_between(ids, cuts), strict=True))
                 else:
                     rest += group
         for begin in range(0, len(rest), 10_000):
             part = rest[begin : begin + 10_000]
             self.known.update(zip(part, map(self.value_of, self.encoded(part)), strict=True))
 
+    def values_between(self, ids: list[int], cuts: list[int]) -> list[Any]:
+        """The value of each run of ids from one cut to the next."""
+        whole = self.value_of(ids)
+        if isinstance(whole, bytes):  # ids of equal width, so the runs' bytes are cut from those of all
+            width = len(whole) // len(ids)
+            places = [width * c for c in cuts]
+            return [whole[i:j] for i, j in zip(places[:-1], places[1:], strict=True)]
+        return [self.value_of(ids[i:j]) for i, j in zip(cuts[:-1], cuts[1:], strict=True)]
+
     def encoded(self, pieces: Iterable[str]) -> list[list[int]]:
         """The ids of each piece with its leading space."""
         return [e.ids for e in self.tokenizer.encode_batch_fast([" " + p for p in pieces], add_special_tokens=False)]

@@ -107,10 +107,11 @@ def write_token_files(
             for block in blocks(batch, "text", 1 << 20):
                 out = out or SequenceWriter(folder, length, rows, width)
                 pieces = [table.split(t) for t in block.column("text").to_pylist()]
-                table.learn({piece for p in pieces for piece in p[1:]})
+                firsts = [table.first(p.pop(0)) for p in pieces]
+                table.learn(set().union(*pieces))
                 known, begins, sizes = table.known, [], []
-                for p in pieces:
-                    ids = b"".join([table.first(p[0]), *map(known.__getitem__, p[1:]), end])
+                for first, rest in zip(firsts, pieces, strict=True):
+                    ids = b"".join([first, *map(known.__getitem__, rest), end])
                     begins.append(out.add(ids))
                     sizes.append(len(ids) // width.itemsize)
                 yield pa.RecordBatch.from_arrays(

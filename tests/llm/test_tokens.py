@@ -10,6 +10,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from aerowx.llm import token_counts, token_files
+from aerowx.llm.pieces import PieceTable, read_tokenizer
 from aerowx.session import new_run_dir
 from tests.conftest import data_dir
 
@@ -68,3 +69,12 @@ def test_sequences_have_equal_length_and_masked_padding(spark, documents):
 def test_empty_tables(documents):
     assert token_counts.count_tokens(documents([]), PATH).count() == 0
     assert token_files.encode_documents(documents([]), PATH).count() == 0
+
+
+def test_ids_of_many_pieces_are_converted_together():
+    converted = []
+    table = PieceTable(read_tokenizer(PATH), lambda ids: converted.append(ids) or token_files.short_ids(ids))
+    words = {a + b for a in "abcdefghij" for b in "klmnopqrst"}
+    table.learn(words)
+    assert len(converted) == 1
+    assert all(table.known[w] == token_files.short_ids(whole_ids([" " + w])[0]) for w in sorted(words)[:5])
