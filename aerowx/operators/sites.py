@@ -11,6 +11,7 @@ with hash joins, broadcast if the index is small.
 from __future__ import annotations
 
 import math
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -32,6 +33,8 @@ SITES_PER_CUBE = 2.5
 FINEST_SIDE = 2.0**-12
 # Each site is noted in the cubes up to this many away from its own, so positions this far from all sites still find theirs.
 NEIGHBOURS = 3
+# Each cube is divided by this in every direction, which leaves a position few of the cube's candidates.
+DIVISION = 4
 # Safety margin against rounding when comparing distance bounds on the unit sphere.
 _EPS = 1e-9
 
@@ -149,13 +152,50 @@ def _cube_id(cube: list[Column]) -> Column:
     return ((i * (1 << 20) + j) * (1 << 20) + k).cast("bigint")
 
 
+def _can_be_nearest(d: Column, site: Column, nearest: Column, diagonal: Column) -> Column:
+    """True if a site may be nearest to some point of a cube with this diagonal.
+
+    ``d`` is its distance from the cube's centre, ``nearest`` the site nearest to the centre, with its own ``d``.
+    """
+    # The plane halfway between the two sites must reach the ball around the cube.
+    apart = F.sqrt(sum(((site[a] - nearest[a]) * (site[a] - nearest[a]) for a in "xyz"), F.lit(0.0)))
+    return (d <= nearest["d"] + diagonal + _EPS) & ((d - nearest["d"]) * (d + nearest["d"]) <= diagonal * apart + _EPS)
+
+
+def _divided(cubes: DataFrame) -> DataFrame:
+    """Resolved cubes divided into smaller ones, each with those of the cube's candidates that matter to it.
+
+    A position is compared with all candidates of its cube, and most positions lie in cubes with many. Smaller cubes
+    can't be made at once, as few of them have a site so near that they would resolve by themselves.
+    """
+    parts = F.explode(F.sequence(F.lit(0), F.lit(DIVISION - 1)))
+    for name in "ijk":
+        cubes = cubes.withColumn("part", parts).withColumn(name, F.col(name) * DIVISION + F.col("part")).drop("part")
+    side = F.col("side") / DIVISION
+    centre = {a: (F.col(c) + 0.5) * side - 1.0 for a, c in zip("xyz", "ijk", strict=True)}
+    diagonal = math.sqrt(3.0) * side
+    to_origin = F.sqrt(sum((m * m for m in centre.values()), F.lit(0.0)))
+
+    def distance(s: Column) -> Column:
+        return F.sqrt(sum(((s[a] - m) * (s[a] - m) for a, m in centre.items()), F.lit(0.0)))
+
+    nearest = F.array_min(F.transform("block", lambda s: F.struct(distance(s).alias("d"), *[s[a].alias(a) for a in "xyz"])))
+    # Bound to a name inside a lambda, the nearest site is looked for once per cube, not once per candidate.
+    kept = F.transform(F.array(nearest), lambda n: F.filter("block", lambda s: _can_be_nearest(distance(s), s, n, diagonal)))
+    return cubes.filter(F.abs(to_origin - 1.0) <= diagonal / 2 + _EPS).select(
+        "level", _cube_id([F.col(c) for c in "ijk"]).alias("cell"),
+        F.sort_array(F.transform(F.get(kept, F.lit(0)), lambda s: s["site"])).alias("candidates"),
+    )
+
+
 def _cube_index(sites: DataFrame, sides: list[float]) -> DataFrame:
     """The cubes that resolve at their ``level``, the place of their side in ``sides``, with their candidate sites.
 
     A cube's points lie within half its diagonal of its centre m. A site nearest to one of
     them is therefore at most D + diagonal from m, D being m's distance to its nearest site.
     The cube resolves when that reach stays inside its ``NEIGHBOURS`` on every side, so that no site
-    outside can matter; the sites within reach are the candidates, in the order that breaks ties. Distances are straight
+    outside can matter; the sites within reach are the candidates, in the order that breaks ties. Resolved cubes are
+    then divided (see ``_divided``). Distances are straight
     lines, which order points as great circles do. Only cubes that the sphere touches and that
     have a site nearby are made, so the index grows with the sites, never with the positions.
     """
@@ -172,20 +212,13 @@ def _cube_index(sites: DataFrame, sides: list[float]) -> DataFrame:
     to_origin = F.sqrt(sum((F.col(f"m{a}") * F.col(f"m{a}") for a in xyz), F.lit(0.0)))
     near = near.filter(F.abs(to_origin - 1.0) <= diagonal / 2 + _EPS)
     d = F.sqrt(sum(((F.col(f"m{a}") - F.col(a)) * (F.col(f"m{a}") - F.col(a)) for a in xyz), F.lit(0.0)))
-    per_cube = near.groupBy("level", "side", _cube_id([F.col(c) for c in "ijk"]).alias("cell")).agg(
+    per_cube = near.groupBy("level", "side", *"ijk").agg(
         F.min(F.struct(d.alias("d"), *xyz)).alias("nearest"), F.collect_list(F.struct(d.alias("d"), *xyz, "site")).alias("block")
     )
     nearest = F.col("nearest")
-    reach = nearest["d"] + diagonal + _EPS
-
-    def can_be_nearest(s: Column) -> Column:
-        # The plane halfway between the site and the one nearest to the centre must reach the ball around the cube.
-        apart = F.sqrt(sum(((s[a] - nearest[a]) * (s[a] - nearest[a]) for a in xyz), F.lit(0.0)))
-        return (s["d"] <= reach) & ((s["d"] - nearest["d"]) * (s["d"] + nearest["d"]) <= diagonal * apart + _EPS)
-
-    return per_cube.filter((side >= WHOLE_SPHERE) | (reach < (NEIGHBOURS + 0.5) * side)).select(
-        "level", "cell", F.sort_array(F.transform(F.filter("block", can_be_nearest), lambda s: s["site"])).alias("candidates")
-    )
+    resolved = per_cube.filter((side >= WHOLE_SPHERE) | (nearest["d"] + diagonal + _EPS < (NEIGHBOURS + 0.5) * side))
+    candidates = F.filter("block", lambda s: _can_be_nearest(s["d"], s, nearest, diagonal))
+    return _divided(resolved.select("level", "side", *"ijk", candidates.alias("block")))
 
 
 def grid_sides(n_sites: int) -> list[float]:
@@ -230,7 +263,13 @@ def grid_index(sites: DataFrame) -> list[tuple[float, DataFrame]]:
     sites = one_per_point(sites).coalesce(cores).persist()
     sides = grid_sides(sites_at_density(sites))
     index = _cube_index(sites, sides).coalesce(cores).persist()
-    return [(side, index.filter(F.col("level") == k).drop("level")) for k, side in enumerate(sides)]
+    return [(side / DIVISION, index.filter(F.col("level") == k).drop("level")) for k, side in enumerate(sides)]
+
+
+def _candidate_counts(index: list[tuple[float, DataFrame]]) -> dict[int, int]:
+    """How many candidates each level of the index holds, all counted by one job."""
+    sizes = [level.select(F.lit(k).alias("k"), F.size("candidates").alias("n")) for k, (_, level) in enumerate(index)]
+    return dict(reduce(DataFrame.unionAll, sizes).groupBy("k").agg(F.sum("n")).collect())
 
 
 def nearest_site(
@@ -255,9 +294,11 @@ def nearest_site(
     point = [F.col("_point")[c] for c in "xyz"]
     unit = F.struct(*[c.alias(n) for n, c in zip("xyz", unit_point(F.col(lat), F.col(lon)), strict=True)])
     out, found = positions.withColumn("_point", unit), F.lit(None)
-    for k, (side, level) in enumerate(grid_index(sites)):
+    index = grid_index(sites)
+    counts = _candidate_counts(index)
+    for k, (side, level) in enumerate(index):
         key, cand = f"_cell{k}", f"_cand{k}"
-        small = (level.agg(F.sum(F.size("candidates"))).first()[0] or 0) <= max_broadcast_rows
+        small = counts.get(k, 0) <= max_broadcast_rows
         # Coarser levels are asked only for positions that finer ones left open. The others get
         # negative keys of their own, which match nothing and spread evenly in a shuffle.
         none = -1 - F.pmod(F.xxhash64(F.col(lat), F.col(lon)), F.lit(1 << 30))

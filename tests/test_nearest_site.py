@@ -55,3 +55,14 @@ def test_gaps_between_sites_are_in_the_finest_cubes(spark):
     grid = spark.range(10_000).select((41 + F.col("id") % 100 * 0.13).alias("lat"), (1 + F.floor(F.col("id") / 100) * 0.13).alias("lon"))
     cells = grid.select(_cube_id(cube_of(unit_point(F.col("lat"), F.col("lon")), side)).alias("cell"))
     assert cells.join(finest, "cell", "left_semi").count() > 9_500
+
+
+def test_positions_meet_few_candidates(spark):
+    """Made-up sites all over one region: most positions there have only a few sites to be compared with."""
+    rng = np.random.default_rng(7)
+    sites = [(i, "city", float(a), float(b), 1) for i, (a, b) in enumerate(zip(rng.uniform(40, 54, 1_000), rng.uniform(-5, 20, 1_000), strict=True))]
+    side, finest = grid_index(spark.createDataFrame(sites, "station_id long, city string, lat double, lon double, priority int"))[0]
+    points = spark.range(2_500).select((41 + F.col("id") % 50 * 0.24).alias("lat"), (-4 + F.floor(F.col("id") / 50) * 0.46).alias("lon"))
+    cells = points.select(_cube_id(cube_of(unit_point(F.col("lat"), F.col("lon")), side)).alias("cell"))
+    met = cells.join(finest, "cell").agg(F.count("*"), F.avg(F.size("candidates"))).first()
+    assert met[0] > 2_000 and met[1] < 6
