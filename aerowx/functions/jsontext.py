@@ -21,7 +21,7 @@ def utf8_text(payload: Column) -> Column:
 STRICT_JSON = {"allowNonNumericNumbers": "false", "allowSingleQuotes": "false"}
 
 
-#: Follows a text that is checked, as an element of its own. No feed sends it.
+#: Follows a text that is checked, in an element of its own. No feed sends it.
 _END = "end of the checked text 6f1c1d0e5b9a4c0f"
 
 
@@ -31,10 +31,11 @@ def is_json_object(text: Column) -> Column:
     The text is read as the first element of an array of two. Text after the object, a second object
     or a closing bracket would change the number of elements or hide the second one. ``from_json`` alone
     would turn malformed text and other JSON values into a row of NULL fields indistinguishable from ``{}``.
+    Only the field of the second element is asked for, so the parser skips through the object and copies nothing.
     """
-    whole = F.from_json(F.concat(F.lit("["), text, F.lit(f',"{_END}"]')), "array<string>", STRICT_JSON)
+    whole = F.from_json(F.concat(F.lit("["), text, F.lit(f',{{"checked":"{_END}"}}]')), "array<struct<checked:string>>", STRICT_JSON)
     # Bound to a name inside a lambda, the elements are parsed once for both questions.
-    ends = F.exists(F.array(whole), lambda w: (F.size(w) == 2) & (F.get(w, F.lit(1)) == _END))
+    ends = F.exists(F.array(whole), lambda w: (F.size(w) == 2) & (F.get(w, F.lit(1))["checked"] == _END))
     return F.coalesce(text.rlike(r"\A\s*\{") & ends, F.lit(False))
 
 
@@ -48,7 +49,10 @@ def quote_numbers(text: Column, keys: Iterable[str], mark: str = "") -> Column:
     Quotes inside a JSON string are escaped, so a key between plain quotes and before a colon is one. Keys are
     found at any depth, but not if their letters are written as escapes.
     """
-    key = rf'(?<!\\)("(?:{"|".join(keys)})"\s*+:\s*+)'
+    keys = sorted(keys)
+    # A pattern that begins with the quote and the keys' first letters gives up most places of a text at once.
+    first = "".join(sorted({k[0] for k in keys}))
+    key = rf'("(?=[{first}])(?<!\\")(?:{"|".join(keys)})"\s*+:\s*+)'
     return F.regexp_replace(text, key + "(-?[0-9][0-9.eE+-]*+)", f'$1"{mark}$2"')
 
 

@@ -120,3 +120,10 @@ def test_rows_are_judged_once_for_both_parts_of_a_quarantine(spark):
     judged = spark.range(100).withColumn("reason", reason("id"))
     assert reports._quarantine(judged, "quarantine_test", ["id", "reason"]).count() == 50
     assert judged_rows.value == 100
+
+
+def test_checking_an_object_copies_none_of_it(spark, capsys):
+    """The check reads no text out of the object, which took longer than parsing its fields."""
+    spark.createDataFrame([("{}",)], "text string").select(is_json_object(F.col("text"))).explain()
+    plan = capsys.readouterr().out
+    assert "from_json" in plan and "ArrayType(StringType" not in plan
